@@ -61,7 +61,9 @@ def _control_figures(table: Table, rows: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_date(spark: SparkSession, source: str, output: str | None = None, fiscal_start_month: int = 1) -> DataFrame:
+def build_dim_date(
+    spark: SparkSession, source: str, output: str | None = None, fiscal_start_month: int = 1
+) -> DataFrame:
     """Write and return a calendar that covers the standard years and every year with invoices."""
     sources = Warehouse(spark, source)
     days = calendar_covering(sources.read(SALES), fiscal_start_month)

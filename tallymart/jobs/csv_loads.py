@@ -15,7 +15,7 @@ from tallymart.functions import money
 from tallymart.operators.grouping import first_per_group, side_by_side
 from tallymart.operators.lineage import cached
 from tallymart.sources.csv_records import ORIGIN, delivered_lines, parse_records
-from tallymart.sources.schemas import BUDGET, HOME_CURRENCY, PRODUCTS, SALES
+from tallymart.sources.schemas import BUDGET, CUSTOMERS, HOME_CURRENCY, PRODUCTS, REPS, SALES, Table
 from tallymart.sources.warehouse import Warehouse
 
 # Sales files carry no posting time; a row is posted when it is loaded.
@@ -26,15 +26,17 @@ _DELIVERED_SALES = dataclasses.replace(
 
 def product_csv_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the product table with the delivered products and return it; the first record of an id wins."""
-    delivery = Warehouse(spark, source)
-    target = delivery.output(output, "product-load")
-    lines = delivered_lines(delivery, "product", PRODUCTS)
-    with cached(parse_records(lines, PRODUCTS, required=[*PRODUCTS.key, *PRODUCTS.required])) as records:
-        good = _good(records).select(*PRODUCTS.columns, *ORIGIN)
-        loaded = target.write(PRODUCTS.name, first_per_group(good, PRODUCTS.key, ORIGIN))
-        set_aside = records.join(loaded, ORIGIN, "left_anti").fillna("repeated product_id", "reason")
-        target.write(PRODUCTS.quarantine, _bad(set_aside))
-    return loaded
+    return _load_dimension(Warehouse(spark, source), output, "product", PRODUCTS)
+
+
+def customer_csv_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Replace the customer table with the delivered customers and return it; the first record of an id wins."""
+    return _load_dimension(Warehouse(spark, source), output, "customer", CUSTOMERS)
+
+
+def rep_csv_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Replace the sales rep table with the delivered reps and return it; the first record of an id wins."""
+    return _load_dimension(Warehouse(spark, source), output, "rep", REPS)
 
 
 def budget_csv_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -73,6 +75,17 @@ def sales_csv_load(spark: SparkSession, source: str, output: str | None = None)
     return loaded.drop("posted_at")
 
 
+def _load_dimension(delivery: Warehouse, output: str | None, dataset: str, table: Table) -> DataFrame:
+    target = delivery.output(output, f"{dataset}-load")
+    lines = delivered_lines(delivery, dataset, table)
+    with cached(parse_records(lines, table, required=[*table.key, *table.required])) as records:
+        good = _good(records).select(*table.columns, *ORIGIN)
+        loaded = target.write(table.name, first_per_group(good, table.key, ORIGIN))
+        set_aside = records.join(loaded, ORIGIN, "left_anti").fillna(f"repeated {', '.join(table.key)}", "reason")
+        target.write(table.quarantine, _bad(set_aside))
+    return loaded
+
+
 def _good(records: DataFrame) -> DataFrame:
     return records.where("reason IS NULL")
 

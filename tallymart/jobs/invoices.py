@@ -47,7 +47,7 @@ def invoice_pricing_load(spark: SparkSession, source: str, output: str | None =
     """
     sources = Warehouse(spark, source)
     target = sources.output(output, "invoice-pricing")
-    issued = sources.read(INVOICE_FEED).where("kind = 'issue'").dropDuplicates(["message_id"])
+    issued = sources.read(INVOICE_FEED).where("kind = 'issue'").distinct()
     with cached(price_positions(issued, sources.read(PRODUCTS))) as positions:
         loaded = target.write(SALES.name, positions.where("reason IS NULL").drop("reason"))
         target.write(INVOICE_FEED.quarantine, _set_aside(positions))

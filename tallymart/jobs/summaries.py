@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,20 +30,16 @@ def refresh_monthly_kpis(sales: DataFrame, target: Warehouse) -> DataFrame:
     partitions. Progress is recorded afterwards; a stop in between only repeats that replacement. Rows are
     expected to appear in `sales` in the order of their `posted_at`.
     """
-    new_rows = sales
-    if done := _posted_through(target):
-        new_rows = sales.where(F.col("posted_at") > _timestamp(done))
-    last_posting_by_month = dict(new_rows.groupBy(periods.month_start()).agg(F.max("posted_at")).collect())
-    posted_through = _timestamp(max(last_posting_by_month.values(), default=done))
-
-    touched = F.coalesce(
-        periods.month_start().isin([month for month in last_posting_by_month if month]), F.lit(False)
-    ) | (F.isnull("invoice_date") & F.lit(None in last_posting_by_month))
-    lines = sales.where(touched & (F.col("posted_at") <= posted_through))
-    stored = target.write_partitions(KPI_TABLE, _kpis(lines), ["month"])
+    done = _posted_through(target)
+    new_rows = sales.where(F.col("posted_at") > _timestamp(done)) if done else sales
+    last_postings = dict(new_rows.groupBy(periods.month_start()).agg(F.max("posted_at")).collect())
+    posted_through = _timestamp(max(last_postings.values(), default=done))
 
-    progress = target.spark.range(1, numPartitions=1).select(posted_through.alias("posted_through")).dropna()
-    target.append_new(KPI_PROGRESS, progress, ["posted_through"])
+    lines = sales.where(_in_months(last_postings) & (F.col("posted_at") <= posted_through))
+    stored = target.write_partitions(KPI_TABLE, _kpis(lines), ["month"])
+    if last_postings:
+        progress = target.spark.range(1, numPartitions=1).select(posted_through.alias("posted_through"))
+        target.append(KPI_PROGRESS, progress)
     return stored
 
 
@@ -59,6 +56,13 @@ def monthly_kpis_incremental(
     return stored.withColumn("refreshed", F.col("last_posted_at") >= boundary).drop("last_posted_at")
 
 
+def _in_months(months: Collection[date | None]) -> Column:
+    """Whether a line is dated in one of the months, None meaning undated. The lower bound reaches the scan."""
+    starts = [month for month in months if month]
+    dated = (F.col("invoice_date") >= min(starts, default=None)) & periods.month_start().isin(starts)
+    return dated | F.isnull("invoice_date") if None in months else dated
+
+
 def _kpis(lines: DataFrame) -> DataFrame:
     months = summarize(
         lines.withColumn("month", periods.month_start()),

@@ -17,7 +17,7 @@ from tallymart.sources.warehouse import read_tables
 SIGNALS = {
     "quantity": "log1p(abs(double(quantity)))",
     "discount": "double(discount_pct)",
-    "margin": "try_divide(double(abs(line_total) - abs(cost_total)), double(greatest(abs(line_total), abs(cost_total))))",
+    "margin": "try_divide(abs(line_total) - abs(cost_total), double(greatest(abs(line_total), abs(cost_total))))",
 }
 
 # A product's or customer's own mean counts as much as that of its peers once it rests on this many lines.
@@ -49,7 +49,7 @@ def score_invoices(
         .agg(
             F.count("*").alias("line_count"),
             money.total("line_total").alias("revenue"),
-            *[F.expr(f"round(coalesce(max(abs({name}) / {name}_spread), 0), 3)").alias(scores[name]) for name in SIGNALS],
+            *[F.expr(f"round(coalesce(max(abs({name}) / {name}_spread), 0), 3) AS {name}_score") for name in SIGNALS],
         )
         .withColumn("anomaly_score", F.greatest(*scores.values()))
         .withColumn("reason", F.coalesce(*reasons))
@@ -58,27 +58,43 @@ def score_invoices(
 
 
 def _less_the_usual(lines: DataFrame, key: str, dimension: DataFrame, peers: str) -> DataFrame:
-    """Subtract each key's usual value from every signal, and add the signal's spread among the key's peers.
+    """Subtract each key's usual value from every signal, and add the signal's usual spread.
 
     The usual value is the key's mean, drawn towards the mean of its peers while the key has few lines.
     """
-    moments = {"lines": "count({})", "sum": "sum({})", "squares": "sum(pow({}, 2))"}
-    sums = {f"{name}_{moment}": sql.format(name) for name in SIGNALS for moment, sql in moments.items()}
-    own = lines.groupBy(key).agg(*[F.expr(f"coalesce({sql}, 0) AS {name}") for name, sql in sums.items()])
+    own = lines.groupBy(key).agg(*[F.expr(sql) for signal in SIGNALS for sql in _moments(signal)])
     own = materialize(own.join(dimension.select(key, peers), key, "left"))
+    among_peers = own.groupBy(peers).agg(*[F.expr(sql) for signal in SIGNALS for sql in _peer_figures(signal)])
+    norms = lookup(own, among_peers, peers, match_nulls=True)
+    norms = materialize(norms.selectExpr(key, *[sql for signal in SIGNALS for sql in _norm(signal)]))
+    residuals = {name: F.expr(f"{name} - {name}_usual") for name in SIGNALS}
+    return lookup(lines, norms, key, match_nulls=True).withColumns(residuals)
 
-    peer_figures, usual = [], []
-    for name in SIGNALS:
-        mean = f"try_divide(sum({name}_sum), sum({name}_lines))"
-        variance = f"try_divide(sum({name}_squares), sum({name}_lines)) - pow({mean}, 2)"
-        peer_figures += [f"{mean} AS {name}_peer", f"sqrt(greatest({variance}, {MIN_SPREAD**2})) AS {name}_spread"]
-        drawn_in = f"({name}_sum + {PRIOR_LINES} * {name}_peer) / ({name}_lines + {PRIOR_LINES})"
-        usual += [f"{drawn_in} AS {name}_usual", f"{name}_spread"]
-    among_peers = own.groupBy(peers).agg(*map(F.expr, peer_figures))
-    norms = materialize(lookup(own, among_peers, peers, match_nulls=True).selectExpr(key, *usual))
-    return lookup(lines, norms, key, match_nulls=True).withColumns(
-        {name: F.expr(f"{name} - {name}_usual") for name in SIGNALS}
-    )
+
+def _moments(signal: str) -> list[str]:
+    return [
+        f"count({signal}) AS {signal}_lines",
+        f"coalesce(sum({signal}), 0) AS {signal}_sum",
+        f"sum({signal} * {signal}) AS {signal}_squares",
+    ]
+
+
+def _peer_figures(signal: str) -> list[str]:
+    """The peers' mean, and how much their lines vary around each one's own mean.
+
+    The variance over all their lines counts as one more observation, for peers that have a single line each.
+    """
+    lines, total, squares = f"{signal}_lines", f"{signal}_sum", f"{signal}_squares"
+    mean = f"try_divide(sum({total}), sum({lines}))"
+    overall = f"try_divide(sum({squares}), sum({lines})) - pow({mean}, 2)"
+    within = f"sum({squares} - try_divide({total} * {total}, {lines}))"
+    variance = f"({within} + {overall}) / (sum(greatest({lines} - 1, 0)) + 1)"
+    return [f"{mean} AS {signal}_peer", f"sqrt(greatest({variance}, {MIN_SPREAD**2})) AS {signal}_spread"]
+
+
+def _norm(signal: str) -> list[str]:
+    usual = f"({signal}_sum + {PRIOR_LINES} * {signal}_peer) / ({signal}_lines + {PRIOR_LINES})"
+    return [f"{usual} AS {signal}_usual", f"{signal}_spread"]
 
 
 def invoice_anomaly_scores(spark: SparkSession, source: str, review_score: float = REVIEW_SCORE) -> DataFrame:

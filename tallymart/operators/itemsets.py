@@ -15,7 +15,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymart.operators.grouping import top_per_group, union_all
@@ -48,25 +48,39 @@ def frequent_pairs(items: DataFrame, min_support: int) -> DataFrame:
     return pairs
 
 
-def top_pairs(items: DataFrame, count: int, min_support: int = 1, tolerance: float = 0.0) -> DataFrame:
-    """The `count` pairs in the most `baskets`, found without counting the pairs of rare items.
+def top_pairs(
+    items: DataFrame, count: int, min_support: int = 1, tolerance: float = 0.0, among: DataFrame | None = None
+) -> DataFrame:
+    """The `count` pairs in the most `baskets`, if asked only of the items listed in `among`.
 
-    The pairs among the most popular items set a bar that the last place must reach, and no item below the
-    bar can be part of a pair above it. With no `tolerance` the result is exact, ties going to the smaller
-    items. Otherwise a pair may be passed over if it beats the last place by at most that fraction; the
-    counts returned are exact either way.
+    The pairs of the most popular items set a bar that the last place must reach. No item below the bar can
+    be part of a pair above it, so the pairs of rare items are never counted. With no `tolerance` the result
+    is exact, ties going to the smaller items. Otherwise a pair may be passed over if it beats the last place
+    by at most that fraction. The counts returned are exact either way.
     """
-    item_rows = materialize(items.groupBy("item").count())
-    seeds = item_rows.orderBy(F.desc("count"), "item").limit(SEED_ITEMS)
-    seed_counts = _count_pairs(_pairs_in_short_baskets(lookup(items, seeds, "item", "left_semi")))
-    seed_pairs = materialize(_best(seed_counts.where(F.col("baskets") >= min_support), count))
-
-    found, bar = seed_pairs.agg(F.count("*"), F.min("baskets")).first()
-    if found == count:
-        min_support = math.floor(bar * (1 + tolerance)) + 1 if tolerance else bar
-    contenders = lookup(items, item_rows.where(F.col("count") >= min_support), "item", "left_semi")
-    challengers = _find_pairs(contenders, _long_baskets(contenders), min_support).frequent
-    return _best(challengers.unionByName(seed_pairs.where(F.col("baskets") < min_support)), count)
+    item_rows = items.groupBy("item").agg(F.count("*").alias("rows"))
+    item_rows = materialize(item_rows if among is None else item_rows.join(among, "item"))
+    popular = item_rows.orderBy(F.desc("rows")).take(MAX_GATHERED_ITEMS + 1)
+
+    def best_of(chosen: Sequence[Row]) -> DataFrame:
+        """So few items cannot make a long basket."""
+        pairs = _pairs_in_short_baskets(items.where(F.col("item").isin([row.item for row in chosen])))
+        return _best(_count_pairs(pairs).where(F.col("baskets") >= min_support), count)
+
+    seed_pairs = materialize(best_of(popular[:SEED_ITEMS]))
+    seed_counts = [row.baskets for row in seed_pairs.collect()]
+    bar = min_support
+    if len(seed_counts) == count:
+        bar = math.floor(min(seed_counts) * (1 + tolerance)) + 1 if tolerance else min(seed_counts)
+
+    contenders = sum(row.rows >= bar for row in popular)
+    if contenders <= SEED_ITEMS:
+        return seed_pairs
+    if contenders <= MAX_GATHERED_ITEMS:
+        return best_of(popular[:contenders])
+    items = lookup(items, item_rows.where(F.col("rows") >= bar), "item", "left_semi")
+    challengers = _find_pairs(items, _long_baskets(items), bar).frequent
+    return _best(challengers.unionByName(seed_pairs.where(F.col("baskets") < bar)), count)
 
 
 def frequent_sets(items: DataFrame, min_support: int, max_size: int) -> DataFrame:

@@ -23,8 +23,7 @@ def product_cross_sell(
     sales: DataFrame, products: DataFrame, min_support: int = MIN_SUPPORT, limit: int = 20
 ) -> DataFrame:
     """The names of the `limit` pairs of known products that share the most invoices."""
-    known = lookup(sales, products, "product_id", "left_semi")
-    pairs = itemsets.top_pairs(basket_items(known), limit, min_support)
+    pairs = itemsets.top_pairs(basket_items(sales), limit, min_support, among=products.selectExpr("product_id AS item"))
     return (
         pairs.join(products.selectExpr("product_id AS first", "product_name AS product_a_name"), "first")
         .join(products.selectExpr("product_id AS second", "product_name AS product_b_name"), "second")

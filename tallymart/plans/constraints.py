@@ -80,7 +80,7 @@ def constraint_report(tables: Mapping[Table, DataFrame]) -> DataFrame:
             parts.append(_broken(table, "foreign key", unknown, F.col("line_count")))
     return (
         union_all(parts)
-        .groupBy("table_name", "constraint", "column_name")
+        .groupBy("table_name", "constraint_kind", "column_name")
         .agg(F.sum("broken_rows").alias("broken_rows"))
         .where("broken_rows > 0")
     )
@@ -89,7 +89,7 @@ def constraint_report(tables: Mapping[Table, DataFrame]) -> DataFrame:
 def _broken(table: Table, constraint: str, findings: DataFrame, rows: Column) -> DataFrame:
     return findings.select(
         F.lit(table.name).alias("table_name"),
-        F.lit(constraint).alias("constraint"),
+        F.lit(constraint).alias("constraint_kind"),
         "column_name",
         rows.cast("bigint").alias("broken_rows"),
     )

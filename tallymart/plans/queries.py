@@ -38,6 +38,7 @@ from tallymart.sources.schemas import (
     PRODUCTS,
     REPS,
     SALES,
+    STAR_SOURCES,
 )
 from tallymart.sources.warehouse import Warehouse, read_tables
 
@@ -348,3 +349,9 @@ def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     """Customers and products without a name."""
     warehouse = Warehouse(spark, source)
     return union_all(constraints.check_not_null(table, warehouse.read(table)) for table in (CUSTOMERS, PRODUCTS))
+
+
+def check_constraints(spark: SparkSession, source: str) -> DataFrame:
+    """Every declared constraint that the star breaks, with its number of rows: one gate for a load."""
+    warehouse = Warehouse(spark, source)
+    return constraints.constraint_report({table: warehouse.read(table) for table in (*STAR_SOURCES, CALENDAR)})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import os
 import tempfile
 import uuid
 
@@ -23,9 +24,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """Spell a path absolutely and with its scheme, so that two spellings of it compare equal."""
+    """Spell a path absolutely and with its scheme."""
     file_system, hadoop_path = _locate(spark, path)
-    return file_system.makeQualified(hadoop_path).toString()
+    return file_system.makeQualified(hadoop_path).toString().rstrip("/")
+
+
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two spellings lead to the same place, also through local symbolic links."""
+
+    def resolved(spelling: str) -> str:
+        full = qualified(spark, spelling)
+        return os.path.realpath(full.removeprefix("file:")) if full.startswith("file:") else full
+
+    return resolved(path) == resolved(other)
 
 
 def new_shared_path(spark: SparkSession, label: str) -> str:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymart.sources import folders
@@ -41,7 +43,9 @@ class Warehouse:
         return self.read_as(table.name, table.schema)
 
     def read_as(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        """Read exactly the columns of `schema`, in its order, however the table is partitioned."""
+        stored = self.spark.read.schema(schema).parquet(self.path(name))
+        return stored if stored.columns == schema.names else stored.select(schema.names)
 
     def verify(self, *tables: Table) -> None:
         """Raise `WarehouseError` naming every missing table and every missing or mistyped column."""
@@ -57,22 +61,31 @@ class Warehouse:
         """Replace only the partitions that occur in `rows`, and return the whole table as stored."""
         return self._overwrite(name, rows, partition_by, "dynamic")
 
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, and return the whole table as stored."""
+        # Writes with the same attempt id share a work folder, and one would commit what a stopped one left.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").parquet(self.path(name))
+        return self.read_as(name, rows.schema)
+
     def append_new(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the rows whose non-null key is not stored yet, and return the whole table as stored.
 
-        Repeating the call adds nothing twice, even if the first one stopped half way.
+        Repeating the call adds nothing twice, even if the first one stopped half way. Only the stored rows
+        within the range of the first key column are compared, so rising keys let Parquet skip old files.
         """
         new_rows = rows
         if self.has(name):
-            new_rows = rows.join(self.read_as(name, rows.schema), list(key), "left_anti").select(rows.columns)
-        new_rows.write.mode("append").parquet(self.path(name))
-        return self.read_as(name, rows.schema)
+            low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
+            nearby = self.read_as(name, rows.schema).where(F.col(key[0]).between(low, high))
+            new_rows = rows.join(nearby, list(key), "left_anti").select(rows.columns)
+        return self.append(name, new_rows)
 
     def output(self, location: str | None, job: str) -> Warehouse:
         """Return where a job that reads this warehouse writes: `location`, or else a new shared folder."""
         if location is None:
             location = folders.new_shared_path(self.spark, job)
-        elif folders.qualified(self.spark, location) == folders.qualified(self.spark, self.location):
+        elif folders.is_same(self.spark, location, self.location):
             raise WarehouseError(f"{job} cannot write to {location}: it would replace the tables it reads")
         log.info("%s writes to %s", job, location)
         return Warehouse(self.spark, location)
@@ -80,8 +93,7 @@ class Warehouse:
     def _overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrame:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
         writer.partitionBy(*partition_by).parquet(self.path(name))
-        stored = self.read_as(name, rows.schema)
-        return stored.select(rows.columns) if partition_by else stored
+        return self.read_as(name, rows.schema)
 
     def _problems(self, table: Table) -> list[str]:
         if not self.has(table.name):

@@ -19,14 +19,17 @@ def stream_invoice_intake(
 ) -> DataFrame:
     """Land each billing message exactly once, and return the hourly intake of all messages landed so far.
 
-    A repeat may come at any later time, so every message id stays in the state. The file sink's own log
-    hides the files of a batch that did not finish.
+    A repeat may come at any later time, so no watermark could bound a stream's memory of message ids. The
+    landing table is that memory instead: a batch adds only the ids it lacks, which also makes a replay harmless.
     """
     sources = Warehouse(spark, source)
     target = sources.output(output, "invoice-intake")
-    messages = read_stream(sources, INVOICE_FEED, max_batch_bytes).dropDuplicates(["message_id"])
-    writer = messages.writeStream.format("parquet").option("path", target.path(INVOICE_FEED.name))
-    run_stream(writer, target, INVOICE_FEED.name, every)
+
+    def land(batch: DataFrame, _batch_id: int) -> None:
+        target.append_new(INVOICE_FEED.name, batch.distinct(), INVOICE_FEED.key)
+
+    messages = read_stream(sources, INVOICE_FEED, max_batch_bytes)
+    run_stream(messages.writeStream.foreachBatch(land), target, INVOICE_FEED.name, every)
     return hourly_intake(stored_result(target, INVOICE_FEED.name, INVOICE_FEED.schema))
 
 

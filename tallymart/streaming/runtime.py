@@ -16,7 +16,7 @@ from tallymart.sources.schemas import BIGINT, Table
 from tallymart.sources.warehouse import Warehouse
 
 # A backlog is worked off in batches of about this much input, so that a stop loses little work.
-MAX_BATCH_BYTES = 256 * 1024**3
+MAX_BATCH_BYTES = 32 * 1024**3
 
 
 def read_stream(source: Warehouse, table: Table, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
@@ -44,7 +44,7 @@ def run_stream(writer: DataStreamWriter, target: Warehouse, name: str, every: st
 
 def stored_result(target: Warehouse, name: str, schema: StructType) -> DataFrame:
     """The table that a stream keeps; it is empty if no file has arrived yet."""
-    return target.read_as(name, schema).select(schema.names) if target.has(name) else target.spark.createDataFrame([], schema)
+    return target.read_as(name, schema) if target.has(name) else target.spark.createDataFrame([], schema)
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,10 @@ class MergingSink:
         if batch_id == 0:
             self.target.write(self.name, changes.hint("rebalance", self.partition), [self.partition])
             return
-        if not self._is_staged(batch_id):
+        if self._is_staged(batch_id):
+            # A stateful stream commits its state only while the batch is read.
+            changes.write.format("noop").mode("overwrite").save()
+        else:
             self._stage(changes, batch_id)
         staged = self.target.read_as(self._staging, changes.schema)
         self.target.write_partitions(self.name, staged.hint("rebalance", self.partition), [self.partition])
@@ -78,7 +81,8 @@ class MergingSink:
         with cached(changes):
             touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
             stored = self.target.read_as(self.name, changes.schema).where(F.col(self.partition).isin(touched))
-            self.target.write(self._staging, self.merge(stored, changes).withColumn("batch_id", F.lit(batch_id).cast(BIGINT)))
+            merged = self.merge(stored, changes)
+            self.target.write(self._staging, merged.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)))
 
     def _is_staged(self, batch_id: int) -> bool:
         if not folders.exists(self.target.spark, f"{self.target.path(self._staging)}/_SUCCESS"):

@@ -11,6 +11,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tallymart.session import build_session
 from tallymart.sources import schemas
 from tallymart.sources.schemas import Table
+from tallymart.sources.warehouse import Warehouse
 
 Record = dict[str, Any]
 
@@ -40,7 +42,7 @@ TABLES = {
 
 def start_session() -> SparkSession:
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -61,6 +63,24 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """A made-up failure that stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(write: str, after_writing: bool = False) -> Iterator[None]:
+    """Make a writing method of `Warehouse` raise `Stop`, before or after it does its work."""
+    original = getattr(Warehouse, write)
+
+    def stop(*args: Any) -> None:
+        if after_writing:
+            original(*args)
+        raise Stop
+
+    with mock.patch.object(Warehouse, write, stop):
+        yield
+
+
 def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
