@@ -43,12 +43,12 @@ def warehouse_build(
 
     contents = {table: table.with_defaults(sources.read(table)) for table in STAR_SOURCES}
     contents[CALENDAR] = calendar(spark, first_day, last_day, fiscal_start_month)
-    written = map_concurrently(spark, lambda table: target.write(table.name, contents[table]), contents)
-    stored = dict(zip(contents, written, strict=True))
+    outputs = {table.name: rows for table, rows in contents.items()} | {BROKEN_CONSTRAINTS: constraint_report(contents)}
+    *stored, broken = map_concurrently(spark, lambda name: target.write(name, outputs[name]), outputs)
 
-    for finding in target.write(BROKEN_CONSTRAINTS, constraint_report(stored)).collect():
+    for finding in broken.collect():
         log.warning("%s breaks its %s constraint on %s in %d rows", *finding)
-    return union_all(_control_figures(table, rows) for table, rows in stored.items())
+    return union_all(map(_control_figures, contents, stored))
 
 
 def _control_figures(table: Table, rows: DataFrame) -> DataFrame:
@@ -74,6 +74,7 @@ def apply_defaults(spark: SparkSession, source: str, output: str | None = None)
     """Write the tables that declare defaults with their nulls filled, and count per column what was filled."""
     sources = Warehouse(spark, source)
     tables = [table for table in STAR_SOURCES if table.defaults]
+    sources.verify(*tables)
     target = sources.output(output, "defaults")
 
     def fill(table: Table) -> DataFrame:

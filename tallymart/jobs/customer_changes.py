@@ -35,6 +35,7 @@ def customer_upsert(spark: SparkSession, source: str, output: str | None = None)
     `customer_updates_quarantine`.
     """
     sources = Warehouse(spark, source)
+    sources.verify(CUSTOMERS, CUSTOMER_UPDATES)
     target = sources.output(output, "customer-upsert")
     received = target.append_new(RECEIVED_UPDATES, sources.read(CUSTOMER_UPDATES).distinct(), CUSTOMER_UPDATES.key)
     target.write(CUSTOMER_UPDATES.quarantine, received.where("customer_id IS NULL"))

@@ -62,6 +62,7 @@ def invoice_feed_merge(spark: SparkSession, source: str, output: str | None = No
     priced go to `invoice_feed_quarantine`.
     """
     sources = Warehouse(spark, source)
+    sources.verify(SALES, INVOICE_FEED, PRODUCTS)
     target = sources.output(output, "invoice-merge")
     fault = F.when(F.isnull("invoice_id"), "no invoice id").when(~F.col("kind").isin(*MESSAGE_KINDS), "unknown kind")
     feed = sources.read(INVOICE_FEED)

@@ -77,7 +77,7 @@ def train_cluster_model(measures: DataFrame, clusters: int = 6) -> ClusterModel:
     if len(different) <= clusters:
         return with_centres(different)
     for attempt in range(MAX_ATTEMPTS):
-        learner = KMeans(k=clusters, seed=attempt, initSteps=2 + attempt, maxIter=100, tol=0.005)
+        learner = KMeans(k=clusters, seed=attempt, initSteps=2 + attempt, maxIter=100, tol=0.015)
         fitted = learner.fit(points.select(array_to_vector("point").alias("features")))
         if sum(size > 0 for size in fitted.summary.clusterSizes) == clusters:
             return with_centres([centre.tolist() for centre in fitted.clusterCenters()])

@@ -6,16 +6,18 @@ labelled with what they did up to the cut-off. So nothing dated after the cut-of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions import money, periods
+from tallymart.functions import money
 from tallymart.models.linear import LinearModel, fit_linear_model
 from tallymart.models.quality import report_quality
 from tallymart.operators.grouping import without_nulls
+from tallymart.operators.lineage import materialize
 from tallymart.sources.schemas import CUSTOMERS, SALES, SEGMENTS
 from tallymart.sources.warehouse import Warehouse
 
@@ -44,18 +46,20 @@ _VALUE_FEATURES = {
 }
 
 
-def customer_snapshot(sales: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
-    """The features, as of `cutoff`, of each known customer who had bought by then.
+def customer_snapshots(sales: DataFrame, customers: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+    """For each `cutoff`, the features of every known customer who had bought by then.
 
     `churned` and `actual_revenue` say what happened in the 90 days after, and are not features.
     """
     recent, last_year = f"age BETWEEN 0 AND {HORIZON_DAYS - 1}", "age BETWEEN 0 AND 364"
     history = (
-        without_nulls(sales, "customer_id")
-        .where(F.col("invoice_date") <= cutoff + timedelta(HORIZON_DAYS))
-        .groupBy("customer_id", periods.days_before(cutoff, "invoice_date").alias("age"))
+        without_nulls(sales, "customer_id", "invoice_date")
+        .groupBy("customer_id", "invoice_date")
         .agg(F.sum("line_total").alias("revenue"))
-        .groupBy("customer_id")
+        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        .withColumn("age", F.datediff("cutoff", "invoice_date"))
+        .where(F.col("age") >= -HORIZON_DAYS)
+        .groupBy("customer_id", "cutoff")
         .agg(
             F.expr("min(age) FILTER (WHERE age >= 0)").alias("recency_days"),
             # A month is added, so that a first purchase yesterday does not pass for a daily habit.
@@ -78,9 +82,8 @@ def customer_snapshot(sales: DataFrame, customers: DataFrame, cutoff: date) -> D
     )
 
 
-def train_churn_model(sales: DataFrame, customers: DataFrame, cutoff: date = CUTOFF) -> LinearModel:
-    """Fit a logistic model of buying nothing for 90 days, from the sales up to `cutoff`."""
-    rehearsal = customer_snapshot(sales, customers, cutoff - timedelta(HORIZON_DAYS))
+def train_churn_model(rehearsal: DataFrame) -> LinearModel:
+    """Fit a logistic model of buying nothing for 90 days, on a snapshot whose outcome is known."""
     return fit_linear_model(rehearsal, list(_CHURN_FEATURES), F.col("churned"), "binomial")
 
 
@@ -90,12 +93,11 @@ def score_churn(snapshot: DataFrame, model: LinearModel) -> DataFrame:
     return snapshot.select("customer_id", "recency_days", "churned", probability.alias("churn_probability"))
 
 
-def train_value_model(sales: DataFrame, customers: DataFrame, cutoff: date = CUTOFF) -> LinearModel:
-    """Fit a linear model of 90 days' revenue, from the sales up to `cutoff`.
+def train_value_model(rehearsal: DataFrame) -> LinearModel:
+    """Fit a linear model of 90 days' revenue, on a snapshot whose outcome is known.
 
     The variance of revenue grows with the number of purchases, so frequent buyers are weighted down by it.
     """
-    rehearsal = customer_snapshot(sales, customers, cutoff - timedelta(HORIZON_DAYS))
     weight = 1 / (1 + F.col("expected_purchases"))
     return fit_linear_model(rehearsal, list(_VALUE_FEATURES), F.col("actual_revenue"), "gaussian", weight)
 
@@ -113,10 +115,10 @@ def churn_prediction(spark: SparkSession, source: str, output: str | None = None
     """
     sources = Warehouse(spark, source)
     target = sources.output(output, "churn")
-    sales, customers = sources.read(SALES), sources.read(CUSTOMERS)
-    model = train_churn_model(sales, customers, cutoff)
+    rehearsal, present = _rehearsal_and_present(sources, cutoff)
+    model = train_churn_model(rehearsal)
     model.save(target, CHURN_MODEL)
-    scores = target.write(CHURN_SCORES, score_churn(customer_snapshot(sales, customers, cutoff), model))
+    scores = target.write(CHURN_SCORES, score_churn(present, model))
 
     outcomes = scores.selectExpr("double(churned) AS label", "churn_probability")
     area = BinaryClassificationEvaluator(rawPredictionCol="churn_probability").evaluate(outcomes)
@@ -137,10 +139,10 @@ def clv_prediction(spark: SparkSession, source: str, output: str | None = None,
     """
     sources = Warehouse(spark, source)
     target = sources.output(output, "customer-value")
-    sales, customers = sources.read(SALES), sources.read(CUSTOMERS)
-    model = train_value_model(sales, customers, cutoff)
+    rehearsal, present = _rehearsal_and_present(sources, cutoff)
+    model = train_value_model(rehearsal)
     model.save(target, VALUE_MODEL)
-    scores = target.write(VALUE_SCORES, score_value(customer_snapshot(sales, customers, cutoff), model))
+    scores = target.write(VALUE_SCORES, score_value(present, model))
 
     outcomes = scores.selectExpr("double(actual_revenue) AS actual", "predicted_revenue AS predicted")
     quality = outcomes.withColumn("mean", outcomes.agg(F.avg("actual")).scalar()).selectExpr(
@@ -152,3 +154,10 @@ def clv_prediction(spark: SparkSession, source: str, output: str | None = None,
     )
     report_quality(target, VALUE_SCORES, quality)
     return scores
+
+
+def _rehearsal_and_present(sources: Warehouse, cutoff: date) -> list[DataFrame]:
+    """The snapshots to train on and to score, from one pass over the sales."""
+    cutoffs = [cutoff - timedelta(HORIZON_DAYS), cutoff]
+    snapshots = materialize(customer_snapshots(sources.read(SALES), sources.read(CUSTOMERS), cutoffs))
+    return [snapshots.where(F.col("cutoff") == day) for day in cutoffs]

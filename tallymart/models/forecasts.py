@@ -104,7 +104,7 @@ def year_outlook(sales: DataFrame, budget: DataFrame, as_of: date = periods.REPO
             money.total_or_zero("line_total", where=f"year < {as_of.year}").alias("last_year"),
         )
     )
-    planned = budget.where(F.col("year") == as_of.year).groupBy("month").agg(money.total("budget_amount").alias("budget"))
+    planned = budget.where(f"year = {as_of.year}").groupBy("month").agg(money.total("budget_amount").alias("budget"))
     months = sales.sparkSession.range(1, 13, numPartitions=1).selectExpr("int(id) AS month")
     year = Window.partitionBy()
     latest = F.expr(f"IF({closed}, this_year, last_year)")

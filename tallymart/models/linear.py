@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymart.operators.lineage import materialize
 from tallymart.sources.literals import literal_rows
 from tallymart.sources.warehouse import Warehouse
 
@@ -50,9 +49,12 @@ def fit_linear_model(
     family: Literal["binomial", "gaussian"],
     weight: Column | None = None,
 ) -> LinearModel:
-    """Fit a logistic or least-squares model. Where the rows leave nothing to learn, it predicts their mean."""
+    """Fit a logistic or least-squares model. Where the rows leave nothing to learn, it predicts their mean.
+
+    The rows are read once per iteration, so they should be stored.
+    """
     weight = F.lit(1.0) if weight is None else weight
-    training = materialize(rows.select(*features, label.cast("double").alias("label"), weight.alias("weight")))
+    training = rows.select(*features, label.cast("double").alias("label"), weight.alias("weight"))
     summary = training.selectExpr(
         "count(*) AS examples",
         "coalesce(sum(label), 0) AS label_sum",

@@ -87,7 +87,7 @@ class Recommender:
             self._customers.withColumn("last", F.col("owned") + count)
             .withColumn("first", F.expr(f"explode(sequence(1, last, {_PLACES_PER_BLOCK}))"))
             .repartition("customer_id", "first")
-            .selectExpr("customer_id", f"explode(sequence(first, least(first + {_PLACES_PER_BLOCK - 1}, last))) AS place")
+            .withColumn("place", F.expr(f"explode(sequence(first, least(first + {_PLACES_PER_BLOCK - 1}, last)))"))
         )
         return lookup(places, self._popularity, "place").selectExpr("customer_id", "product_id", "0L AS points")
 
@@ -117,6 +117,7 @@ def product_recommendations(
     target = sources.output(output, "recommendations")
     known = lookup(sources.read(SALES), sources.read(CUSTOMERS), "customer_id", "left_semi")
     known = lookup(known, sources.read(PRODUCTS), "product_id", "left_semi")
+    known = materialize(known.select("invoice_id", "invoice_date", "customer_id", "product_id"))
     recommender = Recommender(known.where(F.col("invoice_date") <= cutoff))
     stored = target.write(RECOMMENDATIONS, recommender.recommend(count))
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import math
+import itertools
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from tallymart.operators.joins import lookup
 from tallymart.operators.lineage import materialize
 
 MAX_ITERATIONS = 100
-STEPS_PER_SWEEP = 7
+# PageRank steps that are chained in one plan before the scores are stored and checked.
+STEPS_PER_SWEEP = 9
 
 
 def both_directions(edges: DataFrame, *kept: str) -> DataFrame:
@@ -54,46 +56,64 @@ def _is_star_forest(links: DataFrame) -> bool:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Return each `node`, the summed `weight` of its edges as `strength`, and its weighted PageRank `score`.
 
-    Every score is within the fraction `tolerance` of the exact one: iteration stops only when each node's
-    equation holds to within that fraction of the teleport share, which bounds its relative error.
-
-    A walk on an undirected graph has real eigenvalues, so Chebyshev step sizes apply. They need about a
-    third of the passes over the edges that plain power iteration needs.
+    Every score is within the fraction `tolerance` of the exact one. A walk on an undirected graph has real
+    eigenvalues, so Chebyshev acceleration applies, which takes about a third of the steps of power iteration.
     """
     arcs = both_directions(edges, "weight")
     strengths = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("strength")))
-    node_count = strengths.count()
+    node_count, total_strength = strengths.agg(F.count("*"), F.sum("strength")).first()
     if node_count == 0:
         return strengths.withColumn("score", F.lit(0.0))
     teleport = (1 - damping) / node_count
 
-    # One column of `damping * walk - identity` per node, so that a step reads the scores only once.
+    # The matrix `damping * walk - identity`. With its diagonal, a step reads the scores only once.
     flows = lookup(arcs, strengths, "node").selectExpr("node", "neighbour", f"{damping}D * weight / strength AS flow")
     flows = materialize(flows.unionByName(strengths.selectExpr("node", "node AS neighbour", "-1D AS flow")))
 
-    scores = strengths.select("node", F.lit(1 / node_count).alias("score"))
+    guess = teleport + damping * F.col("strength") / total_strength
+    state = strengths.select("node", guess.alias("score"), guess.alias("next_score"))
+    boosts = _chebyshev_boosts(damping)
     for _ in range(MAX_ITERATIONS):
-        for step_size in _chebyshev_step_sizes(damping):
-            scores = _step(scores, flows, teleport, step_size)
-        scores = materialize(_step(scores, flows, teleport, 1.0))
-        if scores.where(F.abs("residual") > tolerance * teleport).isEmpty():
-            return strengths.join(scores.drop("residual"), "node")
+        for boost in itertools.islice(boosts, STEPS_PER_SWEEP):
+            state = _step(state, flows, teleport, boost)
+        state = materialize(state)
+        ranks = state.join(strengths, "node")
+        if _is_accurate(ranks, damping, teleport, tolerance):
+            return ranks.select("node", "strength", "score")
     raise RuntimeError(f"PageRank did not converge in {MAX_ITERATIONS} sweeps")
 
 
-def _chebyshev_step_sizes(damping: float) -> list[float]:
-    angles = [math.pi * (step + 0.5) / STEPS_PER_SWEEP for step in range(STEPS_PER_SWEEP)]
-    return [1 / (1 + damping * math.cos(angle)) for angle in angles]
+def _chebyshev_boosts(damping: float) -> Iterator[float]:
+    yield 1.0
+    boost = 2.0
+    while True:
+        boost = 1 / (1 - damping**2 * boost / 4)
+        yield boost
 
 
-def _step(scores: DataFrame, flows: DataFrame, teleport: float, step_size: float) -> DataFrame:
-    """Move every score by `step_size` times the `residual` by which its equation is off."""
+def _step(state: DataFrame, flows: DataFrame, teleport: float, boost: float) -> DataFrame:
+    """Adopt the next scores, measure the `residual` by which their equations are off, and propose new ones."""
     return (
-        lookup(flows, scores, "node")
+        lookup(flows, state, "node", match_nulls=True)
         .groupBy("neighbour")
         .agg(
-            F.expr("max(score) FILTER (WHERE node = neighbour) AS score"),
-            (F.expr("sum(flow * score)") + teleport).alias("residual"),
+            F.expr("max(score) FILTER (WHERE node = neighbour) AS before"),
+            F.expr("max(next_score) FILTER (WHERE node = neighbour) AS score"),
+            F.expr(f"sum(flow * next_score) + {teleport}D AS residual"),
+        )
+        .selectExpr(
+            "neighbour AS node", "score", "residual", f"before + {boost}D * (score + residual - before) AS next_score"
         )
-        .selectExpr("neighbour AS node", f"score + {step_size}D * residual AS score", "residual")
     )
+
+
+def _is_accurate(ranks: DataFrame, damping: float, teleport: float, tolerance: float) -> bool:
+    """Whether the residuals prove that every single score is within the tolerance.
+
+    Residuals of up to `e * teleport` cause relative errors of at most `e`, and residuals of up to
+    `e * strength` cause errors of at most `e * strength / (1 - damping)`. Each kind gets just under half.
+    """
+    allowed = 0.49 * tolerance
+    excess = F.max((F.abs("residual") - allowed * teleport) / F.col("strength"))
+    room = F.min(F.col("score") / F.col("strength")) * allowed * (1 - damping)
+    return ranks.agg(excess <= room).first()[0]

@@ -35,11 +35,13 @@ class _Pairs(NamedTuple):
     occurrences: DataFrame
 
 
-def frequent_pairs(items: DataFrame, min_support: int) -> DataFrame:
-    """The pairs `first < second` in at least `min_support` baskets.
+def pair_counts(items: DataFrame, min_support: int) -> DataFrame:
+    """The pairs `first < second` that at least `min_support` baskets hold, with the number of those `baskets`."""
+    return _find_pairs(items, _long_baskets(items), min_support).frequent.where("first < second")
 
-    `baskets` counts those that hold both, `first_baskets` and `second_baskets` those that hold either one.
-    """
+
+def frequent_pairs(items: DataFrame, min_support: int) -> DataFrame:
+    """`pair_counts`, and from the same pass each item's own count as `first_baskets` and `second_baskets`."""
     counts = materialize(_find_pairs(items, _long_baskets(items), min_support).frequent)
     pairs = counts.where("first < second")
     for side in ("first", "second"):
@@ -48,19 +50,16 @@ def frequent_pairs(items: DataFrame, min_support: int) -> DataFrame:
     return pairs
 
 
-def top_pairs(
-    items: DataFrame, count: int, min_support: int = 1, tolerance: float = 0.0, among: DataFrame | None = None
-) -> DataFrame:
-    """The `count` pairs in the most `baskets`, if asked only of the items listed in `among`.
+def top_pairs(items: DataFrame, count: int, min_support: int = 1, tolerance: float = 0.0) -> DataFrame:
+    """The `count` pairs in the most `baskets`.
 
     The pairs of the most popular items set a bar that the last place must reach. No item below the bar can
     be part of a pair above it, so the pairs of rare items are never counted. With no `tolerance` the result
     is exact, ties going to the smaller items. Otherwise a pair may be passed over if it beats the last place
     by at most that fraction. The counts returned are exact either way.
     """
-    item_rows = items.groupBy("item").agg(F.count("*").alias("rows"))
-    item_rows = materialize(item_rows if among is None else item_rows.join(among, "item"))
-    popular = item_rows.orderBy(F.desc("rows")).take(MAX_GATHERED_ITEMS + 1)
+    item_rows = materialize(items.groupBy("item").agg(F.count("*").alias("rows")))
+    popular = item_rows.orderBy(F.desc("rows"), "item").take(MAX_GATHERED_ITEMS + 1)
 
     def best_of(chosen: Sequence[Row]) -> DataFrame:
         """So few items cannot make a long basket."""

@@ -23,13 +23,11 @@ def product_cross_sell(
     sales: DataFrame, products: DataFrame, min_support: int = MIN_SUPPORT, limit: int = 20
 ) -> DataFrame:
     """The names of the `limit` pairs of known products that share the most invoices."""
-    pairs = itemsets.top_pairs(basket_items(sales), limit, min_support, among=products.selectExpr("product_id AS item"))
-    return (
-        pairs.join(products.selectExpr("product_id AS first", "product_name AS product_a_name"), "first")
-        .join(products.selectExpr("product_id AS second", "product_name AS product_b_name"), "second")
-        .orderBy(F.desc("baskets"), "first", "second")
-        .selectExpr("product_a_name", "product_b_name", "baskets AS bought_together_count")
-    )
+    pairs = itemsets.pair_counts(basket_items(sales), min_support)
+    for side, name in {"first": "product_a_name", "second": "product_b_name"}.items():
+        pairs = lookup(pairs, products.selectExpr(f"product_id AS {side}", f"product_name AS {name}"), side)
+    best = pairs.orderBy(F.desc("baskets"), "first", "second").limit(limit)
+    return best.selectExpr("product_a_name", "product_b_name", "baskets AS bought_together_count")
 
 
 def approx_top_product_pairs(sales: DataFrame, limit: int = 100, tolerance: float = 0.25) -> DataFrame:
@@ -91,6 +89,6 @@ def product_affinity_groups(sales: DataFrame, min_support: int = MIN_SUPPORT, mi
 
 def product_centrality(sales: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """The anchor products of the cross-sell network, by PageRank weighted with the joint invoices."""
-    pairs = itemsets.frequent_pairs(basket_items(sales), min_support)
-    ranks = graph.page_rank(pairs.selectExpr("first", "second", "baskets AS weight"))
+    pairs = materialize(itemsets.pair_counts(basket_items(sales), min_support))
+    ranks = graph.page_rank(pairs.withColumnRenamed("baskets", "weight"))
     return ranks.selectExpr("node AS product_id", "strength AS link_weight", "score")

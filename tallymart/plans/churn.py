@@ -97,7 +97,7 @@ def rolling_active_customers(sales: DataFrame, spans: Sequence[int] = (1, 30, 90
 
 
 def repurchase_intervals(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """The days between a customer's purchases, per country and segment, to judge the churn limits by."""
+    """The days between a customer's purchases, per country and segment, to set the churn limits by."""
     group = ["country_code", "segment"]
     is_first = F.row_number().over(Window.partitionBy("customer_id").orderBy("day")) == 1
     histogram = (

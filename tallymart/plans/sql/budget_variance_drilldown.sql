@@ -1,5 +1,6 @@
 WITH entries AS (
-    SELECT year(invoice_date)::INT AS year, month(invoice_date)::INT AS month, category, region, line_total, true AS sold
+    SELECT year(invoice_date)::INT AS year, month(invoice_date)::INT AS month, category, region,
+           line_total, true AS sold
     FROM fact_sales LEFT JOIN dim_product USING (product_id) LEFT JOIN dim_sales_rep USING (rep_id)
     UNION ALL BY NAME
     SELECT year, month, category, region, budget_amount, false AS sold FROM fact_budget

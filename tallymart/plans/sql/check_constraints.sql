@@ -4,7 +4,8 @@ FROM (
     UNION ALL SELECT 'dim_sales_rep', 'key', 'rep_id', count(*) - count(DISTINCT rep_id) FROM dim_sales_rep
     UNION ALL
     SELECT 'fact_budget', 'key', 'year, month, category, region',
-           count(*) - count(DISTINCT (year, month, category, region)) FILTER (year || month || category || region NOTNULL)
+           count(*) - count(DISTINCT (year, month, category, region))
+               FILTER (year || month || category || region NOTNULL)
     FROM fact_budget
     UNION ALL SELECT 'dim_customer', 'not null', 'customer_name', count(*) - count(customer_name) FROM dim_customer
     UNION ALL SELECT 'dim_product', 'not null', 'product_name', count(*) - count(product_name) FROM dim_product

@@ -12,7 +12,8 @@ WITH keys(table_name, key) AS (
         AS table_name
 )
 SELECT table_name, count(key) AS row_count, count(*) FILTER (NOT complete) AS null_key_rows,
-       count(*) FILTER (complete AND copy = 2) AS repeated_keys, count(*) FILTER (complete AND copy > 1) AS surplus_rows,
+       count(*) FILTER (complete AND copy = 2) AS repeated_keys,
+       count(*) FILTER (complete AND copy > 1) AS surplus_rows,
        null_key_rows + repeated_keys = 0 AS passed
 FROM tables LEFT JOIN numbered USING (table_name)
 GROUP BY table_name

@@ -1,7 +1,6 @@
-WITH lines AS (SELECT invoice_id, product_id, product_name FROM fact_sales JOIN dim_product USING (product_id))
-SELECT one.product_name AS product_a_name, other.product_name AS product_b_name,
-       count(DISTINCT invoice_id) AS bought_together_count
-FROM lines AS one JOIN lines AS other USING (invoice_id)
+WITH held AS (SELECT DISTINCT invoice_id, product_id, product_name FROM fact_sales JOIN dim_product USING (product_id))
+SELECT one.product_name AS product_a_name, other.product_name AS product_b_name, count(*) AS bought_together_count
+FROM held AS one JOIN held AS other USING (invoice_id)
 WHERE one.product_id < other.product_id
 GROUP BY one.product_id, other.product_id, 1, 2
 HAVING bought_together_count >= 5

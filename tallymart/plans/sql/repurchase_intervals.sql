@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT customer_id, (invoice_date - lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date))::INT AS gap
+    SELECT customer_id,
+           (invoice_date - lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date))::INT AS gap
     FROM (SELECT DISTINCT customer_id, invoice_date FROM fact_sales WHERE invoice_date IS NOT NULL)
     QUALIFY gap IS NOT NULL
 )

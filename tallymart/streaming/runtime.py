@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallymart.operators.lineage import cached
 from tallymart.sources import folders
+from tallymart.sources.literals import literal_rows
 from tallymart.sources.schemas import BIGINT, Table
 from tallymart.sources.warehouse import Warehouse
 
@@ -44,7 +45,7 @@ def run_stream(writer: DataStreamWriter, target: Warehouse, name: str, every: st
 
 def stored_result(target: Warehouse, name: str, schema: StructType) -> DataFrame:
     """The table that a stream keeps; it is empty if no file has arrived yet."""
-    return target.read_as(name, schema) if target.has(name) else target.spark.createDataFrame([], schema)
+    return target.read_as(name, schema) if target.has(name) else literal_rows(target.spark, [], schema.toDDL())
 
 
 @dataclass(frozen=True)

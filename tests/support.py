@@ -154,8 +154,8 @@ def stored(spark: SparkSession, folder: object, name: str) -> DataFrame:
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each table in the folder."""
-    connection = duckdb.connect()
+    """An in-process DuckDB with a view of each table in the folder. It fails rather than spill to disk."""
+    connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")

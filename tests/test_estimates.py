@@ -65,8 +65,8 @@ def test_rfm_scores(spark, folder):
     result = queries.approx_rfm_scores(spark, folder).collect()
 
     assert sorted(row[:4] for row in result) == sorted(exact.fetchall())
-    for measure, sign, score in [("recency_days", -1, "r_score"), ("frequency", 1, "f_score"), ("monetary", 1, "m_score")]:
-        graded = sorted((sign * row[measure], row[score]) for row in result)
+    for measure, sign in {"recency_days": -1, "frequency": 1, "monetary": 1}.items():
+        graded = sorted((sign * row[measure], row[f"{measure[0]}_score"]) for row in result)
         merits, grades = [merit for merit, _ in graded], [grade for _, grade in graded]
         assert grades == sorted(grades)
         assert len(set(graded)) == len(set(merits))
@@ -87,15 +87,19 @@ def test_customers_per_period_come_from_the_stored_sketches(spark, folder, outpu
         WHERE invoice_date IS NOT NULL AND customer_id IS NOT NULL GROUP BY ALL
         """
     )
+    expected = {row[:3]: (row[3], roughly(row[4])) for row in exact.fetchall()}
+
     result = summaries.mergeable_customer_counts(spark, folder, output)
 
-    assert {row[:3]: row[3:] for row in result.collect()} == {row[:3]: (row[3], roughly(row[4])) for row in exact.fetchall()}
+    assert {row[:3]: row[3:] for row in result.collect()} == expected
     sketches = stored(spark, output, summaries.CUSTOMER_SKETCHES)
     assert sorted_rows(estimates.customers_by_period(sketches)) == sorted_rows(result)
 
 
 def test_a_sketch_stays_small_and_accurate_for_a_million_customers(spark):
-    sales = spark.range(1_000_000).selectExpr("DATE '2024-01-01' AS invoice_date", "id AS customer_id", "1 AS product_id")
+    sales = spark.range(1_000_000).selectExpr(
+        "DATE '2024-01-01' AS invoice_date", "id AS customer_id", "1 AS product_id"
+    )
     sketches = estimates.daily_customer_sketches(sales, spark.sql("SELECT 1 AS product_id, 'Tools' AS category"))
     assert len(sketches.first().customer_sketch) < 17_000
     assert estimates.customers_by_period(sketches).first().customers == roughly(1_000_000)

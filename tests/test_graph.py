@@ -6,6 +6,7 @@ import pytest
 
 from tallymart.operators import graph
 from tallymart.plans import queries
+from tests.support import rows
 
 
 def exact_page_rank(edges, damping=0.85):
@@ -44,7 +45,7 @@ def test_page_rank_of_a_hub_a_path_and_a_lone_pair(spark):
 
 
 def test_product_centrality_on_sample_tables(spark, sample_folder):
-    rules = queries.cross_sell_rules(spark, sample_folder).select("antecedent_id", "consequent_id", "together").collect()
+    rules = rows(queries.cross_sell_rules(spark, sample_folder), "antecedent_id", "consequent_id", "together")
 
     ranked = queries.product_centrality(spark, sample_folder).collect()
 

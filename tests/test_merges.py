@@ -92,8 +92,9 @@ def test_merging_the_feed_into_its_own_result_changes_nothing(spark, warehouse,
             message(5, "remind", "R-3", None),
         ],
     }
+    original = warehouse(sales=[line(invoice_id=f"R-{n}") for n in (1, 2, 3)], **feed)
     merged_once = warehouse(**feed)
-    invoices.invoice_feed_merge(spark, warehouse(sales=[line(invoice_id=f"R-{n}") for n in (1, 2, 3)], **feed), merged_once)
+    invoices.invoice_feed_merge(spark, original, merged_once)
 
     invoices.invoice_feed_merge(spark, merged_once, output)
 

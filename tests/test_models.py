@@ -83,7 +83,7 @@ class TestCustomerOutlook:
     def test_a_stored_model_scores_without_training(self, spark, awkward_folder, output, job, name, score):
         trained = job(spark, awkward_folder, output)
         sales, customers = read_tables(spark, awkward_folder, SALES, CUSTOMERS)
-        snapshot = customer_outlook.customer_snapshot(sales, customers, customer_outlook.CUTOFF)
+        snapshot = customer_outlook.customer_snapshots(sales, customers, [customer_outlook.CUTOFF])
         model = customer_outlook.LinearModel.load(Warehouse(spark, output), name)
         assert sorted_rows(score(snapshot, model)) == sorted_rows(trained)
 

@@ -54,7 +54,11 @@ def test_the_export_reads_back_unchanged_and_replaces_the_one_before(spark, ware
     # Made-up names with everything that tends to break a CSV file.
     names = [None, "", " a ", '"', '""', 'a,"b"', "\\", '\\"', "a\nb", "a\r\nb", "a\r", "\n", "#a", "null", "ß😀", "\t"]
     folder = warehouse(
-        sales=[line(day, invoice_id=name, currency=name, customer_id=f"c{n}") for n, name in enumerate(names) for day in (None, "2024-02-29")],
+        sales=[
+            line(day, invoice_id=name, currency=name, customer_id=f"c{n}")
+            for n, name in enumerate(names)
+            for day in (None, "2024-02-29")
+        ],
         customers=[customer(f"c{n}", company_name=name) for n, name in enumerate(names)],
     )
 

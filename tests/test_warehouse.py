@@ -63,8 +63,9 @@ def test_the_build_names_every_fault_of_its_sources_and_writes_nothing(spark, wa
     with pytest.raises(WarehouseError) as raised:
         build.warehouse_build(spark, folder, output)
 
-    for fault in ("rep_id should be string but is int", "team should be string but is missing", "fact_budget is missing"):
-        assert fault in str(raised.value)
+    assert "rep_id should be string but is int" in str(raised.value)
+    assert "team should be string but is missing" in str(raised.value)
+    assert "fact_budget is missing" in str(raised.value)
     assert not list(Path(output).iterdir())
 
 
