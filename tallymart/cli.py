@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tallymart import catalog
-from tallymart.jobs.publishing import StatementError, adhoc_view_query
+from tallymart.jobs.publishing import EXPORT_FORMAT, StatementError, adhoc_view_query
 from tallymart.jobs.suite import report_suite_run
 from tallymart.session import build_session
 from tallymart.sources.warehouse import WarehouseError
@@ -48,7 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     shared.add_argument("--rows", type=int, default=25, help="how many rows to print (default: %(default)s)")
-    shared.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
+    shared.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder instead")
+    shared.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="the format for --save")
 
     parser = argparse.ArgumentParser(prog="tallymart", description="Financial reporting on a retail star schema.")
     actions = parser.add_subparsers(dest="action", required=True)
@@ -84,7 +85,9 @@ def _print_catalog() -> None:
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
-    if args.save:
-        result.write.parquet(args.save)
-    else:
+    if not args.save:
         result.show(args.rows, truncate=40)
+    elif args.format == "csv":
+        result.write.options(**EXPORT_FORMAT).csv(args.save)
+    else:
+        result.write.parquet(args.save)

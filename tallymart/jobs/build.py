@@ -42,6 +42,8 @@ def warehouse_build(
     target = sources.output(output, "warehouse")
 
     contents = {table: table.with_defaults(sources.read(table)) for table in STAR_SOURCES}
+    # Sorted files let a query for some days skip the other pages, as an index would, and need no shuffle.
+    contents[SALES] = contents[SALES].sortWithinPartitions("invoice_date")
     contents[CALENDAR] = calendar(spark, first_day, last_day, fiscal_start_month)
     outputs = {table.name: rows for table, rows in contents.items()} | {BROKEN_CONSTRAINTS: constraint_report(contents)}
     *stored, broken = map_concurrently(spark, lambda name: target.write(name, outputs[name]), outputs)

@@ -65,18 +65,12 @@ class Recommender:
         return self._best_unbought(self._popular_candidates(count), count)
 
     def _rules(self) -> DataFrame:
-        return (
-            itemsets.frequent_pairs(basket_items(self._history), RULE_SUPPORT)
-            .selectExpr(
-                "baskets",
-                "stack(2, first, first_baskets, second, second, second_baskets, first)"
-                " AS (product_id, own_baskets, consequent)",
-            )
-            .selectExpr(
-                "product_id", "consequent", f"baskets * {_POINTS} div (own_baskets + {CONFIDENCE_PRIOR}) AS confidence"
-            )
-            .where(F.col("confidence") >= RULE_CONFIDENCE * _POINTS)
+        rules = itemsets.pair_rules(basket_items(self._history), RULE_SUPPORT).selectExpr(
+            "antecedent AS product_id",
+            "consequent",
+            f"baskets * {_POINTS} div (antecedent_baskets + {CONFIDENCE_PRIOR}) AS confidence",
         )
+        return rules.where(F.col("confidence") >= RULE_CONFIDENCE * _POINTS)
 
     def _popular_candidates(self, count: int) -> DataFrame:
         """The top of the popularity list, as far down as it is sure to hold `count` products new to a customer.

@@ -35,19 +35,24 @@ class _Pairs(NamedTuple):
     occurrences: DataFrame
 
 
-def pair_counts(items: DataFrame, min_support: int) -> DataFrame:
+def frequent_pairs(items: DataFrame, min_support: int) -> DataFrame:
     """The pairs `first < second` that at least `min_support` baskets hold, with the number of those `baskets`."""
     return _find_pairs(items, _long_baskets(items), min_support).frequent.where("first < second")
 
 
-def frequent_pairs(items: DataFrame, min_support: int) -> DataFrame:
-    """`pair_counts`, and from the same pass each item's own count as `first_baskets` and `second_baskets`."""
+def pair_rules(items: DataFrame, min_support: int) -> DataFrame:
+    """The frequent pairs in both directions, as `antecedent` and `consequent`.
+
+    `baskets` counts those that hold both, `antecedent_baskets` and `consequent_baskets` those that hold each.
+    """
     counts = materialize(_find_pairs(items, _long_baskets(items), min_support).frequent)
-    pairs = counts.where("first < second")
-    for side in ("first", "second"):
-        alone = counts.where("first = second").selectExpr(side, f"baskets AS {side}_baskets")
-        pairs = lookup(pairs, alone, side)
-    return pairs
+    rules = counts.where("first < second").selectExpr(
+        "stack(2, first, second, second, first) AS (antecedent, consequent)", "baskets"
+    )
+    for side in ("antecedent", "consequent"):
+        alone = counts.where("first = second").selectExpr(f"first AS {side}", f"baskets AS {side}_baskets")
+        rules = lookup(rules, alone, side)
+    return rules
 
 
 def top_pairs(items: DataFrame, count: int, min_support: int = 1, tolerance: float = 0.0) -> DataFrame:

@@ -23,7 +23,7 @@ def product_cross_sell(
     sales: DataFrame, products: DataFrame, min_support: int = MIN_SUPPORT, limit: int = 20
 ) -> DataFrame:
     """The names of the `limit` pairs of known products that share the most invoices."""
-    pairs = itemsets.pair_counts(basket_items(sales), min_support)
+    pairs = itemsets.frequent_pairs(basket_items(sales), min_support)
     for side, name in {"first": "product_a_name", "second": "product_b_name"}.items():
         pairs = lookup(pairs, products.selectExpr(f"product_id AS {side}", f"product_name AS {name}"), side)
     best = pairs.orderBy(F.desc("baskets"), "first", "second").limit(limit)
@@ -43,20 +43,15 @@ def cross_sell_rules(sales: DataFrame, min_support: int = MIN_SUPPORT) -> DataFr
     """Every rule "who buys the antecedent also buys the consequent", with support, confidence and lift."""
     items = basket_items(sales)
     return (
-        itemsets.frequent_pairs(items, min_support)
-        .selectExpr(
-            "baskets AS together",
-            "stack(2, first, first_baskets, second, second_baskets, second, second_baskets, first, first_baskets)"
-            " AS (antecedent_id, antecedents, consequent_id, consequents)",
-        )
+        itemsets.pair_rules(items, min_support)
         .withColumn("invoices", items.agg(F.count_distinct("basket")).scalar())
         .selectExpr(
-            "antecedent_id",
-            "consequent_id",
-            "together",
-            "together / invoices AS support",
-            "together / antecedents AS confidence",
-            "double(together) * invoices / (double(antecedents) * consequents) AS lift",
+            "antecedent AS antecedent_id",
+            "consequent AS consequent_id",
+            "baskets AS together",
+            "baskets / invoices AS support",
+            "baskets / antecedent_baskets AS confidence",
+            "double(baskets) * invoices / (double(antecedent_baskets) * consequent_baskets) AS lift",
         )
     )
 
@@ -76,9 +71,9 @@ def product_affinity_groups(sales: DataFrame, min_support: int = MIN_SUPPORT, mi
     Two products are linked only if their joint invoices are at least `min_share_pct` percent of each one's
     own, which keeps a product that is on every invoice from linking everything.
     """
-    pairs = itemsets.frequent_pairs(basket_items(sales), min_support)
-    strong = F.col("baskets") * 100 >= F.greatest("first_baskets", "second_baskets") * min_share_pct
-    edges = materialize(pairs.where(strong).select("first", "second"))
+    rules = itemsets.pair_rules(basket_items(sales), min_support).where("antecedent < consequent")
+    strong = F.col("baskets") * 100 >= F.greatest("antecedent_baskets", "consequent_baskets") * min_share_pct
+    edges = materialize(rules.where(strong).selectExpr("antecedent AS first", "consequent AS second"))
     members = graph.connected_components(edges)
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
     degrees = graph.both_directions(edges).groupBy("node").agg(F.count("*").alias("links"))
@@ -89,6 +84,6 @@ def product_affinity_groups(sales: DataFrame, min_support: int = MIN_SUPPORT, mi
 
 def product_centrality(sales: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """The anchor products of the cross-sell network, by PageRank weighted with the joint invoices."""
-    pairs = materialize(itemsets.pair_counts(basket_items(sales), min_support))
+    pairs = materialize(itemsets.frequent_pairs(basket_items(sales), min_support))
     ranks = graph.page_rank(pairs.withColumnRenamed("baskets", "weight"))
     return ranks.selectExpr("node AS product_id", "strength AS link_weight", "score")

@@ -11,19 +11,26 @@ from tallymart.functions import money, periods
 from tallymart.operators.grouping import without_nulls
 from tallymart.operators.joins import lookup
 
-# A HyperLogLog sketch with 2^14 registers takes at most 16 KB and has a standard error of 0.8%.
+# Both kinds of sketch have a standard error of 0.8% with 2^14 entries.
 SKETCH_BITS = 14
 
 
 def approx_monthly_kpis(sales: DataFrame) -> DataFrame:
-    """Exact lines and revenue per month, with estimated orders, customers and products, in a single pass."""
+    """Exact lines and revenue per month, with estimated orders, customers and products, in a single pass.
+
+    A theta sketch keeps the smallest hashes, so its estimate depends only on which ids occur, not on their
+    repeats, order or partitioning.
+    """
     counted = {"orders": "invoice_id", "active_customers": "customer_id", "products_sold": "product_id"}
     return (
         sales.groupBy(periods.month_start().alias("month"))
         .agg(
             F.count("*").alias("line_count"),
             money.total("line_total").alias("revenue"),
-            *[F.hll_sketch_estimate(_sketch(column)).alias(name) for name, column in counted.items()],
+            *[
+                F.theta_sketch_estimate(F.theta_sketch_agg(_hashed(column), SKETCH_BITS)).alias(name)
+                for name, column in counted.items()
+            ],
         )
         .withColumn("month", periods.month_label("month"))
     )
@@ -49,11 +56,12 @@ def approx_order_percentiles(
 
 
 def daily_customer_sketches(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """The line count and a sketch of the customers for each day and category."""
+    """The line count and a HyperLogLog sketch of the customers, at most 16 KB, for each day and category."""
+    sketch = F.hll_sketch_agg(_hashed("customer_id"), SKETCH_BITS)
     return (
         lookup(without_nulls(sales, "invoice_date", "customer_id"), products, "product_id")
         .groupBy(F.col("invoice_date").alias("day"), "category")
-        .agg(F.count("*").alias("line_count"), _sketch("customer_id").alias("customer_sketch"))
+        .agg(F.count("*").alias("line_count"), sketch.alias("customer_sketch"))
     )
 
 
@@ -71,6 +79,6 @@ def customers_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _sketch(column: str) -> Column:
-    """Sketch a column's hashes, which is quicker than its text and does not skip the empty string."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
+def _hashed(column: str) -> Column:
+    """An id as a number. Sketches skip the empty string, but not its hash."""
+    return F.when(F.isnotnull(column), F.xxhash64(column))

@@ -64,7 +64,7 @@ class MergingSink:
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
-            self.target.write(self.name, changes.hint("rebalance", self.partition), [self.partition])
+            self.target.write(self.name, changes, [self.partition])
             return
         if self._is_staged(batch_id):
             # A stateful stream commits its state only while the batch is read.
@@ -72,7 +72,7 @@ class MergingSink:
         else:
             self._stage(changes, batch_id)
         staged = self.target.read_as(self._staging, changes.schema)
-        self.target.write_partitions(self.name, staged.hint("rebalance", self.partition), [self.partition])
+        self.target.write_partitions(self.name, staged, [self.partition])
 
     @property
     def _staging(self) -> str:

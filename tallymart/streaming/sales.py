@@ -23,9 +23,6 @@ DAILY_REVENUE = "daily_revenue"
 BUDGET_ATTAINMENT = "budget_attainment"
 CUSTOMER_ACTIVITY = "customer_activity"
 
-# The number of partitions of the activity table. A table keeps the number that it was started with.
-CUSTOMER_BUCKETS = 16
-
 
 def stream_daily_revenue(
     spark: SparkSession,
@@ -137,7 +134,8 @@ def stream_customer_activity(
             F.count("invoice_id").alias("total_orders"),
             money.total("line_total").alias("total_spent"),
         )
-        .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), CUSTOMER_BUCKETS))
+        # The checkpoint fixes which partition holds a customer, so the table takes the same split unshuffled.
+        .withColumn("bucket", F.spark_partition_id())
     )
     sink = MergingSink(target, CUSTOMER_ACTIVITY, "bucket", _replace_customers)
     run_stream(activity.writeStream.outputMode("update").foreachBatch(sink), target, CUSTOMER_ACTIVITY, every)

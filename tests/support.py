@@ -43,6 +43,7 @@ TABLES = {
 def start_session() -> SparkSession:
     settings = {
         "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn300m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

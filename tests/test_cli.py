@@ -15,10 +15,11 @@ def test_list_names_every_command_with_its_purpose(capsys):
     assert [name for name, purpose in entries if purpose.endswith(".")] == list(catalog.commands())
 
 
-def test_run_passes_options_and_saves_the_result(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("kind", ["parquet", "csv"])
+def test_run_passes_options_and_saves_the_result(spark, warehouse, tmp_path, kind):
     folder, saved = warehouse(sales=[line("2024-01-15")]), str(tmp_path / "result")
-    assert main(["run", "churn_buckets", folder, "as_of=2024-03-01", "--save", saved]) == 0
-    assert rows(spark.read.parquet(saved), "status") == [("Warm (31-90 days)",)]
+    assert main(["run", "churn_buckets", folder, "as_of=2024-03-01", "--save", saved, "--format", kind]) == 0
+    assert rows(spark.read.load(saved, kind, header=True), "status") == [("Warm (31-90 days)",)]
 
 
 def test_sql_reads_tables_as_well_as_views(warehouse, capsys):

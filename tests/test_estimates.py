@@ -31,6 +31,20 @@ def test_monthly_counts(spark, folder):
     assert {row.month: row[1:] for row in queries.approx_monthly_kpis(spark, folder).collect()} == expected
 
 
+@pytest.mark.parametrize("count", [5_000, 20_000, 300_000])
+def test_monthly_counts_do_not_depend_on_repeats_order_or_partitions(spark, count):
+    sales = spark.range(count, numPartitions=1).selectExpr(
+        "DATE '2024-01-01' AS invoice_date",
+        "1.00 AS line_total",
+        "string(id) AS invoice_id",
+        "string(id div 2) AS customer_id",
+        "string(id % 3000) AS product_id",
+    )
+    once = estimates.approx_monthly_kpis(sales).first()[3:]
+    assert once == (roughly(count), roughly(count / 2), roughly(3000))
+    assert estimates.approx_monthly_kpis(sales.union(sales).repartition(7)).first()[3:] == once
+
+
 def test_order_percentiles(spark, folder):
     exact = connect(folder).execute(
         """

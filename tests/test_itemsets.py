@@ -43,10 +43,11 @@ def best_first(counts):
 
 @pytest.mark.usefixtures("any_basket_limit")
 @pytest.mark.parametrize("support", [1, 4, 20])
-def test_frequent_pairs(items, baskets, support):
+def test_pair_rules(items, baskets, support):
     alone = count_sets(baskets, 1)
-    expected = [(a, b, n, alone[a,], alone[b,]) for (a, b), n in count_sets(baskets, 2).items() if n >= support]
-    assert sorted(itemsets.frequent_pairs(items, support).collect()) == sorted(expected)
+    frequent = {pair: n for pair, n in count_sets(baskets, 2).items() if n >= support}
+    expected = [(a, b, n, alone[a,], alone[b,]) for pair, n in frequent.items() for a, b in (pair, pair[::-1])]
+    assert sorted(itemsets.pair_rules(items, support).collect()) == sorted(expected)
 
 
 @pytest.mark.usefixtures("any_basket_limit")
