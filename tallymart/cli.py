@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run the command line and return its exit status, which is 1 if anything failed."""
     args = _parser().parse_args(argv)
     if args.action == "list":
-        _print_catalog()
+        sys.stdout.write(_listing())
         return 0
 
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -77,11 +77,12 @@ def _option(text: str) -> tuple[str, object]:
     return key, value
 
 
-def _print_catalog() -> None:
+def _listing() -> str:
+    lines = []
     for topic, commands in catalog.commands_by_topic().items():
-        print(f"{topic}:")
-        for name, command in commands.items():
-            print(f"  {name:28}{inspect.getdoc(command).splitlines()[0]}")
+        lines.append(f"{topic}:\n")
+        lines += [f"  {name:28}{inspect.getdoc(command).splitlines()[0]}\n" for name, command in commands.items()]
+    return "".join(lines)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

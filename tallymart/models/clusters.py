@@ -90,13 +90,18 @@ def customer_clusters(
     output: str | None = None,
     clusters: int = 6,
     as_of: date = periods.REPORTING_DATE,
+    train: bool = True,
 ) -> DataFrame:
-    """Learn customer clusters from recency, frequency and spend, store the model, and assign every customer."""
+    """Learn customer clusters from recency, frequency and spend, store the model, and assign every customer.
+
+    Without `train`, customers are assigned with the model already in the output folder.
+    """
     sources = Warehouse(spark, source)
+    target = sources.output(output, "clusters")
     measures = materialize(dated_rfm_measures(sources.read(SALES), sources.read(CUSTOMERS), as_of))
-    model = train_cluster_model(measures, clusters)
-    model.save(sources.output(output, "clusters"))
-    return model.assign(measures)
+    if train:
+        train_cluster_model(measures, clusters).save(target)
+    return ClusterModel.load(target).assign(measures)
 
 
 def _logged(measure: str) -> Column:

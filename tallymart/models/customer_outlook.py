@@ -108,16 +108,20 @@ def score_value(snapshot: DataFrame, model: LinearModel) -> DataFrame:
     return snapshot.select("customer_id", "past_revenue", "actual_revenue", predicted.alias("predicted_revenue"))
 
 
-def churn_prediction(spark: SparkSession, source: str, output: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession, source: str, output: str | None = None, cutoff: date = CUTOFF, train: bool = True
+) -> DataFrame:
     """Learn each customer's probability of buying nothing in the 90 days after the cut-off.
 
-    Stores the model, the scores, and their quality against what happened.
+    Stores the model, the scores, and their quality against what happened. Without `train`, it scores with
+    the model already in the output folder.
     """
     sources = Warehouse(spark, source)
     target = sources.output(output, "churn")
     rehearsal, present = _rehearsal_and_present(sources, cutoff)
-    model = train_churn_model(rehearsal)
-    model.save(target, CHURN_MODEL)
+    if train:
+        train_churn_model(rehearsal).save(target, CHURN_MODEL)
+    model = LinearModel.load(target, CHURN_MODEL)
     scores = target.write(CHURN_SCORES, score_churn(present, model))
 
     outcomes = scores.selectExpr("double(churned) AS label", "churn_probability")
@@ -132,16 +136,20 @@ def churn_prediction(spark: SparkSession, source: str, output: str | None = None
     return scores
 
 
-def clv_prediction(spark: SparkSession, source: str, output: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def clv_prediction(
+    spark: SparkSession, source: str, output: str | None = None, cutoff: date = CUTOFF, train: bool = True
+) -> DataFrame:
     """Predict each customer's revenue in the 90 days after the cut-off.
 
-    Stores the model, the scores, and their error beside that of giving everyone the mean.
+    Stores the model, the scores, and their error beside that of giving everyone the mean. Without `train`,
+    it scores with the model already in the output folder.
     """
     sources = Warehouse(spark, source)
     target = sources.output(output, "customer-value")
     rehearsal, present = _rehearsal_and_present(sources, cutoff)
-    model = train_value_model(rehearsal)
-    model.save(target, VALUE_MODEL)
+    if train:
+        train_value_model(rehearsal).save(target, VALUE_MODEL)
+    model = LinearModel.load(target, VALUE_MODEL)
     scores = target.write(VALUE_SCORES, score_value(present, model))
 
     outcomes = scores.selectExpr("double(actual_revenue) AS actual", "predicted_revenue AS predicted")

@@ -95,14 +95,16 @@ def order_velocity(sales: DataFrame) -> DataFrame:
         {"total_revenue": money.total("line_total")},
         distinct={"total_orders": "invoice_id", "unique_buyers": "customer_id"},
     )
-    order_counts = (
-        lines.groupBy("period", "customer_id", "invoice_id")
-        .agg(F.count_distinct("product_id").alias("items"), F.bool_or(F.isnotnull("line_total")).alias("valued"))
+    order = ["period", "customer_id", "invoice_id"]
+    orders = (
+        lines.groupBy(order)
+        .agg(F.bool_or(F.isnotnull("line_total")).alias("valued"))
         .groupBy("period")
-        .agg(F.count("*").alias("orders"), F.count_if("valued").alias("valued_orders"), F.sum("items").alias("items"))
+        .agg(F.count("*").alias("orders"), F.count_if("valued").alias("valued_orders"))
     )
+    items = lines.select(*order, "product_id").distinct().groupBy("period").agg(F.count("product_id").alias("items"))
     return (
-        side_by_side([totals, order_counts], ["period"])
+        side_by_side([totals, orders, items], ["period"])
         .orderBy("period")
         .select(
             periods.month_label("period").alias("month"),

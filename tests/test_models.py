@@ -9,8 +9,7 @@ import numpy as np
 import pytest
 
 from tallymart.models import anomalies, clusters, customer_outlook, forecasts, recommendations
-from tallymart.sources.schemas import CUSTOMERS, SALES
-from tallymart.sources.warehouse import Warehouse, read_tables
+from tallymart.sources.schemas import SALES
 from tests.support import TABLES, connect, customer, line, product, rows, sorted_rows, stored
 
 
@@ -73,19 +72,11 @@ class TestCustomerOutlook:
         blind = customer_outlook.clv_prediction(spark, sample_up_to(customer_outlook.CUTOFF))
         assert sorted_rows(blind.drop("actual_revenue")) == sorted_rows(scores.drop("actual_revenue"))
 
-    @pytest.mark.parametrize(
-        ("job", "name", "score"),
-        [
-            (customer_outlook.churn_prediction, customer_outlook.CHURN_MODEL, customer_outlook.score_churn),
-            (customer_outlook.clv_prediction, customer_outlook.VALUE_MODEL, customer_outlook.score_value),
-        ],
-    )
-    def test_a_stored_model_scores_without_training(self, spark, awkward_folder, output, job, name, score):
-        trained = job(spark, awkward_folder, output)
-        sales, customers = read_tables(spark, awkward_folder, SALES, CUSTOMERS)
-        snapshot = customer_outlook.customer_snapshots(sales, customers, [customer_outlook.CUTOFF])
-        model = customer_outlook.LinearModel.load(Warehouse(spark, output), name)
-        assert sorted_rows(score(snapshot, model)) == sorted_rows(trained)
+    @pytest.mark.parametrize("job", [customer_outlook.churn_prediction, customer_outlook.clv_prediction])
+    def test_a_stored_model_scores_without_training(self, spark, awkward_folder, output, monkeypatch, job):
+        trained = sorted_rows(job(spark, awkward_folder, output))
+        monkeypatch.delattr(customer_outlook, "fit_linear_model")
+        assert sorted_rows(job(spark, awkward_folder, output, train=False)) == trained
 
     def test_without_enough_history_churn_is_a_coin_toss(self, spark, warehouse):
         folder = warehouse(sales=[line("2025-03-30")], customers=[customer("c1")])
@@ -93,8 +84,8 @@ class TestCustomerOutlook:
 
 
 class TestClusters:
-    def test_clusters_are_tight_and_can_be_assigned_from_the_stored_model(self, spark, sample_folder, output):
-        result = clusters.customer_clusters(spark, sample_folder, output)
+    def test_clusters_are_tight(self, spark, sample_folder):
+        result = clusters.customer_clusters(spark, sample_folder)
 
         table = np.array(rows(result.drop("customer_id")))
         logged, labels = np.log1p(np.maximum(table[:, :3], 0)), table[:, 3].astype(int)
@@ -105,8 +96,15 @@ class TestClusters:
         assert (distances.argmin(axis=1) == labels).mean() >= 0.97
         assert ((points - means[labels]) ** 2).sum() <= 0.3 * (points**2).sum()
 
-        model = clusters.ClusterModel.load(Warehouse(spark, output))
-        assert sorted_rows(model.assign(result.drop("cluster"))) == sorted_rows(result)
+    def test_a_new_customer_is_assigned_from_the_stored_model(self, spark, warehouse, output):
+        def spending(**totals):
+            sales = [line(total=total, customer_id=key) for key, total in totals.items()]
+            return warehouse(sales=sales, customers=map(customer, totals))
+
+        clusters.customer_clusters(spark, spending(a=1, b=2, c=900, d=1000), output, clusters=2)
+
+        assigned = clusters.customer_clusters(spark, spending(e=3, f=700, g=5000), output, train=False)
+        assert sorted_rows(assigned, "customer_id", "cluster") == [("e", 0), ("f", 1), ("g", 1)]
 
     @pytest.mark.parametrize("different", [0, 1, 6, 7])
     def test_few_different_customers_use_as_many_clusters_as_they_can(self, spark, warehouse, different):

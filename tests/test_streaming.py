@@ -1,5 +1,7 @@
 """Streams end at the batch result, however the rows arrive and wherever a run is stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,7 +13,7 @@ from tallymart.statements import sql_statements
 from tallymart.streaming import billing, sales
 from tallymart.streaming.runtime import MergingSink
 from tests import awkward
-from tests.support import assert_matches_sql, sorted_rows, stopping_at, stored, write_file
+from tests.support import assert_matches_sql, message, sorted_rows, stopping_at, stored, write_file
 
 # Each stream with the last write that it makes for a batch.
 STREAMS = {
@@ -53,6 +55,27 @@ def test_a_stream_without_files_gives_an_empty_table(spark, warehouse, stream):
     assert stream(spark, folder).isEmpty()
 
 
+def test_with_an_interval_a_stream_picks_up_files_until_it_is_stopped(spark, warehouse):
+    folder = warehouse(messages=None)
+    feed = Path(folder, "invoice_feed.parquet")
+    feed.mkdir()
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(billing.stream_invoice_intake, spark, folder, every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number in (1, 2):
+                write_file(feed / "_arriving", INVOICE_FEED, [message(number, "cancel", "R-1", None)])
+                (feed / "_arriving").rename(feed / f"{number}.parquet")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    assert sorted_rows(running.result(), "kind", "messages") == [("cancel", 2)]
+
+
 def test_a_replay_restores_a_half_replaced_partition_and_leaves_the_others_alone(spark, output):
     target = Warehouse(spark, output)
     sink = MergingSink(target, "numbers", "part", lambda before, changes: before.unionByName(changes))
