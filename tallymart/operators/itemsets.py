@@ -22,7 +22,7 @@ from tallymart.operators.grouping import top_per_group, union_all
 from tallymart.operators.joins import lookup
 from tallymart.operators.lineage import materialize
 
-# These three trade one kind of work for another; no result depends on them.
+# These three trade one kind of work for another; no count depends on them.
 MAX_GATHERED_ITEMS = 512
 MAX_SKIPPED_BASKETS = 16
 SEED_ITEMS = 128

@@ -36,6 +36,10 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return folders.exists(self.spark, self.path(name))
 
+    def is_complete(self, name: str) -> bool:
+        """Whether the last `write` of a table ran to its end."""
+        return folders.exists(self.spark, f"{self.path(name)}/_SUCCESS")
+
     def read(self, table: Table) -> DataFrame:
         """Read a table with its declared schema. A folder without a calendar has the standard one."""
         if table is CALENDAR and not self.has(table.name):
@@ -91,8 +95,8 @@ class Warehouse:
         return Warehouse(self.spark, location)
 
     def _overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrame:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        writer.partitionBy(*partition_by).parquet(self.path(name))
+        options = {"partitionOverwriteMode": scope, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        rows.write.options(**options).partitionBy(*partition_by).parquet(self.path(name), mode="overwrite")
         return self.read_as(name, rows.schema)
 
     def _problems(self, table: Table) -> list[str]:

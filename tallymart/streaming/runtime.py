@@ -64,7 +64,7 @@ class MergingSink:
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
-            self.target.write(self.name, changes, [self.partition])
+            self._start_afresh(changes)
             return
         if self._is_staged(batch_id):
             # A stateful stream commits its state only while the batch is read.
@@ -78,6 +78,12 @@ class MergingSink:
     def _staging(self) -> str:
         return f"{self.name}_staging"
 
+    def _start_afresh(self, changes: DataFrame) -> None:
+        """A new checkpoint numbers its batches from 0 again, so nothing of an earlier one may remain."""
+        if self.target.has(self._staging):
+            self.target.write(self._staging, changes.limit(0))
+        self.target.write(self.name, changes, [self.partition])
+
     def _stage(self, changes: DataFrame, batch_id: int) -> None:
         with cached(changes):
             touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
@@ -86,7 +92,7 @@ class MergingSink:
             self.target.write(self._staging, merged.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)))
 
     def _is_staged(self, batch_id: int) -> bool:
-        if not folders.exists(self.target.spark, f"{self.target.path(self._staging)}/_SUCCESS"):
+        if not self.target.is_complete(self._staging):
             return False
         staged = self.target.read_as(self._staging, StructType().add("batch_id", BIGINT)).first()
         return staged is not None and staged.batch_id == batch_id

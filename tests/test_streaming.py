@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from tallymart.sources.schemas import INVOICE_FEED, SALES
 from tallymart.sources.warehouse import Warehouse
@@ -78,7 +79,7 @@ def test_with_an_interval_a_stream_picks_up_files_until_it_is_stopped(spark, war
 
 def test_a_replay_restores_a_half_replaced_partition_and_leaves_the_others_alone(spark, output):
     target = Warehouse(spark, output)
-    sink = MergingSink(target, "numbers", "part", lambda before, changes: before.unionByName(changes))
+    sink = MergingSink(target, "numbers", "part", DataFrame.unionByName)
     untouched = Path(target.path("numbers"), "part=0")
     sink(spark.range(2).selectExpr("id", "id AS part"), 0)
     files = set(untouched.iterdir())
@@ -90,3 +91,10 @@ def test_a_replay_restores_a_half_replaced_partition_and_leaves_the_others_alone
 
     assert sorted_rows(stored(spark, output, "numbers")) == [(0, 0), (1, 1), (3, 1)]
     assert set(untouched.iterdir()) == files
+
+
+def test_a_new_checkpoint_does_not_publish_what_an_earlier_one_staged(spark, output):
+    sink = MergingSink(Warehouse(spark, output), "numbers", "part", DataFrame.unionByName)
+    for number, batch_id in enumerate([0, 1, 0, 1]):
+        sink(spark.sql(f"SELECT {number} AS id, 0 AS part"), batch_id)
+    assert sorted_rows(stored(spark, output, "numbers"), "id") == [(2,), (3,)]
