@@ -8,13 +8,14 @@ most popular unbought ones can reach the top, so customers are never paired with
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.models.quality import report_quality
 from tallymart.operators import itemsets
-from tallymart.operators.grouping import side_by_side, top_per_group, union_all
+from tallymart.operators.grouping import side_by_side, spread, top_per_group, union_all
 from tallymart.operators.joins import lookup
 from tallymart.operators.lineage import materialize
 from tallymart.operators.ordering import SplitWindow
@@ -36,68 +37,68 @@ _POINTS = 1_000_000
 _PLACES_PER_BLOCK = 1024
 
 
-class Recommender:
-    """What is learned from a purchase history: who owns what, and how popular each product is."""
-
-    def __init__(self, history: DataFrame) -> None:
-        self._history = history
-        self._owned = materialize(history.groupBy("customer_id", "product_id").agg(F.count("*").alias("purchases")))
-        self._customers = materialize(self._owned.groupBy("customer_id").agg(F.count("*").alias("owned")))
-        buyers = self._owned.groupBy("product_id").agg((-F.count("*")).alias("fewer_buyers"))
-        best_first = SplitWindow([], ["fewer_buyers", "product_id"])
-        self._popularity = materialize(
-            best_first.with_totals(best_first.split(buyers), F.lit(1)).selectExpr(
-                "product_id",
-                "running_total AS place",
-                f"-fewer_buyers * {_POINTS} div {max(self._customers.count(), 1)} AS popularity",
-            )
-        )
+class Offers(NamedTuple):
+    """Two lists of `customer_id`, `rank`, `product_id` and `score`: the learned one, and the one to beat."""
 
-    def recommend(self, count: int) -> DataFrame:
-        """Each customer's `count` best unbought products, with their `rank` and `score`."""
-        by_rule = lookup(self._owned, materialize(self._rules()), "product_id").selectExpr(
-            "customer_id", "consequent AS product_id", "purchases * confidence AS points"
-        )
-        return self._best_unbought(union_all([by_rule, self._popular_candidates(count)]), count)
+    learned: DataFrame
+    most_popular: DataFrame
 
-    def most_popular(self, count: int) -> DataFrame:
-        """The baseline to beat: each customer's `count` unbought products with the most buyers."""
-        return self._best_unbought(self._popular_candidates(count), count)
 
-    def _rules(self) -> DataFrame:
-        rules = itemsets.pair_rules(basket_items(self._history), RULE_SUPPORT).selectExpr(
-            "antecedent AS product_id",
-            "consequent",
-            f"baskets * {_POINTS} div (antecedent_baskets + {CONFIDENCE_PRIOR}) AS confidence",
-        )
-        return rules.where(F.col("confidence") >= RULE_CONFIDENCE * _POINTS)
-
-    def _popular_candidates(self, count: int) -> DataFrame:
-        """The top of the popularity list, as far down as it is sure to hold `count` products new to a customer.
-
-        The places are dealt out in blocks, so a customer who owns most of the catalogue spans many tasks.
-        """
-        places = (
-            self._customers.withColumn("last", F.col("owned") + count)
-            .withColumn("first", F.expr(f"explode(sequence(1, last, {_PLACES_PER_BLOCK}))"))
-            .repartition("customer_id", "first")
-            .withColumn("place", F.expr(f"explode(sequence(first, least(first + {_PLACES_PER_BLOCK - 1}, last)))"))
-        )
-        return lookup(places, self._popularity, "place").selectExpr("customer_id", "product_id", "0L AS points")
+def recommend(history: DataFrame, count: int = 10) -> Offers:
+    """Offer each customer in the history `count` of its products that the customer has not bought."""
+    owned = materialize(history.groupBy("customer_id", "product_id").agg(F.count("*").alias("purchases")))
+    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owned")))
+    popularity = materialize(_popularity(owned, customers.count()))
 
-    def _best_unbought(self, candidates: DataFrame, count: int) -> DataFrame:
+    def best_unbought(candidates: DataFrame) -> DataFrame:
         unbought = (
-            union_all([candidates, self._owned])
+            union_all([candidates, owned])
             .groupBy("customer_id", "product_id")
             .agg(F.sum("points").alias("points"), F.count("purchases").alias("bought"))
             .where("bought = 0")
         )
-        scored = lookup(unbought, self._popularity, "product_id").selectExpr(
-            "customer_id", "product_id", "place", f"(points + popularity) / {_POINTS} AS score"
-        )
+        score = F.expr(f"(points + popularity) / {_POINTS}")
+        scored = lookup(unbought, popularity, "product_id").withColumn("score", score)
         best = top_per_group(scored, ["customer_id"], [F.desc("score"), "place"], count)
         return best.select("customer_id", "rank", "product_id", "score")
 
+    without_points = ["customer_id", "product_id", "0L AS points"]
+    top_of_list = lookup(_places_to_try(customers, count), popularity, "place")
+    most_popular = materialize(best_unbought(top_of_list.selectExpr(*without_points)))
+    by_rule = lookup(owned, materialize(_rules(history)), "product_id").selectExpr(
+        "customer_id", "consequent AS product_id", "purchases * confidence AS points"
+    )
+    return Offers(best_unbought(by_rule.unionByName(most_popular.selectExpr(*without_points))), most_popular)
+
+
+def _popularity(owned: DataFrame, customer_count: int) -> DataFrame:
+    """Each product's `place` by number of buyers, and their share of all customers as `popularity`."""
+    buyers = owned.groupBy("product_id").count().withColumn("falling", -F.col("count"))
+    best_first = SplitWindow([], ["falling", "product_id"])
+    return best_first.with_totals(best_first.split(buyers), F.lit(1)).selectExpr(
+        "product_id", "running_total AS place", f"count * {_POINTS} div {max(customer_count, 1)} AS popularity"
+    )
+
+
+def _rules(history: DataFrame) -> DataFrame:
+    rules = itemsets.pair_rules(basket_items(history), RULE_SUPPORT).selectExpr(
+        "antecedent AS product_id",
+        "consequent",
+        f"baskets * {_POINTS} div (antecedent_baskets + {CONFIDENCE_PRIOR}) AS confidence",
+    )
+    return rules.where(F.col("confidence") >= RULE_CONFIDENCE * _POINTS)
+
+
+def _places_to_try(customers: DataFrame, count: int) -> DataFrame:
+    """The top of the popularity list, as far down as it is sure to hold `count` products new to a customer.
+
+    The places are dealt out in blocks, so a customer who owns most of the catalogue spans many tasks.
+    """
+    reach = customers.withColumn("last", F.col("owned") + count)
+    blocks = reach.withColumn("first", F.expr(f"explode(sequence(1, last, {_PLACES_PER_BLOCK}))"))
+    places = F.expr(f"explode(sequence(first, least(first + {_PLACES_PER_BLOCK - 1}, last)))")
+    return spread(blocks, "customer_id", "first").withColumn("place", places)
+
 
 def product_recommendations(
     spark: SparkSession, source: str, output: str | None = None, cutoff: date = CUTOFF, count: int = 10
@@ -112,13 +113,13 @@ def product_recommendations(
     known = lookup(sources.read(SALES), sources.read(CUSTOMERS), "customer_id", "left_semi")
     known = lookup(known, sources.read(PRODUCTS), "product_id", "left_semi")
     known = materialize(known.select("invoice_id", "invoice_date", "customer_id", "product_id"))
-    recommender = Recommender(known.where(F.col("invoice_date") <= cutoff))
-    stored = target.write(RECOMMENDATIONS, recommender.recommend(count))
+    offers = recommend(known.where(F.col("invoice_date") <= cutoff), count)
+    stored = target.write(RECOMMENDATIONS, offers.learned)
 
     bought_later = known.where(F.col("invoice_date") > cutoff).select("customer_id", "product_id").distinct()
     hits = [
-        offers.join(bought_later, bought_later.columns).agg(F.count_distinct("customer_id").alias(name))
-        for name, offers in {"hits": stored, "most_popular_hits": recommender.most_popular(count)}.items()
+        offered.join(bought_later, bought_later.columns).agg(F.count_distinct("customer_id").alias(name))
+        for name, offered in {"hits": stored, "most_popular_hits": offers.most_popular}.items()
     ]
     report_quality(target, RECOMMENDATIONS, side_by_side(hits, []))
     return stored

@@ -19,6 +19,11 @@ def without_nulls(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to be multiplied over all cores; Spark would merge them for being few."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def side_by_side(summaries: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Merge summaries that each have one row per group into one such summary; null keys match."""
     stacked = union_all(summaries)

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallymart.operators.grouping import top_per_group, union_all
+from tallymart.operators.grouping import spread, top_per_group, union_all
 from tallymart.operators.joins import lookup
 from tallymart.operators.lineage import materialize
 
@@ -160,8 +160,7 @@ def _pairs_by_block(items: DataFrame, prefix: Sequence[str]) -> DataFrame:
         .agg(F.collect_list("item").alias("own"))
     )
     visitors = blocks.selectExpr(*basket, "own AS visiting", "explode(sequence(0, blocks - 1)) AS block")
-    tasks = items.sparkSession.sparkContext.defaultParallelism
-    meetings = visitors.repartition(tasks, *basket, "block").join(blocks, [*basket, "block"])
+    meetings = spread(visitors, *basket, "block").join(blocks, [*basket, "block"])
     return _pairs_between(meetings, basket, "own", "visiting")
 
 
