@@ -16,26 +16,33 @@ def revenue_rollup(sales: DataFrame, products: DataFrame) -> DataFrame:
     `depth` is 3 for a product, 2 for a subcategory, 1 for a category and 0 for the grand total.
     """
     hierarchy = ["category", "subcategory", "product_id"]
-    depth = (len(hierarchy) - F.bit_count(F.grouping_id())).alias("depth")
+    catalogue = products.select(hierarchy)
+    orders = F.count_distinct("invoice_id").alias("orders")
     sold = sales.groupBy("product_id").agg(
         F.count("*").alias("lines"),
         F.sum("line_total").alias("revenue"),
         money.total(money.LINE_PROFIT).alias("profit"),
     )
     amounts = (
-        sold.join(products, "product_id", "left")
+        sold.join(catalogue, "product_id", "left")
         .rollup(*hierarchy)
         .agg(
-            depth,
+            (3 - F.bit_count(F.grouping_id())).alias("depth"),
             F.sum("lines").alias("line_count"),
             money.total("revenue").alias("revenue"),
             money.total("profit").alias("gross_profit"),
         )
     )
-    lines = lookup(sales, products, "product_id", "left")
-    orders = lines.rollup(*hierarchy).agg(depth, F.count_distinct("invoice_id").alias("orders"))
-    total_without_sales = sales.sparkSession.sql("SELECT 0 AS depth, 0L AS line_count, 0L AS orders")
-    return side_by_side([total_without_sales, amounts, orders], ["depth", *hierarchy])
+    # Only the two middle depths need the product's attributes on every line.
+    product_orders = sales.groupBy("product_id").agg(orders).join(catalogue, "product_id", "left")
+    group_orders = (
+        lookup(sales, catalogue, "product_id", "left")
+        .groupingSets([hierarchy[:2], hierarchy[:1]], *hierarchy[:2])
+        .agg((2 - F.grouping("subcategory")).alias("depth"), orders)
+    )
+    all_orders = sales.agg(F.lit(0).alias("depth"), F.count("*").alias("line_count"), orders)
+    parts = [all_orders, group_orders, product_orders.withColumn("depth", F.lit(3)), amounts]
+    return side_by_side(parts, ["depth", *hierarchy])
 
 
 def revenue_cube(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
