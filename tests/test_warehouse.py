@@ -90,6 +90,12 @@ def test_the_build_replaces_earlier_tables_and_reports_broken_constraints(spark,
     Warehouse(spark, output).verify(*schemas.STAR_SOURCES, schemas.CALENDAR)
 
 
+def test_the_build_stores_each_sales_file_in_date_order(spark, warehouse, output):
+    days = ["2024-03-01", "2024-01-01", "2024-02-01"]
+    build.warehouse_build(spark, warehouse(sales=map(line, days)), output)
+    assert rows(stored(spark, output, "fact_sales"), "invoice_date") == [(day,) for day in sorted(days)]
+
+
 def test_reports_use_a_stored_calendar(spark, warehouse):
     sales = [line("2027-05-01")]
     folder = warehouse(sales=sales)
