@@ -194,7 +194,8 @@ class TestRecommendations:
         return defaultdict(set, {key: set(products) for key, products in bought.fetchall()})
 
     @pytest.mark.parametrize("tables", ["awkward_folder", "empty_folder"])
-    def test_everyone_gets_ten_new_products_or_all_that_are_left(self, spark, request, tables):
+    def test_everyone_gets_ten_new_products_or_all_that_are_left(self, spark, request, monkeypatch, tables):
+        monkeypatch.setattr(recommendations, "_PLACES_PER_BLOCK", 4)
         folder = request.getfixturevalue(tables)
         owned = self.purchases(folder, "<=")
         catalogue = set().union(*owned.values())

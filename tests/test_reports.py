@@ -59,6 +59,13 @@ def test_retention_ends_with_month_eleven(spark, warehouse):
     assert rows(result) == [("2024-01", 2, 0, 2, 100), ("2024-01", 2, 11, 1, 50)]
 
 
+def test_thirds_of_a_cent_that_average_to_a_half_round_up(spark, warehouse):
+    totals = {"a": (0.01, 0, 0), "b": (0.01, 0, 0), "c": (0.01, 0, 0), "d": (0.01,)}
+    sales = [line(total=total, customer_id=key) for key, amounts in totals.items() for total in amounts]
+    result = queries.clv_by_segment(spark, warehouse(sales=sales, customers=map(customer, totals)))
+    assert rows(result, "avg_order_value") == [(0.01,)]
+
+
 def test_churn_limits_are_inclusive(spark, warehouse):
     as_of = date(2025, 3, 1)
     ages = (-1, 30, 31, 90, 91, 180, 181, 365, 366)
