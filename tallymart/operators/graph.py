@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import lookup
-from tallymart.operators.lineage import materialize
+from tallymart.operators.lineage import materialize, release
 
 MAX_ITERATIONS = 100
 # PageRank steps that are chained in one plan before the scores are stored and checked.
@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.selectExpr("second AS high", "first AS low")
     for _ in range(MAX_ITERATIONS):
-        links = materialize(_small_star(_large_star(links)))
+        earlier, links = links, materialize(_small_star(_large_star(links)))
+        release(earlier)
         if _is_star_forest(links):
             return links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
     raise RuntimeError(f"connected components did not settle in {MAX_ITERATIONS} iterations")
@@ -74,11 +75,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     state = strengths.select("node", guess.alias("score"), guess.alias("next_score"))
     boosts = _chebyshev_boosts(damping)
     for _ in range(MAX_ITERATIONS):
+        earlier = state
         for boost in itertools.islice(boosts, STEPS_PER_SWEEP):
             state = _step(state, flows, teleport, boost)
         state = materialize(state)
+        release(earlier)
         ranks = state.join(strengths, "node")
         if _is_accurate(ranks, damping, teleport, tolerance):
+            release(flows)
             return ranks.select("node", "strength", "score")
     raise RuntimeError(f"PageRank did not converge in {MAX_ITERATIONS} sweeps")
 

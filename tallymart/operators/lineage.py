@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
-from tallymart.sources.folders import new_scratch_folder
+from tallymart.sources.folders import ScratchFolder
+
+_FOLDERS: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -17,9 +20,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     later join broadcasts it only if it fits.
     """
     spark = frame.sparkSession
-    path = f"{new_scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = ScratchFolder(spark)
+    frame.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the files of results of `materialize` that nothing will read again. Other frames are left alone."""
+    for frame in frames:
+        if folder := _FOLDERS.pop(frame, None):
+            folder.remove()
 
 
 @contextmanager

@@ -39,18 +39,37 @@ def is_same(spark: SparkSession, path: str, other: str) -> bool:
     return resolved(path) == resolved(other)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file, which appears whole or not at all. An existing file is an error."""
+    file_system, target = _locate(spark, path)
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        file_system.delete(draft, False)
+        raise FileExistsError(path)
+
+
 def new_shared_path(spark: SparkSession, label: str) -> str:
     """Return an unused path that every executor can reach."""
     return f"{_shared_folder(spark)}/tallymart/{label}-{uuid.uuid4().hex}"
 
 
-def new_scratch_folder(spark: SparkSession) -> str:
-    """Make an empty shared folder that is removed again when the application ends."""
-    path = new_shared_path(spark, "scratch")
-    file_system, hadoop_path = _locate(spark, path)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return path
+class ScratchFolder:
+    """A new, empty shared folder, which is removed on request or else when the application ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.path = new_shared_path(spark, "scratch")
+        self._file_system, self._made = _locate(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)
 
 
 def _shared_folder(spark: SparkSession) -> str:
