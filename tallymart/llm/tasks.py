@@ -107,6 +107,9 @@ def unused_name(frame: DataFrame, stem: str) -> str:
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Cut an array into runs of whole texts of about `SLICE_BYTES`."""
+    # Once it has freed a block this large, glibc reuses the memory of one slice's arrays for the next, instead of
+    # returning it to the system and faulting it in again.
+    np.empty(31 << 20, np.uint8)
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     starts, lengths = runs(np.cumsum(sizes) // SLICE_BYTES)
     return map(slice, starts.tolist(), (starts + lengths).tolist())
