@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import as_lists, flat, mix, offsets_of, runs, within
+from tallymart.llm.components import as_links, components_of
 from tallymart.llm.exchange import Keys, bucket_count, shared_keys
 from tallymart.llm.signatures import PartEnum
 from tallymart.llm.tasks import attach, identified_texts, stored, with_text_columns
 from tallymart.llm.words import Words
-from tallymart.operators.graph import connected_components
 from tallymart.operators.grouping import top_per_group
 from tallymart.operators.joins import lookup
 from tallymart.operators.lineage import release
@@ -41,10 +41,10 @@ class NearDuplicates:
 def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> NearDuplicates:
     """Link documents whose sets of `width`-word shingles have a Jaccard similarity of at least `threshold`.
 
-    Adds `n_shingles`, `component_id` (the smallest id that links lead to) and `component_size` (the distinct
-    documents there). A to Z are lower-cased, and a text of fewer words is one shingle. Candidates come from
-    PartEnum signatures and are verified on the 64-bit hashes of all their shingles. A pair is skipped only if
-    it is connected already, so the groups are exact while thousands of near copies take linear work.
+    Adds `n_shingles` and `component_id`, the smallest id that links lead to. A to Z are lower-cased, and a text
+    of fewer words is one shingle. Candidates come from PartEnum signatures and are verified on the 64-bit hashes
+    of all their shingles. A pair is skipped only if it is connected already, so the groups are exact while
+    thousands of near copies take linear work.
 
     A null or wordless text has no shingles and is alone in its group. Rows with the same id are taken for copies
     of one document and get the same result. A row without an id takes no part and gets nulls.
@@ -54,7 +54,7 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     scheme = PartEnum(Fraction(threshold).limit_denominator(10_000))
     texts = identified_texts(docs)
     profiles = with_text_columns(texts, partial(_profile, width), "size long, print1 long, print2 long", "text")
-    profiles = stored(profiles.drop("text").dropDuplicates(["doc_id"]))
+    profiles = stored(profiles.drop("text"))
     same_set = ["size", "print1", "print2"]
     nodes = profiles.where("size > 0").groupBy(*same_set).agg(F.min("doc_id").alias("node"))
 
@@ -62,13 +62,11 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     links, components = _connect(sets, scheme)
     release(sets)
 
-    grouped = lookup(lookup(profiles, nodes, same_set, "left"), components, "node", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "node", "doc_id").alias("component_id")
+    placed = lookup(lookup(profiles, nodes, same_set, "left"), components, "node", "left")
+    groups = placed.groupBy("doc_id").agg(
+        F.max("size").alias("n_shingles"), F.min(F.coalesce("component", "node", "doc_id")).alias("component_id")
     )
-    grouped = stored(grouped)
-    release(profiles, components)
-    sizes = grouped.groupBy("component_id").agg(F.count("*").alias("component_size"))
-    return NearDuplicates(attach(docs, lookup(grouped, sizes, "component_id"), "doc_id"), links)
+    return NearDuplicates(attach(docs, groups, "doc_id"), links)
 
 
 def _shingles(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -148,51 +146,50 @@ def _connect(sets: DataFrame, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
     """
     links = sets.selectExpr("node AS first", "node AS second", "1D AS jaccard").limit(0)
     components = sets.selectExpr("node", "node AS component").limit(0)
-    signed = stored(_signed(sets, scheme))
-    members = stored(_undecided(signed, components, scheme.threshold))
-    release(signed)
-
-    probe_count = 1
-    while not members.isEmpty():
-        outsiders = members.where("component != main_component")
-        probes = stored(top_per_group(outsiders, ["signature"], ["weight", "size", "node"], probe_count))
-        found = stored(_verified(_candidates(members, probes, scheme.threshold), sets, scheme.threshold))
+    members = earlier = stored(_signed(sets, scheme))
+    for sweep in itertools.count():
+        faced = stored(_with_probes(members, components, scheme.threshold, PROBE_GROWTH**sweep))
+        release(earlier)
+        if faced.isEmpty():
+            break
+        found = stored(_verified(_candidates(faced, scheme.threshold), sets, scheme.threshold))
         if not found.isEmpty():
             links = links.unionByName(found)
-            known = components.where("node != component").selectExpr("component AS first", "node AS second")
-            earlier, components = components, stored(connected_components(known.union(found.drop("jaccard"))))
-            release(earlier)
-        rest = members.select(signed.columns).join(probes, ["signature", "node"], "left_anti")
-        earlier, members = members, stored(_undecided(rest, components, scheme.threshold))
-        release(earlier, probes)
-        probe_count *= PROBE_GROWTH
+            outdated, components = components, components_of(as_links(components).union(found.drop("jaccard")))
+            release(outdated)
+        members, earlier = faced.where("NOT array_contains(probes.node, node)").select(members.columns), faced
     return links, components
 
 
-def _undecided(members: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members of signatures that span several components, unless too little of them is shared to match even
-    the smallest set there. Adds their `component`, its `weight` in sets, and the heaviest as `main_component`.
+def _with_probes(members: DataFrame, components: DataFrame, threshold: Fraction, count: int) -> DataFrame:
+    """The members of undecided signatures, with their `component` and up to `count` `probes` to compare with.
+
+    Probes lie outside the signature's heaviest component. A member leaves if too little of it is shared to match
+    even the smallest set there.
     """
     weights = components.groupBy("component").agg(F.count("*").alias("weight"))
     placed = lookup(members, lookup(components, weights, "component"), "node", "left").withColumns(
         {"component": F.coalesce("component", "node"), "weight": F.coalesce("weight", F.lit(1))}
     )
-    mixed = (
-        placed.groupBy("signature")
-        .agg(
-            F.min("size").alias("smallest"),
-            F.max_by("component", F.col("weight") - 1 / F.col("size")).alias("main_component"),
-            (F.min("component") != F.max("component")).alias("is_mixed"),
-        )
-        .where("is_mixed")
+    summaries = placed.groupBy("signature").agg(
+        F.min("size").alias("smallest"),
+        F.max_by("component", F.col("weight") - 1 / F.col("size")).alias("heaviest"),
+        (F.min("component") != F.max("component")).alias("is_mixed"),
+    )
+    lightest = top_per_group(placed, ["signature"], ["weight", "size", "node"], count).groupBy("signature")
+    undecided = (
+        lightest.agg(F.collect_list(F.struct("node", "size", "shared", "component")).alias("lightest"))
+        .join(summaries.where("is_mixed"), "signature")
+        .selectExpr("signature", "smallest", "filter(lightest, probe -> probe.component != heaviest) AS outsiders", "lightest")
+        .selectExpr("signature", "smallest", "IF(size(outsiders) > 0, outsiders, lightest) AS probes")
     )
-    return lookup(placed, mixed, "signature").where(_reaches(threshold, F.col("shared"), "size", "smallest"))
+    faced = lookup(placed.drop("weight"), undecided, "signature")
+    return faced.where(_reaches(threshold, F.col("shared"), "size", "smallest")).drop("smallest")
 
 
-def _candidates(members: DataFrame, probes: DataFrame, threshold: Fraction) -> DataFrame:
-    others = probes.select("signature", F.struct("node", "size", "shared", "component").alias("probe"))
+def _candidates(faced: DataFrame, threshold: Fraction) -> DataFrame:
     return (
-        lookup(members, others, "signature")
+        faced.withColumn("probe", F.explode("probes"))
         .where("component != probe.component")
         .where(_reaches(threshold, F.least("shared", "probe.shared"), "size", "probe.size"))
         .select(F.least("node", "probe.node").alias("first"), F.greatest("node", "probe.node").alias("second"))

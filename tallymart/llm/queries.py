@@ -108,7 +108,7 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.8 on five-word shingles."""
     grouped = find_near_duplicates(read_table(spark, source, "documents")).documents
-    return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
+    return grouped.select("doc_id", "n_shingles", "component_id")
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:

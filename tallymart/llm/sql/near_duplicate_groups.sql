@@ -21,6 +21,6 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT doc_id, other FROM reached JOIN links ON one = member
 )
-SELECT doc_id, n_shingles, min(member) AS component_id, count(*) AS component_size
+SELECT doc_id, n_shingles, min(member) AS component_id
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY ALL
