@@ -45,6 +45,13 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def one_of_each(values: np.ndarray) -> np.ndarray:
+    """Flag one occurrence of each distinct value."""
+    order, flags = np.argsort(values), np.zeros(len(values), bool)
+    flags[order[runs(values[order])[0]]] = True
+    return flags
+
+
 def count_between(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many flags are set between each offset and the next."""
     return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))

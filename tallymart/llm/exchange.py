@@ -6,7 +6,7 @@ documents sends to one bucket therefore travel together, and each bucket is one
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.arrays import as_lists, flat, mix, runs
+from tallymart.llm.arrays import as_lists, flat, mix, one_of_each, runs, within
 from tallymart.llm.tasks import map_texts
 
 # Text per bucket, which makes about a million words.
@@ -56,13 +56,15 @@ def entries(batch: pa.RecordBatch, *names: str) -> Columns:
     return [flat(batch[name])[1] for name in names]
 
 
-def joined(parts: list[Columns]) -> Columns:
-    return [np.concatenate(column) for column in zip(*parts, strict=True)]
-
-
-def is_due(parts: list[Columns]) -> bool:
-    """Whether enough has arrived since the first part, which is the condensed one, to condense again."""
-    return sum(len(part[0]) for part in parts[1:]) >= FOLD_ENTRIES
+def fold(parts: Iterable[Columns], condense: Callable[[Columns], Columns]) -> Iterator[Columns]:
+    """Yield all parts condensed into one, if there are any, while holding few that are not condensed yet."""
+    held: list[Columns] = []
+    for part in parts:
+        held.append(part)
+        if _is_due(held):
+            held = [condense(_joined(held))]
+    if held:
+        yield condense(_joined(held))
 
 
 def shared_keys(
@@ -85,31 +87,39 @@ def shared_keys(
             dealt = deal(bucket_of(route, buckets), ids=ids[chosen], keys=keys[chosen])
             yield dealt.append_column("settled", pa.repeat(settled, len(dealt)))
 
+    def reply(ids: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        return deal(bucket_of(mix(ids), buckets), ids=ids, keys=keys)
+
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [[np.zeros(0, np.int64)] * 2]
 
         def condense() -> pa.RecordBatch:
-            ids, keys = joined(held)
+            ids, keys = _joined(held)
             held.clear()
             first, found = _compare_holders(ids, keys, later_only)
             held.append([ids[first], keys[first]])
-            return _by_document(ids[found], keys[found])
+            return reply(ids[found], keys[found])
 
         for batch in batches:
             settled = batch["settled"].to_numpy(zero_copy_only=False)
-            yield _by_document(*entries(batch.filter(settled), "ids", "keys"))
+            yield reply(*entries(batch.filter(settled), "ids", "keys"))
             held.append(entries(batch.filter(~settled), "ids", "keys"))
-            if is_due(held):
+            if _is_due(held):
                 yield condense()
         yield condense()
 
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, keys in fold((entries(batch, "ids", "keys") for batch in batches), _distinct):
+            order = np.argsort(ids, kind="stable")
+            starts, lengths = runs(ids[order])
+            yield pa.record_batch({"doc_id": ids[order[starts]], "keys": as_lists(lengths, keys[order])})
+
     return (
         map_texts(docs, send, "bucket int, ids array<long>, keys array<long>, settled boolean")
         .repartitionById(buckets, "bucket")
-        .mapInArrow(answer, "doc_id long, keys array<long>")
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("keys"))).alias("keys"))
+        .mapInArrow(answer, "bucket int, ids array<long>, keys array<long>")
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(gather, "doc_id long, keys array<long>")
     )
 
 
@@ -128,7 +138,15 @@ def _compare_holders(ids: np.ndarray, keys: np.ndarray, later_only: bool) -> tup
     return first, found
 
 
-def _by_document(ids: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(ids)
-    starts, lengths = runs(ids[order])
-    return pa.record_batch({"doc_id": ids[order[starts]], "keys": as_lists(lengths, keys[order])})
+def _distinct(columns: Columns) -> Columns:
+    kept = one_of_each(within(*columns))
+    return [column[kept] for column in columns]
+
+
+def _joined(parts: list[Columns]) -> Columns:
+    return [np.concatenate(column) for column in zip(*parts, strict=True)]
+
+
+def _is_due(parts: list[Columns]) -> bool:
+    """Whether enough has arrived since the first part, which is the condensed one, to condense again."""
+    return sum(len(part[0]) for part in parts[1:]) >= FOLD_ENTRIES

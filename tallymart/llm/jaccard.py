@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.arrays import as_lists, flat, mix, offsets_of, runs, within
+from tallymart.llm.arrays import as_lists, flat, mix, offsets_of, one_of_each, within
 from tallymart.llm.components import as_links, components_of
 from tallymart.llm.exchange import Keys, bucket_count, shared_keys
 from tallymart.llm.signatures import PartEnum
@@ -76,11 +76,7 @@ def _shingles(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     firsts[width] = np.flatnonzero(words.starts_window(width))
     rows = words.rows[np.concatenate(list(firsts.values()))]
     hashes = np.concatenate([words.window_hashes(first, count) for count, first in firsts.items()])
-
-    tagged = within(rows, hashes)
-    order = np.argsort(tagged)
-    distinct = np.zeros(len(rows), bool)
-    distinct[order[runs(tagged[order])[0]]] = True
+    distinct = one_of_each(within(rows, hashes))
     return rows[distinct], hashes[distinct]
 
 

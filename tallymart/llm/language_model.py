@@ -21,8 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.arrays import ODD, SECOND_ODD, THIRD_ODD, offsets_of, owners, runs
-from tallymart.llm.exchange import Columns, bucket_count, bucket_of, deal, entries, is_due, joined
+from tallymart.llm.arrays import ODD, SECOND_ODD, THIRD_ODD, mix, offsets_of, owners, runs
+from tallymart.llm.exchange import Columns, bucket_count, bucket_of, deal, entries, fold
 from tallymart.llm.tasks import identified_texts, map_texts, stored
 from tallymart.llm.words import Words
 from tallymart.operators.grouping import union_all
@@ -36,6 +36,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _BEGIN, _END = SECOND_ODD, THIRD_ODD
 _AS_CONTEXT = ("total", "pruned", "once", "twice", "more")
+_SUMS = ("ids", "weights", "words")
 
 
 @dataclass(frozen=True)
@@ -56,16 +57,16 @@ class LanguageModel:
         The texts are read `passes` times, each time for a share of the shards, which divides the scratch space.
         A null text is empty. Rows with the same id are pooled, and those without an id left out.
         """
-        texts, schema = identified_texts(docs), "doc_id long, weight long, words long"
-        sums = [F.sum(name).alias(name) for name in ("weight", "words")]
+        texts, tasks = identified_texts(docs), -(-self.shard_count // passes)
         parts = []
         for turn in range(passes):
             ask = partial(_requests, self.order, self.frequent, self.shard_count, passes, turn)
             requests = map_texts(texts, ask, _lists_schema(["ids", "keys", "weights", "words"]))
             served = union_all([requests, self.shards.where(F.col("bucket") % passes == turn)])
-            by_shard = served.repartitionById(-(-self.shard_count // passes), F.expr(f"int(bucket div {passes})"))
-            answers = by_shard.sortWithinPartitions(F.isnotnull("ids")).mapInArrow(_answers, schema)
-            parts.append(stored(answers.groupBy("doc_id").agg(*sums)))
+            by_shard = served.repartitionById(tasks, F.expr(f"int(bucket div {passes})"))
+            by_shard = by_shard.sortWithinPartitions(F.isnotnull("ids"))
+            answers = by_shard.mapInArrow(partial(_answers, tasks), _lists_schema(_SUMS)).repartitionById(tasks, "bucket")
+            parts.append(stored(answers.mapInArrow(_gather, "doc_id long, weight long, words long")))
         mean = -(F.sum("weight") / F.sum("words") + self.unseen) / UNITS
         result = stored(union_all(parts).groupBy("doc_id").agg(mean.alias("log_perplexity")))
         release(*parts)
@@ -161,13 +162,8 @@ def _count(texts: DataFrame, order: int, passes: int, turn: int, buckets: int) -
         yield deal(bucket_of(_keys(counted[:-1]), buckets), **dict(zip(names, counted, strict=True)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[Columns] = []
-        for batch in batches:
-            held.append(entries(batch, *names))
-            if is_due(held):
-                held = [_sum_equal(joined(held))]
-        if held:
-            yield from pa.table(_sum_equal(joined(held)), names).to_batches(1 << 16)
+        for counted in fold((entries(batch, *names) for batch in batches), _sum_equal):
+            yield from pa.table(counted, names).to_batches(1 << 16)
 
     dealt = map_texts(texts, send, _lists_schema(names)).repartitionById(buckets, "bucket")
     return dealt.mapInArrow(add_up, ", ".join(f"{name} long" for name in names))
@@ -305,14 +301,24 @@ def _requests(
     )
 
 
-def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answers(tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Serve a stream of requests from the shard that precedes them, summed per document."""
     shard = [np.zeros(0, np.int64)] * 2
     for batch in batches:
         if batch["ids"].null_count:
             shard, batch = entries(batch[:1], "keys", "weights"), batch[1:]
         ids, keys, weights, words = entries(batch, "ids", "keys", "weights", "words")
-        order = np.argsort(ids, kind="stable")
-        starts, _ = runs(ids[order])
-        sums = [np.add.reduceat(values[order], starts) for values in (weights + _find(keys, *shard)[1], words)]
-        yield pa.record_batch([ids[order[starts]], *sums], ["doc_id", "weight", "words"])
+        sums = _sum_per_document([ids, weights + _find(keys, *shard)[1], words])
+        yield deal(bucket_of(mix(sums[0]), tasks), **dict(zip(_SUMS, sums, strict=True)))
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for sums in fold((entries(batch, *_SUMS) for batch in batches), _sum_per_document):
+        yield pa.record_batch(sums, ["doc_id", "weight", "words"])
+
+
+def _sum_per_document(columns: Columns) -> Columns:
+    ids, *figures = columns
+    order = np.argsort(ids, kind="stable")
+    starts, _ = runs(ids[order])
+    return [ids[order[starts]], *(np.add.reduceat(values[order], starts) for values in figures)]

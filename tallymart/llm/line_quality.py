@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallymart.llm.arrays import as_lists, count_between, offsets_of, owners, places, runs, within
+from tallymart.llm.arrays import as_lists, count_between, offsets_of, one_of_each, owners, places, runs, within
 from tallymart.llm.fitting import Examples, fit_logistic, minimise, sample_examples, sigmoid
 from tallymart.llm.tasks import text_slices, with_text_columns
 from tallymart.llm.words import Words
@@ -182,8 +182,7 @@ def _shapes(words: Words) -> np.ndarray:
     kinds = np.bincount(cells, minlength=len(sizes) * _KIND_COUNT).reshape(-1, _KIND_COUNT)
 
     tagged = within(words.rows, words.hashes)
-    order = np.argsort(tagged)
-    distinct = np.bincount(words.rows[order[runs(tagged[order])[0]]], minlength=len(sizes))
+    distinct = np.bincount(words.rows[one_of_each(tagged)], minlength=len(sizes))
     changes = np.bincount(words.rows[runs(tagged)[0]], minlength=len(sizes))
     lengths = words.ends - words.starts
     opens_upper, closes_sentence, worded = np.zeros(len(sizes)), np.zeros(len(sizes)), words.counts > 0
