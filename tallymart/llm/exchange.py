@@ -114,8 +114,10 @@ def shared_keys(
             starts, lengths = runs(ids[order])
             yield pa.record_batch({"doc_id": ids[order[starts]], "keys": as_lists(lengths, keys[order])})
 
+    # In a fixed order, a task that is run again forms the same slices and so sends the same entries.
+    ordered = docs.sortWithinPartitions("doc_id")
     return (
-        map_texts(docs, send, "bucket int, ids array<long>, keys array<long>, settled boolean")
+        map_texts(ordered, send, "bucket int, ids array<long>, keys array<long>, settled boolean")
         .repartitionById(buckets, "bucket")
         .mapInArrow(answer, "bucket int, ids array<long>, keys array<long>")
         .repartitionById(buckets, "bucket")

@@ -160,8 +160,8 @@ def _connect(sets: DataFrame, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
 def _with_probes(members: DataFrame, components: DataFrame, threshold: Fraction, count: int) -> DataFrame:
     """The members of undecided signatures, with their `component` and up to `count` `probes` to compare with.
 
-    Probes lie outside the signature's heaviest component. A member leaves if too little of it is shared to match
-    even the smallest set there.
+    Probes lie outside the signature's heaviest component where they can. A member leaves if too little of it is
+    shared to match even the smallest set there.
     """
     weights = components.groupBy("component").agg(F.count("*").alias("weight"))
     placed = lookup(members, lookup(components, weights, "component"), "node", "left").withColumns(
@@ -169,14 +169,14 @@ def _with_probes(members: DataFrame, components: DataFrame, threshold: Fraction,
     )
     summaries = placed.groupBy("signature").agg(
         F.min("size").alias("smallest"),
-        F.max_by("component", F.col("weight") - 1 / F.col("size")).alias("heaviest"),
+        F.max_by("component", F.shiftleft("weight", 32) + F.hash("component")).alias("heaviest"),
         (F.min("component") != F.max("component")).alias("is_mixed"),
     )
     lightest = top_per_group(placed, ["signature"], ["weight", "size", "node"], count).groupBy("signature")
     undecided = (
         lightest.agg(F.collect_list(F.struct("node", "size", "shared", "component")).alias("lightest"))
         .join(summaries.where("is_mixed"), "signature")
-        .selectExpr("signature", "smallest", "filter(lightest, probe -> probe.component != heaviest) AS outsiders", "lightest")
+        .withColumn("outsiders", F.expr("filter(lightest, probe -> probe.component != heaviest)"))
         .selectExpr("signature", "smallest", "IF(size(outsiders) > 0, outsiders, lightest) AS probes")
     )
     faced = lookup(placed.drop("weight"), undecided, "signature")
