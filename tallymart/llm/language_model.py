@@ -65,8 +65,9 @@ class LanguageModel:
             served = union_all([requests, self.shards.where(F.col("bucket") % passes == turn)])
             by_shard = served.repartitionById(tasks, F.expr(f"int(bucket div {passes})"))
             by_shard = by_shard.sortWithinPartitions(F.isnotnull("ids"))
-            answers = by_shard.mapInArrow(partial(_answers, tasks), _lists_schema(_SUMS)).repartitionById(tasks, "bucket")
-            parts.append(stored(answers.mapInArrow(_gather, "doc_id long, weight long, words long")))
+            answers = by_shard.mapInArrow(partial(_answers, tasks), _lists_schema(_SUMS))
+            by_document = answers.repartitionById(tasks, "bucket")
+            parts.append(stored(by_document.mapInArrow(_gather, "doc_id long, weight long, words long")))
         mean = -(F.sum("weight") / F.sum("words") + self.unseen) / UNITS
         result = stored(union_all(parts).groupBy("doc_id").agg(mean.alias("log_perplexity")))
         release(*parts)
@@ -220,7 +221,8 @@ def _estimate(tables: dict[int, DataFrame], discounts: dict[int, tuple[float, ..
     def backoff(order: int) -> Column:
         if order + 1 not in discounts:
             return F.lit(1.0)
-        taken = sum(F.col(kind) * discount for kind, discount in zip(_AS_CONTEXT[2:], discounts[order + 1], strict=True))
+        once, twice, more = discounts[order + 1]
+        taken = F.col("once") * once + F.col("twice") * twice + F.col("more") * more
         return F.coalesce(F.try_divide(taken + F.col("pruned"), "total"), F.lit(1.0))
 
     @F.arrow_udf("long")
@@ -245,10 +247,8 @@ def _estimate(tables: dict[int, DataFrame], discounts: dict[int, tuple[float, ..
         frequency = F.greatest("count", "total") if "total" in grams.columns else F.col("count")
         levels.append(grams.withColumns({"probability": probability, "weight": weight, "frequency": frequency}))
 
-    keyed = (
-        level.select(key_of(*_names(order)).alias("key"), "weight", "frequency") for order, level in enumerate(levels, 1)
-    )
-    weighted = stored(union_all(keyed))
+    keyed = union_all(level.withColumn("key", key_of(*_names(order))) for order, level in enumerate(levels, 1))
+    weighted = stored(keyed.select("key", "weight", "frequency"))
     release(*tables.values())
     return weighted, math.log(unseen)
 

@@ -91,7 +91,8 @@ class QualityModel:
 
         Only `text` is read, all of it. A null or wordless text scores 0. There is no shuffle.
         """
-        return with_text_columns(docs, self._judge, "line_quality array<float>, good_share double, score double", "text")
+        added = "line_quality array<float>, good_share double, score double"
+        return with_text_columns(docs, self._judge, added, "text")
 
     def _judge(self, texts: pa.Array) -> dict[str, object]:
         lines = Lines.of(texts)
@@ -123,7 +124,7 @@ def train_quality_model(
 
 def fit_quality_model(examples: Examples, penalty: float) -> QualityModel:
     parts = [Lines.of(examples.texts[rows]) for rows in (slice(0), *text_slices(examples.texts))]
-    lines = Lines(*(np.concatenate([getattr(part, name) for part in parts]) for name in ("counts", "sizes", "features")))
+    lines = Lines(*map(np.concatenate, zip(*((part.counts, part.sizes, part.features) for part in parts), strict=True)))
     good = _line_labels(lines, examples.labels, penalty)
     followers = np.flatnonzero(places(lines.counts) > 0)
     observed = np.append(good @ lines.features, np.sum(good[followers] == good[followers - 1]))

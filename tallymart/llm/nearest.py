@@ -83,7 +83,8 @@ def top_k_join(
     task = ["group", "part", "block"]
     found = asked.groupBy(*task).cogroup(offered.groupBy(*task))
     found = found.applyInArrow(solve, "query_id long, vec_id long, score double")
-    return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def replicate(queries: DataFrame, data: DataFrame, k: int, layout: Layout) -> tuple[DataFrame, DataFrame]:
@@ -155,7 +156,7 @@ def _choose_pivots(vectors: DataFrame, layout: Layout) -> np.ndarray:
     sample = _matrix(drawn["vector"], max(width, 1))
     pivots = np.unique(sample[:wanted], axis=0)
     for _ in range(4):
-        cells = np.concatenate([_nearest(sample[start : start + STRIP], pivots) for start in range(0, len(sample), STRIP)])
+        cells = np.concatenate([_nearest(strip, pivots) for strip in np.array_split(sample, len(sample) // STRIP + 1)])
         pivots = np.array([sample[cells == cell].mean(axis=0) for cell in np.unique(cells)])
     return pivots
 

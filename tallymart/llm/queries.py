@@ -43,7 +43,7 @@ def nearest_embeddings(spark: SparkSession, source: str, k: int = 20, every: int
     def quantized(component: Column) -> Column:
         return F.when(F.abs(component) < float("inf"), F.floor(component.cast("double") * 64))
 
-    vectors = read_table(spark, source, "embeddings").select("vec_id", F.transform("embedding", quantized).alias("embedding"))
+    vectors = read_table(spark, source, "embeddings").withColumn("embedding", F.transform("embedding", quantized))
     found = top_k_join(vectors.where(F.col("vec_id") % every == 0), vectors, k)
     return found.withColumn("score", F.col("score").try_cast("long"))
 

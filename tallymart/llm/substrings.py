@@ -83,7 +83,8 @@ def _extended_keys(window: int, period: int, batch: pa.RecordBatch) -> Keys:
     shared = firsts[_is_listed(words.rows[firsts], hashes, batch["keys"])]
     around = words.covered(np.maximum(shared - period + 1, 0), period)
     firsts = np.flatnonzero(around & words.starts_window(window))
-    return Keys(words.rows[firsts], words.window_hashes(firsts, window), words.window_hashes(firsts, window, SECOND_ODD))
+    routes = words.window_hashes(firsts, window, SECOND_ODD)
+    return Keys(words.rows[firsts], words.window_hashes(firsts, window), routes)
 
 
 def _is_listed(rows: np.ndarray, hashes: np.ndarray, lists: pa.Array) -> np.ndarray:

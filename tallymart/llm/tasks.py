@@ -44,7 +44,9 @@ def prepare_workers(spark: SparkSession) -> None:
     _SUPPLIED.add(spark.sparkContext)
 
 
-def map_texts(docs: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_texts(
+    docs: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
     """Apply a generator function to slices of rows that hold about `SLICE_BYTES` in their column `text`."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

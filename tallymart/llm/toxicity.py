@@ -60,7 +60,8 @@ class ToxicityModel:
         Only `text` is read, all of it, without case and ASCII punctuation. A null or wordless text scores 0.
         There is no shuffle.
         """
-        return with_text_columns(docs, self._judge, "toxic_windows array<long>, score double", F.make_valid_utf8("text"))
+        added = "toxic_windows array<long>, score double"
+        return with_text_columns(docs, self._judge, added, F.make_valid_utf8("text"))
 
     def _judge(self, texts: pa.Array) -> dict[str, object]:
         counts, savings = window_savings(texts, self.toxic, self.ordinary, self.window)
@@ -130,13 +131,13 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _evidence(counts: np.ndarray, savings: np.ndarray, threshold: int) -> np.ndarray:
-    """Per text: a constant, how many windows are flagged, how clearly, their share, and the length."""
+    """Per text: a constant, how many windows are flagged, how clearly, out of how many, and their share."""
     flagged = savings >= threshold
     rows = owners(counts)[flagged]
     hits = np.bincount(rows, minlength=len(counts))
     excess = np.bincount(rows, savings[flagged] - threshold + 1, len(counts))
     share = hits / np.maximum(counts, 1)
-    return np.column_stack([np.ones(len(counts)), np.log1p(hits), np.log1p(excess), 4 * np.sqrt(share), np.log1p(counts)])
+    return np.column_stack([np.ones(len(counts)), *np.log1p([hits, excess, counts]), 4 * np.sqrt(share)])
 
 
 def _plain(texts: pa.Array) -> pa.Array:

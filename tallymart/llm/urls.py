@@ -101,7 +101,9 @@ def train_url_model(labelled: DataFrame, max_examples: int = 100_000, trees: int
     fitted = None
     if 0 < base_rate < 1:
         drawn = examples.orderBy(F.xxhash64("url"), "url", "label").limit(max_examples)
-        sample = stored(_with_features(drawn, suffix_rates, base_rate).repartition(1).sortWithinPartitions("url", "label"))
+        described = _with_features(drawn, suffix_rates, base_rate)
+        # In one partition and a fixed order, the bounded sample gives the same trees on any cluster.
+        sample = stored(described.repartition(1).sortWithinPartitions("url", "label"))
         fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=3, seed=0).fit(sample)
         release(sample)
     release(examples)
