@@ -17,7 +17,7 @@ from tallymart.models.quality import report_quality
 from tallymart.operators import itemsets
 from tallymart.operators.grouping import side_by_side, spread, top_per_group, union_all
 from tallymart.operators.joins import lookup
-from tallymart.operators.lineage import materialize
+from tallymart.operators.lineage import materialize, release
 from tallymart.operators.ordering import SplitWindow
 from tallymart.plans.baskets import basket_items
 from tallymart.sources.schemas import CUSTOMERS, PRODUCTS, SALES
@@ -26,9 +26,9 @@ from tallymart.sources.warehouse import Warehouse
 RECOMMENDATIONS = "recommendations"
 CUTOFF = date(2025, 3, 31)
 
-# A rule needs this many joint invoices and this confidence; weaker ones are mostly chance.
+# By default a rule needs this many joint invoices and this confidence; weaker ones are mostly chance.
 RULE_SUPPORT = 2
-RULE_CONFIDENCE = 0.05
+RULE_CONFIDENCE = 0.02
 # Invoices added to the denominator of a confidence, so that two out of two does not pass for certainty.
 CONFIDENCE_PRIOR = 5
 
@@ -44,8 +44,13 @@ class Offers(NamedTuple):
     most_popular: DataFrame
 
 
-def recommend(history: DataFrame, count: int = 10) -> Offers:
-    """Offer each customer in the history `count` of its products that the customer has not bought."""
+def recommend(
+    history: DataFrame, count: int = 10, min_support: int = RULE_SUPPORT, min_confidence: float = RULE_CONFIDENCE
+) -> Offers:
+    """Offer each customer in the history `count` of its products that the customer has not bought.
+
+    The rules are those of `itemsets.weighted_rules`, so a purchase leads to at most `1 / min_confidence` products.
+    """
     owned = materialize(history.groupBy("customer_id", "product_id").agg(F.count("*").alias("purchases")))
     customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owned")))
     popularity = materialize(_popularity(owned, customers.count()))
@@ -65,8 +70,9 @@ def recommend(history: DataFrame, count: int = 10) -> Offers:
     without_points = ["customer_id", "product_id", "0L AS points"]
     top_of_list = lookup(_places_to_try(customers, count), popularity, "place")
     most_popular = materialize(best_unbought(top_of_list.selectExpr(*without_points)))
-    by_rule = lookup(owned, materialize(_rules(history)), "product_id").selectExpr(
-        "customer_id", "consequent AS product_id", "purchases * confidence AS points"
+    rules = itemsets.weighted_rules(basket_items(history), min_support, min_confidence, CONFIDENCE_PRIOR)
+    by_rule = lookup(owned, rules.withColumnRenamed("antecedent", "product_id"), "product_id").selectExpr(
+        "customer_id", "consequent AS product_id", f"purchases * floor(confidence * {_POINTS}) AS points"
     )
     return Offers(best_unbought(by_rule.unionByName(most_popular.selectExpr(*without_points))), most_popular)
 
@@ -80,15 +86,6 @@ def _popularity(owned: DataFrame, customer_count: int) -> DataFrame:
     )
 
 
-def _rules(history: DataFrame) -> DataFrame:
-    rules = itemsets.pair_rules(basket_items(history), RULE_SUPPORT).selectExpr(
-        "antecedent AS product_id",
-        "consequent",
-        f"baskets * {_POINTS} div (antecedent_baskets + {CONFIDENCE_PRIOR}) AS confidence",
-    )
-    return rules.where(F.col("confidence") >= RULE_CONFIDENCE * _POINTS)
-
-
 def _places_to_try(customers: DataFrame, count: int) -> DataFrame:
     """The top of the popularity list, as far down as it is sure to hold `count` products new to a customer.
 
@@ -101,7 +98,13 @@ def _places_to_try(customers: DataFrame, count: int) -> DataFrame:
 
 
 def product_recommendations(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: date = CUTOFF, count: int = 10
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cutoff: date = CUTOFF,
+    count: int = 10,
+    min_support: int = RULE_SUPPORT,
+    min_confidence: float = RULE_CONFIDENCE,
 ) -> DataFrame:
     """Write and return cross-sell recommendations for every customer, learned from the sales up to the cut-off.
 
@@ -113,7 +116,7 @@ def product_recommendations(
     known = lookup(sources.read(SALES), sources.read(CUSTOMERS), "customer_id", "left_semi")
     known = lookup(known, sources.read(PRODUCTS), "product_id", "left_semi")
     known = materialize(known.select("invoice_id", "invoice_date", "customer_id", "product_id"))
-    offers = recommend(known.where(F.col("invoice_date") <= cutoff), count)
+    offers = recommend(known.where(F.col("invoice_date") <= cutoff), count, min_support, min_confidence)
     stored = target.write(RECOMMENDATIONS, offers.learned)
 
     bought_later = known.where(F.col("invoice_date") > cutoff).select("customer_id", "product_id").distinct()
@@ -122,4 +125,5 @@ def product_recommendations(
         for name, offered in {"hits": stored, "most_popular_hits": offers.most_popular}.items()
     ]
     report_quality(target, RECOMMENDATIONS, side_by_side(hits, []))
+    release(known, offers.most_popular)
     return stored

@@ -11,22 +11,23 @@ counts in full.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.grouping import spread, top_per_group, union_all
 from tallymart.operators.joins import lookup
-from tallymart.operators.lineage import materialize
+from tallymart.operators.lineage import materialize, release
 
 # These three trade one kind of work for another; no count depends on them.
 MAX_GATHERED_ITEMS = 512
 MAX_SKIPPED_BASKETS = 16
 SEED_ITEMS = 128
 
+_VOTES = 1_000_000
+
 
 class _Pairs(NamedTuple):
     """Pairs with `first <= second`; an item paired with itself stands for the item alone."""
@@ -37,6 +38,7 @@ class _Pairs(NamedTuple):
 
 def frequent_pairs(items: DataFrame, min_support: int) -> DataFrame:
     """The pairs `first < second` that at least `min_support` baskets hold, with the number of those `baskets`."""
+    items = _without_rare_items(items, min_support)
     return _find_pairs(items, _long_baskets(items), min_support).frequent.where("first < second")
 
 
@@ -45,6 +47,7 @@ def pair_rules(items: DataFrame, min_support: int) -> DataFrame:
 
     `baskets` counts those that hold both, `antecedent_baskets` and `consequent_baskets` those that hold each.
     """
+    items = _without_rare_items(items, min_support)
     counts = materialize(_find_pairs(items, _long_baskets(items), min_support).frequent)
     rules = counts.where("first < second").selectExpr(
         "stack(2, first, second, second, first) AS (antecedent, consequent)", "baskets"
@@ -55,36 +58,62 @@ def pair_rules(items: DataFrame, min_support: int) -> DataFrame:
     return rules
 
 
-def top_pairs(items: DataFrame, count: int, min_support: int = 1, tolerance: float = 0.0) -> DataFrame:
-    """The `count` pairs in the most `baskets`.
+def weighted_rules(items: DataFrame, min_support: int, min_confidence: float, prior: int = 0) -> DataFrame:
+    """The rules from an `antecedent` to a `consequent` that enough `baskets` share, with their `confidence`.
+
+    A basket has one vote per item, which is divided among its other items. A confidence is a pair's votes over
+    the antecedent's baskets plus `prior`, so an item's confidences sum to at most 1 and a long basket says little.
 
-    The pairs of the most popular items set a bar that the last place must reach. No item below the bar can
-    be part of a pair above it, so the pairs of rare items are never counted. With no `tolerance` the result
-    is exact, ties going to the smaller items. Otherwise a pair may be passed over if it beats the last place
-    by at most that fraction. The counts returned are exact either way.
+    Baskets so long that they give under half of `min_confidence` are not paired up. A rule needs the other half
+    from the shorter ones, which at most `2 / min_confidence` pairs per item get; only those are looked up in the
+    long baskets. The result is exact.
     """
-    item_rows = materialize(items.groupBy("item").agg(F.count("*").alias("rows")))
-    popular = item_rows.orderBy(F.desc("rows"), "item").take(MAX_GATHERED_ITEMS + 1)
-
-    def best_of(chosen: Sequence[Row]) -> DataFrame:
-        """So few items cannot make a long basket."""
-        pairs = _pairs_in_short_baskets(items.where(F.col("item").isin([row.item for row in chosen])))
-        return _best(_count_pairs(pairs).where(F.col("baskets") >= min_support), count)
-
-    seed_pairs = materialize(best_of(popular[:SEED_ITEMS]))
-    seed_counts = [row.baskets for row in seed_pairs.collect()]
-    bar = min_support
-    if len(seed_counts) == count:
-        bar = math.floor(min(seed_counts) * (1 + tolerance)) + 1 if tolerance else min(seed_counts)
-
-    contenders = sum(row.rows >= bar for row in popular)
-    if contenders <= SEED_ITEMS:
-        return seed_pairs
-    if contenders <= MAX_GATHERED_ITEMS:
-        return best_of(popular[:contenders])
-    items = lookup(items, item_rows.where(F.col("rows") >= bar), "item", "left_semi")
-    challengers = _find_pairs(items, _long_baskets(items), bar).frequent
-    return _best(challengers.unionByName(seed_pairs.where(F.col("baskets") < bar)), count)
+    if not 0 < min_confidence <= 1:
+        raise ValueError(f"min_confidence must be above 0 and at most 1, not {min_confidence}")
+    held = items.select("basket", "item").distinct()
+    # Votes are whole numbers, so that the order of adding cannot move a rule across the threshold.
+    sizes = held.groupBy("basket").agg(F.expr(f"{_VOTES} div greatest(count(*) - 1, 1) AS vote"))
+    held = materialize(lookup(held, sizes, "basket"))
+    is_long = F.col("vote") < _VOTES * min_confidence / 2
+    antecedents = held.groupBy(F.col("item").alias("antecedent")).agg(
+        ((F.count("*") + prior) * _VOTES).alias("all_votes"),
+        F.sum(F.when(is_long, F.col("vote")).otherwise(0)).alias("long_votes"),
+    )
+
+    counted = (
+        _pairs_in_short_baskets(held.where(~is_long), ["vote"])
+        .where("first < second")
+        .groupBy("first", "second")
+        .agg(F.sum("vote").alias("vote"), F.count("*").alias("baskets"))
+        .selectExpr("stack(2, first, second, second, first) AS (antecedent, consequent)", "vote", "baskets")
+    )
+    is_hopeful = F.col("vote") + F.col("long_votes") >= F.col("all_votes") * min_confidence
+    hopeful = materialize(lookup(counted, antecedents, "antecedent").where(is_hopeful))
+
+    long_items = held.where(is_long)
+    probes = lookup(long_items.withColumnRenamed("item", "antecedent"), hopeful.drop("vote", "baskets"), "antecedent")
+    found = lookup(probes, long_items.withColumnRenamed("item", "consequent"), ["basket", "consequent"], "left_semi")
+    rules = materialize(
+        hopeful.unionByName(found.drop("basket").withColumn("baskets", F.lit(1)))
+        .groupBy("antecedent", "consequent", "all_votes")
+        .agg(F.sum("baskets").alias("baskets"), F.sum("vote").alias("vote"))
+        .where((F.col("baskets") >= min_support) & (F.col("vote") >= F.col("all_votes") * min_confidence))
+        .selectExpr("antecedent", "consequent", "baskets", "vote / all_votes AS confidence")
+    )
+    release(held, hopeful)
+    return rules
+
+
+def top_pairs(items: DataFrame, count: int, min_support: int = 1) -> DataFrame:
+    """The `count` pairs in the most `baskets`, of those in at least `min_support`; ties go to the smaller items.
+
+    The pairs of the most popular items show what the last place reaches at the least. That only raises the
+    support from which all pairs are then counted.
+    """
+    popular = F.broadcast(items.groupBy("item").count().orderBy(F.desc("count"), "item").limit(SEED_ITEMS))
+    seeds = _best(_count_pairs(_pairs_in_short_baskets(items.join(popular, "item", "left_semi"))), count).collect()
+    bar = max(seeds[-1].baskets, min_support) if seeds and len(seeds) == count else min_support
+    return _best(frequent_pairs(items, bar), count)
 
 
 def frequent_sets(items: DataFrame, min_support: int, max_size: int) -> DataFrame:
@@ -96,6 +125,7 @@ def frequent_sets(items: DataFrame, min_support: int, max_size: int) -> DataFram
     if max_size < 2:
         raise ValueError(f"max_size must be at least 2, not {max_size}")
     prefix: list[str] = []
+    items = _without_rare_items(items, min_support)
     long_baskets = _long_baskets(items)
     found = []
     while True:
@@ -104,19 +134,26 @@ def frequent_sets(items: DataFrame, min_support: int, max_size: int) -> DataFram
         frequent = materialize(pairs.frequent.where("first < second"))
         found.append(frequent.select(F.array(*members).alias("items"), "baskets"))
         if len(members) == max_size:
+            release(items)
             return union_all(found)
         prefix = [*prefix, f"item_{len(prefix) + 1}"]
         occurrences = lookup(pairs.occurrences.where("first < second"), frequent, members, "left_semi")
-        items = materialize(occurrences.withColumnsRenamed({"first": prefix[-1], "second": "item"}))
+        earlier, items = items, materialize(occurrences.withColumnsRenamed({"first": prefix[-1], "second": "item"}))
+        release(earlier)
         if long_baskets is not None:
             long_baskets = _long_baskets(items, prefix)
 
 
+def _without_rare_items(items: DataFrame, min_support: int) -> DataFrame:
+    """No pair is in more baskets than either of its items has rows."""
+    return lookup(items, items.groupBy("item").count().where(F.col("count") >= min_support), "item", "left_semi")
+
+
 def _long_baskets(items: DataFrame, prefix: Sequence[str] = ()) -> DataFrame | None:
     """The baskets with too many rows to gather, or None if there is none."""
     sizes = items.groupBy(*prefix, "basket").agg(F.count("*").alias("size"))
-    long_baskets = materialize(sizes.where(F.col("size") > MAX_GATHERED_ITEMS))
-    return None if long_baskets.isEmpty() else long_baskets
+    long_baskets = sizes.where(F.col("size") > MAX_GATHERED_ITEMS)
+    return None if long_baskets.isEmpty() else materialize(long_baskets)
 
 
 def _find_pairs(

@@ -19,7 +19,9 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not match_nulls:
-        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+        table = table.where(has_key)
+        rows = rows.where(has_key) if how in ("inner", "left_semi") else rows
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

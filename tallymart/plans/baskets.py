@@ -23,19 +23,20 @@ def product_cross_sell(
     sales: DataFrame, products: DataFrame, min_support: int = MIN_SUPPORT, limit: int = 20
 ) -> DataFrame:
     """The names of the `limit` pairs of known products that share the most invoices."""
-    pairs = itemsets.frequent_pairs(basket_items(sales), min_support)
+    known = lookup(basket_items(sales), products.selectExpr("product_id AS item"), "item", "left_semi")
+    pairs = itemsets.top_pairs(known, limit, min_support)
     for side, name in {"first": "product_a_name", "second": "product_b_name"}.items():
-        pairs = lookup(pairs, products.selectExpr(f"product_id AS {side}", f"product_name AS {name}"), side)
+        pairs = products.selectExpr(f"product_id AS {side}", f"product_name AS {name}").join(F.broadcast(pairs), side)
     best = pairs.orderBy(F.desc("baskets"), "first", "second").limit(limit)
     return best.selectExpr("product_a_name", "product_b_name", "baskets AS bought_together_count")
 
 
-def approx_top_product_pairs(sales: DataFrame, limit: int = 100, tolerance: float = 0.25) -> DataFrame:
-    """Roughly the `limit` most frequent product pairs, for histories too large to count every pair.
+def approx_top_product_pairs(sales: DataFrame, limit: int = 100) -> DataFrame:
+    """The `limit` most frequent product pairs, for histories too large to count every pair.
 
-    A pair is passed over only if it beats the last one returned by at most the fraction `tolerance`.
+    Only products that can still reach the last place are paired, so nothing needs estimating: the counts are exact.
     """
-    pairs = itemsets.top_pairs(basket_items(sales), limit, tolerance=tolerance)
+    pairs = itemsets.top_pairs(basket_items(sales), limit)
     return pairs.selectExpr("first AS product_a", "second AS product_b", "baskets AS estimated_count")
 
 

@@ -59,17 +59,49 @@ def test_frequent_sets(items, baskets):
 
 @pytest.mark.usefixtures("any_basket_limit")
 @pytest.mark.parametrize("count", [1, 12, 60])
-def test_top_pairs_without_tolerance_are_exact(items, baskets, count):
+def test_top_pairs_are_exact(items, baskets, count):
     assert itemsets.top_pairs(items, count, 3).collect() == best_first(count_sets(baskets, 2))[:count]
 
 
-@pytest.mark.usefixtures("any_basket_limit")
-def test_top_pairs_pass_over_only_pairs_within_the_tolerance(items, baskets):
-    true_counts = count_sets(baskets, 2)
-    found = {(a, b): n for a, b, n in itemsets.top_pairs(items, 15, tolerance=0.25).collect()}
-    assert len(found) == 15
-    assert found == {pair: true_counts[pair] for pair in found}
-    assert max(n for pair, n in true_counts.items() if pair not in found) <= 1.25 * min(found.values())
+@pytest.mark.parametrize("seed_items", [1, 7, 128])
+def test_top_pairs_do_not_depend_on_the_seed(items, baskets, monkeypatch, seed_items):
+    monkeypatch.setattr(itemsets, "SEED_ITEMS", seed_items)
+    assert itemsets.top_pairs(items, 15).collect() == best_first(count_sets(baskets, 2))[:15]
+
+
+@pytest.mark.parametrize("min_confidence", [0.02, 0.2])
+def test_weighted_rules(items, baskets, min_confidence):
+    alone, together, votes = count_sets(baskets, 1), count_sets(baskets, 2), Counter()
+    for basket in map(set, baskets):
+        votes.update({pair: 1 / (len(basket) - 1) for pair in itertools.permutations(basket, 2)})
+    confidences = {(a, b, together[min(a, b), max(a, b)]): own / (alone[a,] + 1) for (a, b), own in votes.items()}
+    expected = {rule: own for rule, own in confidences.items() if rule[2] >= 3 and own >= min_confidence}
+
+    found = {row[:3]: row.confidence for row in itemsets.weighted_rules(items, 3, min_confidence, prior=1).collect()}
+
+    assert expected
+    assert found == pytest.approx(expected, abs=1e-5)
+
+
+def test_six_invoices_of_4000_products_count_without_being_paired_up(spark, baskets, monkeypatch):
+    """Pairing them up would make 48 million rows."""
+    everything = [f"i{number:02}" for number in range(4000)]
+    rows = [(number, item) for number, basket in enumerate([*baskets, *[everything] * 6]) for item in basket]
+    items = spark.createDataFrame(rows, "basket long, item string").cache()
+    listed, pair_up = [], itemsets._pairs_between
+
+    def counting(*arguments):
+        listed.append(pair_up(*arguments).count())
+        return pair_up(*arguments)
+
+    monkeypatch.setattr(itemsets, "_pairs_between", counting)
+
+    together = count_sets(baskets, 2)
+    assert itemsets.top_pairs(items, 20, 5).collect() == [(a, b, n + 6) for a, b, n in best_first(together)[:20]]
+    rules = itemsets.weighted_rules(items, 2, 0.02).collect()
+    assert rules
+    assert all(n == together[min(a, b), max(a, b)] + 6 for a, b, n, _ in rules)
+    assert sum(listed) < 100_000
 
 
 def test_a_basket_of_every_item_counts_without_being_paired_up(spark):
