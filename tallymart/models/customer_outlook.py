@@ -23,6 +23,7 @@ from tallymart.sources.warehouse import Warehouse
 
 CUTOFF = date(2025, 3, 31)
 HORIZON_DAYS = 90
+HABIT_DAYS = 365
 
 CHURN_MODEL = "churn_model"
 CHURN_SCORES = "churn_scores"
@@ -32,7 +33,7 @@ VALUE_SCORES = "clv_scores"
 _CHURN_FEATURES = {
     "log_recency": "log1p(recency_days)",
     "log_recent_purchases": "log1p(recent_purchases)",
-    "log_year_purchases": "log1p(year_purchases)",
+    "log_habit_purchases": "log1p(habit_purchases)",
     "log_observed_days": "ln(observed_days)",
     "log_missed_purchases": "log1p(missed_purchases)",
     **{f"is_{segment.lower()}": f"double(segment <=> '{segment}')" for segment in SEGMENTS},
@@ -40,18 +41,21 @@ _CHURN_FEATURES = {
 
 # These are linear in a customer's size, so the model also holds for accounts far larger than the rest.
 _VALUE_FEATURES = {
-    "run_rate": f"still_buying * greatest(year_revenue, 0) * {HORIZON_DAYS} / observed_days",
-    "expected_purchases": f"still_buying * year_purchases * {HORIZON_DAYS} / observed_days",
+    "run_rate": f"still_buying * greatest(habit_revenue, 0) * {HORIZON_DAYS} / observed_days",
+    "expected_purchases": f"still_buying * habit_purchases * {HORIZON_DAYS} / observed_days",
     "recent_spend": "double(greatest(recent_revenue, 0))",
 }
 
 
-def customer_snapshots(sales: DataFrame, customers: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+def customer_snapshots(
+    sales: DataFrame, customers: DataFrame, cutoffs: Sequence[date], habit_days: int = HABIT_DAYS
+) -> DataFrame:
     """For each `cutoff`, the features of every known customer who had bought by then.
 
+    A customer's usual rate of buying is measured over the last `habit_days`; recency looks at all its history.
     `churned` and `actual_revenue` say what happened in the 90 days after, and are not features.
     """
-    recent, last_year = f"age BETWEEN 0 AND {HORIZON_DAYS - 1}", "age BETWEEN 0 AND 364"
+    recent, habitual = (f"age BETWEEN 0 AND {days - 1}" for days in (HORIZON_DAYS, habit_days))
     history = (
         without_nulls(sales, "customer_id", "invoice_date")
         .groupBy("customer_id", "invoice_date")
@@ -63,11 +67,11 @@ def customer_snapshots(sales: DataFrame, customers: DataFrame, cutoffs: Sequence
         .agg(
             F.expr("min(age) FILTER (WHERE age >= 0)").alias("recency_days"),
             # A month is added, so that a first purchase yesterday does not pass for a daily habit.
-            F.expr("least(max(age), 365) + 30").alias("observed_days"),
+            F.expr(f"least(max(age), {habit_days}) + 30").alias("observed_days"),
             F.expr(f"count_if({recent})").alias("recent_purchases"),
-            F.expr(f"count_if({last_year})").alias("year_purchases"),
+            F.expr(f"count_if({habitual})").alias("habit_purchases"),
             money.total_or_zero("revenue", where=recent).alias("recent_revenue"),
-            money.total_or_zero("revenue", where=last_year).alias("year_revenue"),
+            money.total_or_zero("revenue", where=habitual).alias("habit_revenue"),
             money.total_or_zero("revenue", where="age >= 0").alias("past_revenue"),
             money.total_or_zero("revenue", where="age < 0").alias("actual_revenue"),
             F.expr("min(age) >= 0").alias("churned"),
@@ -76,7 +80,7 @@ def customer_snapshots(sales: DataFrame, customers: DataFrame, cutoffs: Sequence
     return (
         history.where("recency_days IS NOT NULL")
         .join(customers.select("customer_id", "segment"), "customer_id")
-        .withColumn("missed_purchases", F.expr("recency_days * year_purchases / observed_days"))
+        .withColumn("missed_purchases", F.expr("recency_days * habit_purchases / observed_days"))
         .withColumn("still_buying", F.expr("1 / (1 + pow(missed_purchases / 3, 2))"))
         .withColumns({name: F.expr(formula) for name, formula in (_CHURN_FEATURES | _VALUE_FEATURES).items()})
     )
@@ -109,7 +113,12 @@ def score_value(snapshot: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def churn_prediction(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: date = CUTOFF, train: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cutoff: date = CUTOFF,
+    train: bool = True,
+    habit_days: int = HABIT_DAYS,
 ) -> DataFrame:
     """Learn each customer's probability of buying nothing in the 90 days after the cut-off.
 
@@ -118,14 +127,14 @@ def churn_prediction(
     """
     sources = Warehouse(spark, source)
     target = sources.output(output, "churn")
-    rehearsal, present = _rehearsal_and_present(sources, cutoff)
+    rehearsal, present = _rehearsal_and_present(sources, cutoff, habit_days)
     if train:
         train_churn_model(rehearsal).save(target, CHURN_MODEL)
     model = LinearModel.load(target, CHURN_MODEL)
     scores = target.write(CHURN_SCORES, score_churn(present, model))
 
     outcomes = scores.selectExpr("double(churned) AS label", "churn_probability")
-    area = BinaryClassificationEvaluator(rawPredictionCol="churn_probability").evaluate(outcomes)
+    area = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", numBins=0).evaluate(outcomes)
     quality = outcomes.agg(
         F.count("*").alias("customers"),
         F.avg("label").alias("churned_share"),
@@ -137,7 +146,12 @@ def churn_prediction(
 
 
 def clv_prediction(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: date = CUTOFF, train: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cutoff: date = CUTOFF,
+    train: bool = True,
+    habit_days: int = HABIT_DAYS,
 ) -> DataFrame:
     """Predict each customer's revenue in the 90 days after the cut-off.
 
@@ -146,7 +160,7 @@ def clv_prediction(
     """
     sources = Warehouse(spark, source)
     target = sources.output(output, "customer-value")
-    rehearsal, present = _rehearsal_and_present(sources, cutoff)
+    rehearsal, present = _rehearsal_and_present(sources, cutoff, habit_days)
     if train:
         train_value_model(rehearsal).save(target, VALUE_MODEL)
     model = LinearModel.load(target, VALUE_MODEL)
@@ -164,8 +178,8 @@ def clv_prediction(
     return scores
 
 
-def _rehearsal_and_present(sources: Warehouse, cutoff: date) -> list[DataFrame]:
+def _rehearsal_and_present(sources: Warehouse, cutoff: date, habit_days: int) -> list[DataFrame]:
     """The snapshots to train on and to score, from one pass over the sales."""
     cutoffs = [cutoff - timedelta(HORIZON_DAYS), cutoff]
-    snapshots = materialize(customer_snapshots(sources.read(SALES), sources.read(CUSTOMERS), cutoffs))
+    snapshots = materialize(customer_snapshots(sources.read(SALES), sources.read(CUSTOMERS), cutoffs, habit_days))
     return [snapshots.where(F.col("cutoff") == day) for day in cutoffs]

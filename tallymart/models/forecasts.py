@@ -22,8 +22,6 @@ CUTOFF = date(2025, 5, 31)
 LEVEL_HALF_LIFE_WEEKS = 4
 # A category's own weekday pattern counts as much as the common one once it rests on this many lines.
 PATTERN_PRIOR_LINES = 20_000
-# A monthly forecast may leave the range of the last twelve months by this fraction of its bounds.
-OUTLOOK_LEEWAY = "0.25"
 
 
 def forecast_daily_revenue(sales: DataFrame, products: DataFrame, cutoff: date = CUTOFF, days: int = 30) -> DataFrame:
@@ -60,14 +58,14 @@ def _weekday_forecasts(history: DataFrame, cutoff: date) -> DataFrame:
             F.sum("lines").alias("lines"),
             (F.max("weeks_ago") + 1).alias("weeks"),
             money.total_or_zero("revenue", where="weeks_ago = 0").alias("baseline"),
-            money.total_or_zero("greatest(revenue, 0)", where="weeks_ago < 52").alias("last_year"),
+            money.total_or_zero("greatest(revenue, 0)").alias("sold"),
             money.total(f"CAST(revenue * pow({decay}D, weeks_ago) AS decimal(38,6))").alias("decayed"),
         )
     )
     category, weekday, everything = Window.partitionBy("category"), Window.partitionBy("weekday"), Window.partitionBy()
     level = F.sum("decayed").over(category) * (1 - decay) / (1 - F.pow(decay, "weeks"))
-    common = F.try_divide(F.sum("last_year").over(weekday), F.sum("last_year").over(everything))
-    own = F.coalesce(F.try_divide("last_year", F.sum("last_year").over(category)), common)
+    common = F.try_divide(F.sum("sold").over(weekday), F.sum("sold").over(everything))
+    own = F.coalesce(F.try_divide("sold", F.sum("sold").over(category)), common)
     trust = F.col("lines") / (F.col("lines") + PATTERN_PRIOR_LINES)
     forecast = F.greatest(level * (trust * own + (1 - trust) * common), F.lit(0.0))
     return weekdays.select("category", "weekday", "baseline", forecast.alias("forecast"))
@@ -89,11 +87,14 @@ def revenue_forecast(
     return stored
 
 
-def year_outlook(sales: DataFrame, budget: DataFrame, as_of: date = periods.REPORTING_DATE) -> DataFrame:
+def year_outlook(
+    sales: DataFrame, budget: DataFrame, as_of: date = periods.REPORTING_DATE, leeway: float = 0.5
+) -> DataFrame:
     """The twelve months of the year of `as_of`: budget against actuals where closed, else against a forecast.
 
     The forecast is the mean of two: the same month last year plus this year's average gain over last year,
-    and the average of the last twelve months. It never looks at the budget.
+    and the average of the last twelve months. It may leave their range by the fraction `leeway` of its bounds,
+    and never looks at the budget.
     """
     closed = f"month <= {as_of.month if (as_of + timedelta(1)).day == 1 else as_of.month - 1}"
     revenue = (
@@ -109,7 +110,8 @@ def year_outlook(sales: DataFrame, budget: DataFrame, as_of: date = periods.REPO
     year = Window.partitionBy()
     latest = F.expr(f"IF({closed}, this_year, last_year)")
     gain = F.coalesce(F.avg(F.expr(f"IF({closed}, this_year - last_year, NULL)")).over(year), F.lit(0))
-    bounded = f"least(greatest(estimate, low - abs(low) * {OUTLOOK_LEEWAY}), high + abs(high) * {OUTLOOK_LEEWAY})"
+    lowest, highest = f"ceil(low - abs(low) * {leeway:.4f}, 2)", f"floor(high + abs(high) * {leeway:.4f}, 2)"
+    bounded = f"least(greatest(estimate, {lowest}), {highest})"
     return (
         months.join(revenue, "month", "left")
         .join(planned, "month", "left")
@@ -132,6 +134,8 @@ def year_outlook(sales: DataFrame, budget: DataFrame, as_of: date = periods.REPO
     )
 
 
-def budget_actual_forecast(spark: SparkSession, source: str, as_of: date = periods.REPORTING_DATE) -> DataFrame:
+def budget_actual_forecast(
+    spark: SparkSession, source: str, as_of: date = periods.REPORTING_DATE, leeway: float = 0.5
+) -> DataFrame:
     """The full-year outlook: budget against actuals for closed months and against a forecast for open ones."""
-    return year_outlook(*read_tables(spark, source, SALES, BUDGET), as_of)
+    return year_outlook(*read_tables(spark, source, SALES, BUDGET), as_of, leeway)

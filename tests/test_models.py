@@ -174,6 +174,14 @@ class TestForecasts:
             assert low - abs(low) / 2 <= row.forecast == row.outlook <= high + abs(high) / 2
         assert [row.ytd_variance for row in outlook] == list(np.cumsum([row.outlook - row.budget for row in outlook]))
 
+    def test_the_year_outlook_follows_season_and_trend(self, spark, warehouse):
+        last_year = [100] * 10 + [160, 220]
+        sales = [line(f"2024-{month:02}-15", total) for month, total in enumerate(last_year, 1)]
+        sales += [line(f"2025-{month:02}-15", 130) for month in range(1, 7)]
+        outlook = forecasts.budget_actual_forecast(spark, warehouse(sales=sales))
+        # Each is the mean of last year's month plus the gain of 30, and the last twelve months' average of 130.
+        assert sorted_rows(outlook, "month", "forecast")[6:] == list(zip(range(7, 13), [130] * 4 + [160, 190]))
+
     def test_a_month_is_open_until_its_last_day(self, spark, warehouse):
         folder = warehouse(sales=[line("2025-01-10"), line("2025-02-10", 999)])
         outlook = forecasts.budget_actual_forecast(spark, folder, as_of=date(2025, 2, 27))
