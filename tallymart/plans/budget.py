@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tallymart.functions import money
 from tallymart.operators.grouping import side_by_side
 from tallymart.operators.joins import lookup
+from tallymart.plans import totals
 
 
 def budget_variance(sales: DataFrame, budget: DataFrame) -> DataFrame:
     """Actual against budgeted revenue for each month that has sales; a missing budget is 0."""
     month = ["year", "month"]
-    actual = with_budget_month(sales).groupBy(month).agg(money.total("line_total").alias("actual"))
+    actual = totals.by_month(sales).selectExpr("year(period) AS year", "month(period) AS month", "revenue AS actual")
     planned = budget.groupBy(month).agg(money.total("budget_amount").alias("budget"))
     months = actual.join(planned, month, "left").fillna(0, "budget")
     return _with_variance(months.select(*month, "budget", "actual")).orderBy(month)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymart.functions import labels, money, periods
 from tallymart.operators.grouping import without_nulls
+from tallymart.plans import totals
 
 NEW_CUSTOMER = "New"
 
@@ -17,8 +18,8 @@ NEW_CUSTOMER = "New"
 def churn_buckets(sales: DataFrame, as_of: date = periods.REPORTING_DATE) -> DataFrame:
     """Customers and their revenue by churn status on `as_of`. Rows without a customer count as one customer."""
     return (
-        sales.groupBy("customer_id")
-        .agg(periods.days_before(as_of, F.max("invoice_date")).alias("idle"), F.sum("line_total").alias("spend"))
+        totals.by_customer(sales)
+        .select(periods.days_before(as_of, "last_day").alias("idle"), F.col("revenue").alias("spend"))
         .groupBy(labels.churn_status(F.col("idle")).alias("status"))
         .agg(
             F.count("*").alias("customer_count"),

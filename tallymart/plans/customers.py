@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions import money, periods
-from tallymart.operators.grouping import fill_months, first_per_group, summarize, union_all, without_nulls
+from tallymart.operators.grouping import fill_months, first_per_group, union_all, without_nulls
 from tallymart.operators.joins import with_value_as_of
+from tallymart.plans import totals
 
 
 def customer_months(sales: DataFrame) -> DataFrame:
@@ -15,26 +16,12 @@ def customer_months(sales: DataFrame) -> DataFrame:
 
     However many lines a customer has, it has one row per month here, so windows per customer are small.
     """
-    return (
-        without_nulls(sales, "customer_id", "invoice_date")
-        .groupBy("customer_id", periods.month_start().alias("period"))
-        .agg(money.total("line_total").alias("revenue"))
-    )
+    return without_nulls(totals.by_customer_and_month(sales), "customer_id", "period")
 
 
 def clv_by_segment(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """The lifetime revenue, orders, line value, profit and lifespan of the average customer of each segment."""
-    lifetimes = summarize(
-        sales,
-        ["customer_id"],
-        {
-            "revenue": F.sum("line_total"),
-            "valued_lines": F.count("line_total"),
-            "profit": money.total(money.LINE_PROFIT),
-            "lifespan": F.datediff(F.max("invoice_date"), F.min("invoice_date")),
-        },
-        distinct={"orders": "invoice_id"},
-    )
+    lifetimes = totals.customer_figures(sales).withColumn("lifespan", F.datediff("last_day", "first_day"))
     # Dividing in millionths keeps twelve decimals of each customer's mean; the mean of those drops the last
     # three, so that thirds which add up to an exact half cent still round up.
     line_millionths = "try_divide(revenue * 1000000, valued_lines)"

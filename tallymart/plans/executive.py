@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions import labels, money, periods
-from tallymart.operators.grouping import side_by_side, summarize
+from tallymart.operators.grouping import side_by_side
+from tallymart.plans import totals
 from tallymart.sources.schemas import HOME_CURRENCY
 
 # A z-score is cut to this many decimals, so that float noise cannot lift an exact 2 over the limit 2.
@@ -15,12 +16,15 @@ _Z_DECIMALS = 12
 
 def executive_kpis(sales: DataFrame) -> DataFrame:
     """The seven headline figures, one per row, with their units."""
-    totals = summarize(
-        sales,
-        [],
-        {"revenue": money.total("line_total"), "profit": money.total(money.LINE_PROFIT)},
-        distinct={"orders": "invoice_id", "customers": "customer_id", "products": "product_id"},
-    )
+    parts = [
+        totals.by_product(sales).agg(
+            money.total("revenue").alias("revenue"),
+            money.total("profit").alias("profit"),
+            F.count("product_id").alias("products"),
+        ),
+        totals.by_customer(sales).agg(F.count("customer_id").alias("customers")),
+        sales.agg(F.count_distinct("invoice_id").alias("orders")),
+    ]
     figures = [
         ("Total Revenue", F.col("revenue"), HOME_CURRENCY),
         ("Gross Profit", F.col("profit"), HOME_CURRENCY),
@@ -31,19 +35,14 @@ def executive_kpis(sales: DataFrame) -> DataFrame:
         ("Products Sold", F.col("products"), "count"),
     ]
     rows = [F.struct(F.lit(kpi), value.cast("double").alias("value"), F.lit(unit)) for kpi, value, unit in figures]
-    return totals.select(F.inline(F.array(*rows)).alias("kpi", "value", "unit"))
+    return side_by_side(parts, []).select(F.inline(F.array(*rows)).alias("kpi", "value", "unit"))
 
 
 def month_over_month(sales: DataFrame) -> DataFrame:
     """Revenue, profit, orders, customers and order value per month, with growth over the last month with sales."""
-    months = summarize(
-        sales.withColumn("period", periods.month_start()),
-        ["period"],
-        {"revenue": money.total("line_total"), "profit": money.total(money.LINE_PROFIT)},
-        distinct={"orders": "invoice_id", "customers": "customer_id"},
-    )
     return (
-        months.withColumn("prev_month_revenue", F.lag("revenue").over(Window.orderBy("period")))
+        totals.monthly_figures(sales)
+        .withColumn("prev_month_revenue", F.lag("revenue").over(Window.orderBy("period")))
         .orderBy("period")
         .select(
             periods.month_label("period").alias("month"),
@@ -88,29 +87,28 @@ def order_velocity(sales: DataFrame) -> DataFrame:
     An order is one customer's share of one invoice in one month, so an invoice whose lines disagree on
     either is several orders for the means, but still one in `total_orders`.
     """
-    lines = sales.withColumn("period", periods.month_start())
-    totals = summarize(
-        lines,
-        ["period"],
-        {"total_revenue": money.total("line_total")},
-        distinct={"total_orders": "invoice_id", "unique_buyers": "customer_id"},
-    )
     order = ["period", "customer_id", "invoice_id"]
-    orders = (
-        lines.groupBy(order)
-        .agg(F.bool_or(F.isnotnull("line_total")).alias("valued"))
+    months = (
+        sales.withColumn("period", periods.month_start())
+        .groupBy(order)
+        .agg(F.sum("line_total").alias("value"), F.count_distinct("product_id").alias("items"))
         .groupBy("period")
-        .agg(F.count("*").alias("orders"), F.count_if("valued").alias("valued_orders"))
+        .agg(
+            money.total("value").alias("total_revenue"),
+            F.count("*").alias("all_orders"),
+            F.count("value").alias("valued_orders"),
+            F.sum("items").alias("items"),
+            F.count_distinct("customer_id").alias("unique_buyers"),
+        )
     )
-    items = lines.select(*order, "product_id").distinct().groupBy("period").agg(F.count("product_id").alias("items"))
     return (
-        side_by_side([totals, orders, items], ["period"])
+        side_by_side([months, totals.orders_by_month(sales)], ["period"])
         .orderBy("period")
         .select(
             periods.month_label("period").alias("month"),
-            "total_orders",
+            F.col("orders").alias("total_orders"),
             money.average("total_revenue", "valued_orders").alias("avg_order_value"),
-            money.ratio("items", "orders", 1).alias("avg_items_per_order"),
+            money.ratio("items", "all_orders", 1).alias("avg_items_per_order"),
             "unique_buyers",
             "total_revenue",
         )

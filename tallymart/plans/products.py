@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions import labels, money, periods
-from tallymart.operators.grouping import side_by_side, summarize, top_per_group, without_nulls
+from tallymart.operators.grouping import side_by_side, top_per_group, without_nulls
 from tallymart.operators.joins import lookup
 from tallymart.operators.lineage import materialize
 from tallymart.operators.ordering import SplitWindow
+from tallymart.plans import totals
 
 UNSOLD_CLASS = "none"
 
@@ -20,7 +21,8 @@ def abc_classification(
     sales: DataFrame, products: DataFrame, limits: tuple[int, int] = labels.ABC_LIMITS
 ) -> DataFrame:
     """Class A, B or C for every sold product, by the revenue share of all products that sell at least as much."""
-    sold = summarize(sales, ["product_id"], _product_measures(), distinct={"order_count": "invoice_id"})
+    orders = sales.groupBy("product_id").agg(F.count_distinct("invoice_id").alias("order_count"))
+    sold = side_by_side([totals.by_product(sales), orders], ["product_id"])
     named = sold.join(products.select("product_id", "product_name", "category"), "product_id")
     return (
         _with_abc_class(materialize(named), [], limits)
@@ -185,11 +187,6 @@ def price_volume_bridge(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _product_measures() -> dict[str, Column]:
-    return {"revenue": money.total("line_total"), "profit": money.total(money.LINE_PROFIT), "units": F.sum("quantity")}
-
-
 def _product_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
     """One row per known product with sales, aggregated before the join so that hot products are one row too."""
-    measures = [measure.alias(name) for name, measure in _product_measures().items()]
-    return sales.groupBy("product_id").agg(*measures).join(products, "product_id")
+    return totals.by_product(sales).join(products, "product_id")

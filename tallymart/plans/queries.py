@@ -17,6 +17,7 @@ from tallymart.plans import (
     churn,
     cohorts,
     constraints,
+    credit,
     customers,
     estimates,
     executive,
@@ -123,6 +124,11 @@ def customer_revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_revenue_bridge(*read_tables(spark, source, SALES))
 
 
+def credit_limit_breaches(spark: SparkSession, source: str, **options: Any) -> DataFrame:
+    """Customers whose purchases within one payment term exceeded the credit limit in force at the time."""
+    return credit.credit_limit_breaches(*read_tables(spark, source, SALES, CUSTOMERS, CUSTOMER_UPDATES), **options)
+
+
 def segment_revenue_as_sold(spark: SparkSession, source: str) -> DataFrame:
     """Monthly revenue by the segment that customers had when they bought."""
     return customers.segment_revenue_as_sold(*read_tables(spark, source, SALES, CUSTOMERS, CUSTOMER_UPDATES))
@@ -204,7 +210,7 @@ def product_cross_sell(spark: SparkSession, source: str, **options: Any) -> Data
 
 
 def approx_top_product_pairs(spark: SparkSession, source: str, **options: Any) -> DataFrame:
-    """Roughly the most frequent product pairs, without counting every pair."""
+    """The most frequent product pairs, without counting every pair."""
     return baskets.approx_top_product_pairs(*read_tables(spark, source, SALES), **options)
 
 

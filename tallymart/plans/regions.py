@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymart.functions import money, periods
 from tallymart.operators.grouping import side_by_side, summarize, top_per_group
 from tallymart.operators.joins import lookup
+from tallymart.plans import totals
 from tallymart.sources.schemas import COUNTRY_NAMES
 
 
@@ -49,7 +50,7 @@ def country_market_share(
 
 def country_monthly_trend(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, active customers and revenue per active customer for each month and country."""
-    buyers = sales.groupBy("customer_id", periods.month_start().alias("month")).agg(F.sum("line_total").alias("spend"))
+    buyers = totals.by_customer_and_month(sales).toDF("customer_id", "month", "spend")
     return (
         lookup(buyers, customers, "customer_id")
         .groupBy("month", "country_code")
@@ -90,14 +91,14 @@ def segment_share_by_country(sales: DataFrame, customers: DataFrame) -> DataFram
 
 def rep_performance(sales: DataFrame, reps: DataFrame) -> DataFrame:
     """Revenue, profit, accounts, deals and regional rank per rep; namesakes in one region are one entry."""
-    totals = summarize(
+    results = summarize(
         lookup(sales, reps, "rep_id"),
         ["region", "rep_name"],
         {"revenue": money.total("line_total"), "gross_profit": money.total(money.LINE_PROFIT)},
         distinct={"accounts": "customer_id", "deals": "invoice_id"},
     )
     return (
-        totals.withColumn("avg_deal_size", money.average("revenue", "deals"))
+        results.withColumn("avg_deal_size", money.average("revenue", "deals"))
         .withColumn("rank_in_region", F.rank().over(Window.partitionBy("region").orderBy(F.desc("revenue"))))
         .orderBy("region", "rank_in_region", "rep_name")
     )
@@ -105,9 +106,4 @@ def rep_performance(sales: DataFrame, reps: DataFrame) -> DataFrame:
 
 def _customer_totals(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per known customer with sales, aggregated before the join so that hot accounts are one row too."""
-    totals = sales.groupBy("customer_id").agg(
-        F.sum("line_total").alias("revenue"),
-        money.total(money.LINE_PROFIT).alias("profit"),
-        F.count("line_total").alias("valued_lines"),
-    )
-    return totals.join(customers, "customer_id")
+    return totals.by_customer(sales).join(customers, "customer_id")

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions import money, periods
-from tallymart.operators.grouping import summarize, without_nulls
+from tallymart.operators.grouping import side_by_side, summarize, without_nulls
 from tallymart.operators.joins import lookup
 from tallymart.operators.ordering import SplitWindow
+from tallymart.plans import totals
 from tallymart.sources.schemas import HOME_CURRENCY
 
 
@@ -20,12 +21,7 @@ def monthly_revenue_yoy(sales: DataFrame, lag: int = 12, by_calendar: bool = Fal
     The comparison goes `lag` rows back, so a month without sales shifts it. With `by_calendar` it goes
     `lag` calendar months back instead.
     """
-    months = summarize(
-        sales.withColumn("period", periods.month_start()),
-        ["period"],
-        {"revenue": money.total("line_total"), "cost": money.total("cost_total")},
-        distinct={"order_count": "invoice_id", "active_customers": "customer_id"},
-    )
+    months = totals.monthly_figures(sales)
     if by_calendar:
         that_month = Window.orderBy(F.year("period") * 12 + F.month("period")).rangeBetween(-lag, -lag)
         earlier = F.when(F.col("period").isNotNull(), F.max("revenue").over(that_month))
@@ -40,8 +36,8 @@ def monthly_revenue_yoy(sales: DataFrame, lag: int = 12, by_calendar: bool = Fal
             "revenue",
             "cost",
             "gross_profit",
-            "order_count",
-            "active_customers",
+            F.col("orders").alias("order_count"),
+            F.col("customers").alias("active_customers"),
             money.percent("gross_profit", "revenue").alias("margin_pct"),
             "prev_year_revenue",
             money.growth_percent("revenue", "prev_year_revenue").alias("yoy_growth_pct"),
@@ -51,12 +47,12 @@ def monthly_revenue_yoy(sales: DataFrame, lag: int = 12, by_calendar: bool = Fal
 
 def quarterly_revenue_ytd(sales: DataFrame) -> DataFrame:
     """Revenue, profit and customers per quarter, with a running total that restarts each year."""
-    quarters = summarize(
-        sales.withColumn("period", periods.quarter_start()),
-        ["period"],
-        {"revenue": money.total("line_total"), "gross_profit": money.total("line_total") - money.total("cost_total")},
-        distinct={"customers": "customer_id"},
+    quarter = periods.quarter_start("period").alias("period")
+    amounts = totals.by_month(sales).groupBy(quarter).agg(
+        money.total("revenue").alias("revenue"), (money.total("revenue") - money.total("cost")).alias("gross_profit")
     )
+    buyers = totals.by_customer_and_month(sales).groupBy(quarter)
+    quarters = side_by_side([amounts, buyers.agg(F.count_distinct("customer_id").alias("customers"))], ["period"])
     return quarters.select(
         periods.year_label("period").alias("year"),
         F.concat(F.lit("Q"), F.quarter("period")).alias("quarter"),

@@ -8,26 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions import labels, money, periods
-from tallymart.operators.grouping import summarize, without_nulls
+from tallymart.operators.grouping import without_nulls
 from tallymart.operators.lineage import materialize
 from tallymart.operators.ordering import SplitWindow, tile
+from tallymart.plans import totals
 
 GRADES = 5
 MEASURES = ("recency_days", "frequency", "monetary")
 
 # Each score with the value that it rises with. A customer without a dated purchase sorts as most recent.
 _MERITS = {"r_score": "coalesce(-recency_days, 2147483647)", "f_score": "frequency", "m_score": "monetary"}
+_MERIT_ORDER = SplitWindow(["score"], ["merit", "customer_id"])
 
 
 def rfm_measures(sales: DataFrame, customers: DataFrame, as_of: date = periods.REPORTING_DATE) -> DataFrame:
     """Days since the last purchase, distinct invoices and revenue of each known customer with sales."""
-    buyers = summarize(
-        sales,
-        ["customer_id"],
-        {"recency_days": periods.days_before(as_of, F.max("invoice_date")), "monetary": money.total("line_total")},
-        distinct={"frequency": "invoice_id"},
-    )
-    return buyers.join(customers, "customer_id").select("customer_id", *MEASURES)
+    buyers = totals.customer_figures(sales).join(customers, "customer_id")
+    measures = [periods.days_before(as_of, "last_day"), "orders", F.col("revenue").cast(money.MONEY)]
+    return buyers.select("customer_id", *measures).toDF("customer_id", *MEASURES)
 
 
 def dated_rfm_measures(sales: DataFrame, customers: DataFrame, as_of: date = periods.REPORTING_DATE) -> DataFrame:
@@ -37,32 +35,44 @@ def dated_rfm_measures(sales: DataFrame, customers: DataFrame, as_of: date = per
 
 def rfm_scores(sales: DataFrame, customers: DataFrame, as_of: date = periods.REPORTING_DATE) -> DataFrame:
     """Every customer's measures, exact quintile scores and label. Ties are cut by customer id."""
-    merits = ", ".join(f"'{score}', CAST({merit} AS {money.MONEY})" for score, merit in _MERITS.items())
-    stacked = rfm_measures(sales, customers, as_of).selectExpr("*", f"stack(3, {merits}) AS (score, merit)")
-    by_merit = SplitWindow(["score"], ["merit", "customer_id"])
-    return (
-        by_merit.with_totals(by_merit.split(stacked), F.lit(1))
-        .withColumn("grade", tile("running_total", "group_total", GRADES))
-        .groupBy("customer_id", *MEASURES)
-        .agg(*[F.expr(f"max(grade) FILTER (WHERE score = '{score}')").alias(score) for score in _MERITS])
-        .withColumn("rfm_segment", labels.rfm_segment(*map(F.col, _MERITS)))
-        .join(customers.select("customer_id", "customer_name", "segment"), "customer_id")
-    )
+    return _labelled(_graded(_by_merit(sales, customers, as_of)), customers)
 
 
 def rfm_segments(
     sales: DataFrame, customers: DataFrame, as_of: date = periods.REPORTING_DATE, limit: int = 50
 ) -> DataFrame:
     """The `limit` biggest spenders, with the scores and label that they have among all customers."""
+    ranges, biggest_first = _by_merit(sales, customers, as_of), [F.desc("monetary"), "customer_id"]
+    biggest = ranges.where("score = 'm_score'").orderBy(biggest_first).limit(limit).select("customer_id")
     return (
-        rfm_scores(sales, customers, as_of)
+        _labelled(_graded(ranges).join(F.broadcast(biggest), "customer_id"), customers)
         .withColumn("rfm_score", F.concat(*_MERITS))
         .select("customer_id", "customer_name", "segment", *MEASURES, "rfm_score", "rfm_segment")
-        .orderBy(F.desc("monetary"), "customer_id")
+        .orderBy(biggest_first)
         .limit(limit)
     )
 
 
+def _by_merit(sales: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    """One row per customer and score, cut into ranges of the value that the score rises with."""
+    merits = ", ".join(f"'{score}', CAST({merit} AS {money.MONEY})" for score, merit in _MERITS.items())
+    stacked = rfm_measures(sales, customers, as_of).selectExpr("*", f"stack(3, {merits}) AS (score, merit)")
+    return _MERIT_ORDER.split(stacked)
+
+
+def _graded(ranges: DataFrame) -> DataFrame:
+    return _MERIT_ORDER.with_totals(ranges, F.lit(1)).withColumn("grade", tile("running_total", "group_total", GRADES))
+
+
+def _labelled(grades: DataFrame, customers: DataFrame) -> DataFrame:
+    return (
+        grades.groupBy("customer_id", *MEASURES)
+        .agg(*[F.expr(f"max(grade) FILTER (WHERE score = '{score}')").alias(score) for score in _MERITS])
+        .withColumn("rfm_segment", labels.rfm_segment(*map(F.col, _MERITS)))
+        .join(customers.select("customer_id", "customer_name", "segment"), "customer_id")
+    )
+
+
 def rfm_segment_sizes(scores: DataFrame) -> DataFrame:
     """The customers and revenue behind each RFM label in each customer segment."""
     return scores.groupBy("rfm_segment", "segment").agg(

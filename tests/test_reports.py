@@ -184,3 +184,90 @@ def test_reports_over_all_lines_agree_on_the_total(spark, sample_folder):
         (queries.budget_variance_drilldown, "actual"),
     ]:
         assert sum(row[column] or 0 for row in report(spark, sample_folder).collect()) == total
+
+
+def test_a_revenue_change_splits_into_price_volume_and_range(spark, warehouse):
+    sales = [
+        line("2024-02-01", 20, quantity=2),
+        line("2025-03-31", 60, quantity=5),
+        line("2024-02-01", 7, product_id="dropped"),
+        line("2025-01-01", 11, product_id="added"),
+        line("2025-04-01", 99),
+    ]
+    folder = warehouse(sales=sales, products=map(product, ["p1", "dropped", "added"]))
+    # The price rose from 10 to 12 on five units, and three more units sold at the old price.
+    assert rows(queries.price_volume_bridge(spark, folder)) == [(2025, 1, "Tools", 27, 71, 10, 30, 4)]
+
+
+def test_the_waterfall_tells_new_returned_growing_shrinking_and_lost_customers_apart(spark, warehouse):
+    spent = {"steady": {1: 10, 2: 15, 3: 12}, "back": {1: 100, 3: 40}, "once": {2: 7}}
+    sales = [line(f"2024-0{month}-09", spent[key][month], customer_id=key) for key in spent for month in spent[key]]
+    assert sorted_rows(queries.customer_revenue_bridge(spark, warehouse(sales=sales))) == [
+        ("2024-01", 0, 110, 0, 0, 0, 0, 110),
+        ("2024-02", 110, 7, 0, 5, 0, -100, 22),
+        ("2024-03", 22, 0, 40, 0, -3, -7, 52),
+    ]
+
+
+def test_customers_move_between_statuses_at_month_ends(spark, warehouse):
+    sales = [line("2024-01-01"), line("2024-01-31", customer_id="c2"), line("2024-04-30", customer_id="c2")]
+    active, warm, cooling = "Active (0-30 days)", "Warm (31-90 days)", "Cooling (91-180 days)"
+    assert sorted_rows(queries.churn_status_migration(spark, warehouse(sales=sales))) == [
+        ("2024-01-31", "New", active, 2),
+        ("2024-02-29", active, active, 1),
+        ("2024-02-29", active, warm, 1),
+        ("2024-03-31", active, warm, 1),
+        ("2024-03-31", warm, warm, 1),
+        ("2024-04-30", warm, active, 1),
+        ("2024-04-30", warm, cooling, 1),
+    ]
+
+
+def test_products_move_between_classes_and_in_and_out_of_sale(spark, warehouse):
+    quarters = {"2024-01-05": {"a": 80, "b": 15, "c": 5}, "2024-04-05": {"b": 70, "a": 20, "d": 10}}
+    sales = [line(day, total, product_id=key) for day, totals in quarters.items() for key, total in totals.items()]
+    assert sorted_rows(queries.abc_class_migration(spark, warehouse(sales=sales, products=map(product, "abcd")))) == [
+        (2024, 2, "A", "B", 1, 20),
+        (2024, 2, "B", "A", 1, 70),
+        (2024, 2, "C", "none", 1, 0),
+        (2024, 2, "none", "C", 1, 10),
+    ]
+
+
+def test_an_invoice_of_two_customers_is_one_order_in_the_count_and_two_in_the_means(spark, warehouse):
+    sales = [line(), line(), line(product_id="p2"), line(total=5, customer_id="c2")]
+    sales += [line(total=None, invoice_id=None, customer_id=None, product_id=None)]
+    assert rows(queries.order_velocity(spark, warehouse(sales=sales))) == [("2024-01", 1, 17.5, 1.0, 2, 35)]
+
+
+def test_the_cube_tells_a_subtotal_from_an_unknown_value(spark, warehouse):
+    sales = [line(), line(total=5, product_id="p9"), line(total=1, invoice_id="R-2", customer_id="c9")]
+    folder = warehouse(sales=sales, products=[product("p1")], customers=[customer("c1")])
+    assert sorted_rows(queries.revenue_cube(spark, folder)) == [
+        (False, False, None, "DE", 5, 1, 1),
+        (False, False, "Tools", None, 1, 1, 1),
+        (False, False, "Tools", "DE", 10, 1, 1),
+        (False, True, None, None, 5, 1, 1),
+        (False, True, "Tools", None, 11, 2, 2),
+        (True, False, None, None, 1, 1, 1),
+        (True, False, None, "DE", 15, 1, 1),
+        (True, True, None, None, 16, 2, 2),
+    ]
+
+
+def test_a_breach_is_judged_by_the_limit_of_its_day_over_thirty_days(spark, warehouse):
+    days = {"2024-01-01": 60, "2024-01-30": 50, "2024-01-31": 50, "2024-02-01": 5}
+    folder = warehouse(
+        sales=[line(day, total, customer_id=key) for day, total in days.items() for key in ("c1", "late", "unknown")],
+        customers=[customer("c1", credit_limit=100)],
+        updates=[
+            update(1, "2024-02-01 23:00:00", "c1", credit_limit=1),
+            update(2, "2024-02-01 23:00:00", "c1", credit_limit=95),
+            update(3, "2024-02-01 23:30:00", "c1", is_deleted=True),
+            update(4, "2024-01-31 12:00:00", "late"),
+        ],
+    )
+    assert sorted_rows(queries.credit_limit_breaches(spark, folder)) == [
+        ("c1", 4, 2, "2024-01-30", "2024-02-01", 10, "2024-01-30"),
+        ("late", 2, 2, "2024-01-31", "2024-02-01", 105, "2024-02-01"),
+    ]

@@ -36,6 +36,15 @@ def test_scans_read_only_the_columns_and_rows_needed(spark, sample_folder, plan_
     assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(invoice_date)]" in plan
 
 
+def test_order_velocity_scans_the_sales_twice(spark, sample_folder, plan_of):
+    assert plan_of(queries.order_velocity(spark, sample_folder)).count("FileScan") == 2
+
+
+def test_an_inner_lookup_drops_null_keys_at_the_scan(spark, sample_folder, plan_of):
+    plan = plan_of(queries.category_moving_avg(spark, sample_folder))
+    assert plan.count("PushedFilters: [IsNotNull(product_id)]") == 2
+
+
 def test_a_view_skips_the_distinct_counts_that_are_not_selected(spark, sample_folder, plan_of):
     plan = plan_of(queries.customer_360(spark, sample_folder).select("customer_id", "total_revenue"))
     assert "invoice_id" not in plan
