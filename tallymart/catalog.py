@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallymart.jobs import build, csv_loads, customer_changes, invoices, publishing, suite, summaries
+from tallymart.jobs import build, csv_loads, customer_changes, deliveries, invoices, publishing, suite, summaries
 from tallymart.models import anomalies, clusters, customer_outlook, discounts, forecasts, recommendations
 from tallymart.plans import queries
 from tallymart.streaming import billing, sales
@@ -16,7 +16,7 @@ Command = Callable[..., DataFrame]
 
 _MODULES = {
     "Reports and audits": (queries,),
-    "Batch jobs": (build, csv_loads, invoices, customer_changes, summaries, publishing, suite),
+    "Batch jobs": (build, csv_loads, deliveries, invoices, customer_changes, summaries, publishing, suite),
     "Streams": (sales, billing),
     "Models": (forecasts, customer_outlook, clusters, recommendations, discounts, anomalies),
 }

@@ -14,7 +14,7 @@ from tallymart.operators.grouping import side_by_side, union_all
 from tallymart.plans.constraints import constraint_report
 from tallymart.sources.calendar import FIRST_DAY, LAST_DAY, calendar, calendar_covering
 from tallymart.sources.schemas import BUDGET, CALENDAR, CUSTOMERS, PRODUCTS, SALES, STAR_SOURCES, Table
-from tallymart.sources.warehouse import Warehouse
+from tallymart.sources.warehouse import Revision, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -36,24 +36,29 @@ def warehouse_build(
 
     Nothing is written if a source column is missing or mistyped. Nulls take their declared defaults. Rows
     that break a constraint are stored too, and are counted in the table `broken_constraints` and in the log.
+    The tables are published together at the end, so a build that stops leaves the earlier warehouse as it was.
     """
     sources = Warehouse(spark, source)
     sources.verify(*STAR_SOURCES)
-    target = sources.output(output, "warehouse")
+    revision = Revision(sources.output(output, "warehouse"))
 
     contents = {table: table.with_defaults(sources.read(table)) for table in STAR_SOURCES}
-    # Sorted files let a query for some days skip the other pages, as an index would, and need no shuffle.
-    contents[SALES] = contents[SALES].sortWithinPartitions("invoice_date")
     contents[CALENDAR] = calendar(spark, first_day, last_day, fiscal_start_month)
     outputs = {table.name: rows for table, rows in contents.items()} | {BROKEN_CONSTRAINTS: constraint_report(contents)}
-    *stored, broken = map_concurrently(spark, lambda name: target.write(name, outputs[name]), outputs)
+    *stored, broken = map_concurrently(spark, lambda name: revision.replace(name, outputs[name]), outputs)
+    for name in set(revision.target.release.tables) - set(outputs):
+        # Records of what was merged into the replaced tables would keep it from being merged again.
+        if name.startswith(tuple(table.name for table in STAR_SOURCES)):
+            revision.withdraw(name)
+    revision.publish()
 
     for finding in broken.collect():
         log.warning("%s breaks its %s constraint on %s in %d rows", *finding)
-    return union_all(map(_control_figures, contents, stored))
+    return union_all(map(control_figures, contents, stored))
 
 
-def _control_figures(table: Table, rows: DataFrame) -> DataFrame:
+def control_figures(table: Table, rows: DataFrame) -> DataFrame:
+    """One row with a table's name, its rows, its null values, and the total by which it is reconciled."""
     nulls_in_row = " + ".join(f"int({column} IS NULL)" for column in table.columns)
     return rows.agg(
         F.lit(table.name).alias("table_name"),

@@ -1,55 +1,53 @@
 """Loading delivered CSV files into typed tables.
 
-The source is a folder with a `csv_lines` table, or a folder of UTF-8 CSV files with headers. Every record
-ends up either in the table or, with its file, line and reason, in `<table>_quarantine`.
+The source is a folder with the tables `csv_lines` and `master_csv_lines`, or a folder of UTF-8 CSV files with
+headers. Every record ends up either in its table or, with its file, line and reason, in `<table>_quarantine`,
+and the two are published together.
 """
 
 from __future__ import annotations
 
-import dataclasses
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions import money
-from tallymart.operators.grouping import first_per_group, side_by_side
+from tallymart.operators.grouping import side_by_side
+from tallymart.operators.joins import lookup
 from tallymart.operators.lineage import cached
-from tallymart.sources.csv_records import ORIGIN, delivered_lines, parse_records
-from tallymart.sources.schemas import BUDGET, CUSTOMERS, HOME_CURRENCY, PRODUCTS, REPS, SALES, Table
-from tallymart.sources.warehouse import Warehouse
+from tallymart.sources.csv_records import DATASETS, ORIGIN, delivered_lines, parse_records
+from tallymart.sources.schemas import BUDGET, HOME_CURRENCY, SALES, Table
+from tallymart.sources.warehouse import Revision, Warehouse
 
-# Sales files carry no posting time; a row is posted when it is loaded.
-_DELIVERED_SALES = dataclasses.replace(
-    SALES, columns={name: kind for name, kind in SALES.columns.items() if name != "posted_at"}
-)
+REUSED_NAME = "another record was loaded under this file name and line"
 
 
 def product_csv_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the product table with the delivered products and return it; the first record of an id wins."""
-    return _load_dimension(Warehouse(spark, source), output, "product", PRODUCTS)
+    return _load_dimension(Warehouse(spark, source), output, "product")
 
 
 def customer_csv_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the customer table with the delivered customers and return it; the first record of an id wins."""
-    return _load_dimension(Warehouse(spark, source), output, "customer", CUSTOMERS)
+    return _load_dimension(Warehouse(spark, source), output, "customer")
 
 
 def rep_csv_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the sales rep table with the delivered reps and return it; the first record of an id wins."""
-    return _load_dimension(Warehouse(spark, source), output, "rep", REPS)
+    return _load_dimension(Warehouse(spark, source), output, "rep")
 
 
 def budget_csv_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replace the budget table with the delivered budget, and return the counts and totals of each file."""
     delivery = Warehouse(spark, source)
-    target = delivery.output(output, "budget-load")
-    lines = delivered_lines(delivery, "budget", BUDGET)
+    revision = Revision(delivery.output(output, "budget-load"))
+    lines = delivered_lines(delivery, "budget")["budget"]
     with cached(parse_records(lines, BUDGET)) as records:
-        loaded = target.write(BUDGET.name, _good(records).select(*BUDGET.columns, *ORIGIN))
-        rejected = target.write(BUDGET.quarantine, _bad(records))
+        loaded = revision.replace(BUDGET.name, accepted(records).select(*BUDGET.columns, *ORIGIN))
+        set_aside = revision.replace(BUDGET.quarantine, rejected(records))
+    revision.publish()
     figures = [
         lines.groupBy("file_name").agg(F.expr("count_if(line_no != 1)").alias("records")),
-        rejected.groupBy("file_name").agg(F.count("*").alias("rejected")),
+        set_aside.groupBy("file_name").agg(F.count("*").alias("rejected")),
         loaded.groupBy("file_name").agg(
             F.count("*").alias("loaded"),
             money.total_or_zero("budget_amount").alias("budget_total"),
@@ -63,32 +61,76 @@ def budget_csv_load(spark: SparkSession, source: str, output: str | None = None)
 def sales_csv_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Add the delivered invoice lines to the sales table, and return all lines loaded so far.
 
-    A record is known by its file name and line number, so loading a file again adds nothing.
+    Loading a file again adds nothing. A different record under a file name and line that were loaded before
+    could be a correction or a new sale, so it is set aside; deliver it under a new file name to load it.
     """
     delivery = Warehouse(spark, source)
-    target = delivery.output(output, "sales-load")
-    lines = delivered_lines(delivery, "sales", _DELIVERED_SALES)
-    with cached(parse_records(lines, _DELIVERED_SALES)) as records:
-        posted = _good(records).withColumn("posted_at", F.localtimestamp())
-        loaded = target.append_new(SALES.name, posted.select(*ORIGIN, *SALES.columns), ORIGIN)
-        target.append_new(SALES.quarantine, _bad(records), ORIGIN)
-    return loaded.drop("posted_at")
-
-
-def _load_dimension(delivery: Warehouse, output: str | None, dataset: str, table: Table) -> DataFrame:
-    target = delivery.output(output, f"{dataset}-load")
-    lines = delivered_lines(delivery, dataset, table)
-    with cached(parse_records(lines, table, required=[*table.key, *table.required])) as records:
-        good = _good(records).select(*table.columns, *ORIGIN)
-        loaded = target.write(table.name, first_per_group(good, table.key, ORIGIN))
-        set_aside = records.join(loaded, ORIGIN, "left_anti").fillna(f"repeated {', '.join(table.key)}", "reason")
-        target.write(table.quarantine, _bad(set_aside))
-    return loaded
+    revision = Revision(delivery.output(output, "sales-load"))
+    parsed = parse_records(delivered_lines(delivery, "sales")["sales"], DATASETS["sales"])
+    with cached(compare_with_received(parsed, revision, SALES)) as records:
+        loaded = append_facts(records, revision, SALES, [*ORIGIN, *SALES.columns])
+    revision.publish()
+    return loaded.where("file_name IS NOT NULL").drop("posted_at")
+
 
+def reject_repeated_keys(records: DataFrame, table: Table) -> DataFrame:
+    """Give a reason to each good record that is not the first of its key, by file name and line."""
+    origin = F.struct(*ORIGIN)
+    firsts = accepted(records).groupBy(*table.key).agg(F.min(origin).alias("first"))
+    repeated = F.when(origin != F.col("first"), f"repeated {', '.join(table.key)}")
+    return lookup(records, firsts, table.key, "left").withColumn("reason", F.coalesce("reason", repeated)).drop("first")
 
-def _good(records: DataFrame) -> DataFrame:
+
+def compare_with_received(records: DataFrame, revision: Revision, table: Table) -> DataFrame:
+    """Add whether each record of a fact table `is_new`, going by its file name, line number and `line_hash`.
+
+    A known record keeps the outcome it had. A new one is rejected if a loaded record has its name and number.
+    """
+    hashed = records.withColumn("line_hash", F.xxhash64("line"))
+    identity, holder = [*ORIGIN, "line_hash"], revision.holder(_received(table))
+    if not holder.has(_received(table)):
+        return hashed.withColumn("is_new", F.lit(True))
+    # File names tend to rise with time, so their range lets Parquet skip most of what was received.
+    low, high = records.agg(F.min("file_name"), F.max("file_name")).first()
+    received = holder.table(_received(table)).where(F.col("file_name").between(low, high))
+    same = received.selectExpr(*identity, "reason AS earlier_reason", "false AS is_new")
+    taken = accepted(received).select(*ORIGIN, F.lit(REUSED_NAME).alias("conflict"))
+    return (
+        hashed.join(same, identity, "left")
+        .join(taken, ORIGIN, "left")
+        .fillna(True, "is_new")
+        .withColumn("reason", F.expr("IF(is_new, coalesce(reason, conflict), earlier_reason)"))
+        .drop("earlier_reason", "conflict")
+    )
+
+
+def append_facts(records: DataFrame, revision: Revision, table: Table, columns: list[str]) -> DataFrame:
+    """Add the new records to a fact table or its quarantine, note them as received, and return the whole table."""
+    new = records.where("is_new")
+    revision.append(_received(table), new.select(*ORIGIN, "line_hash", "reason"))
+    revision.append(table.quarantine, rejected(new))
+    # Files carry no posting time; a sale is posted when it is loaded.
+    return revision.append(table.name, accepted(new).withColumn("posted_at", F.localtimestamp()).select(columns))
+
+
+def accepted(records: DataFrame) -> DataFrame:
     return records.where("reason IS NULL")
 
 
-def _bad(records: DataFrame) -> DataFrame:
+def rejected(records: DataFrame) -> DataFrame:
+    """The records with a reason, as rows of a quarantine table."""
     return records.where("reason IS NOT NULL").select(*ORIGIN, "reason", "line")
+
+
+def _load_dimension(delivery: Warehouse, output: str | None, dataset: str) -> DataFrame:
+    table, revision = DATASETS[dataset], Revision(delivery.output(output, f"{dataset}-load"))
+    with cached(parse_records(delivered_lines(delivery, dataset)[dataset], table)) as parsed:
+        records = reject_repeated_keys(parsed, table)
+        loaded = revision.replace(table.name, accepted(records).select(*table.columns, *ORIGIN))
+        revision.replace(table.quarantine, rejected(records))
+    revision.publish()
+    return loaded
+
+
+def _received(table: Table) -> str:
+    return f"{table.name}_received"

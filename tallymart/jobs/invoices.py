@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tallymart.functions import money, periods
 from tallymart.operators.grouping import first_per_group, summarize, union_all
 from tallymart.operators.joins import lookup
-from tallymart.operators.lineage import cached, materialize
+from tallymart.operators.lineage import cached, materialize, release
 from tallymart.sources.schemas import AMOUNT, HOME_CURRENCY, INVOICE_FEED, PRODUCTS, SALES
-from tallymart.sources.warehouse import Warehouse
+from tallymart.sources.warehouse import Revision, Warehouse, stored_month
 
 MESSAGE_KINDS = ("issue", "correct", "cancel")
+# The messages that have changed the sales table, cancellations included.
+APPLIED_MESSAGES = f"{SALES.name}_messages"
 
 
 def price_positions(messages: DataFrame, products: DataFrame) -> DataFrame:
@@ -55,32 +57,51 @@ def invoice_pricing_load(spark: SparkSession, source: str, output: str | None =
 
 
 def invoice_feed_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the sales table with new, corrected and cancelled invoices merged in; return its daily totals.
+    """Merge new, corrected and cancelled invoices into the sales table, and return its daily totals.
 
-    An invoice's last message replaces all its rows. The result depends only on the set of messages, so
-    redeliveries, their order and reruns change nothing. Unusable messages and positions that cannot be
-    priced go to `invoice_feed_quarantine`.
+    The table is the one that `output` has published, or at first that of `source`; they may be the same folder.
+    An invoice's last message replaces all its rows, and only the months that hold or gain such rows are rewritten.
+    The deciding messages are kept beside the table, so the result depends only on the set of messages ever merged,
+    not on their order or batches. Unusable messages and unpriced positions go to `invoice_feed_quarantine`.
     """
     sources = Warehouse(spark, source)
-    sources.verify(SALES, INVOICE_FEED, PRODUCTS)
-    target = sources.output(output, "invoice-merge")
+    revision = Revision(sources.output(output, "invoice-merge", in_place=True), sources)
+    current = revision.holder(SALES.name)
+    sales, feed = current.read(SALES), sources.read(INVOICE_FEED)
     fault = F.when(F.isnull("invoice_id"), "no invoice id").when(~F.col("kind").isin(*MESSAGE_KINDS), "unknown kind")
-    feed = sources.read(INVOICE_FEED)
-    deciding = materialize(
-        first_per_group(feed.where(fault.isNull()), ["invoice_id"], [F.desc("sent_at"), F.desc("message_id")])
-    )
-    positions = price_positions(deciding.where("kind != 'cancel'"), sources.read(PRODUCTS))
-    untouched = lookup(sources.read(SALES), deciding.select("invoice_id"), "invoice_id", "left_anti")
-    merged = target.write(SALES.name, untouched.unionByName(positions.where("reason IS NULL").select(*SALES.columns)))
-
-    unusable = feed.select("message_id", "invoice_id", fault.alias("reason")).distinct()
-    target.write(INVOICE_FEED.quarantine, _set_aside(union_all([positions, unusable])))
+    deciding = materialize(_newly_deciding(feed.where(fault.isNull()), current))
+    changed = deciding.select("invoice_id")
+
+    with cached(price_positions(deciding.where("kind != 'cancel'"), sources.read(PRODUCTS))) as positions:
+        added = positions.where("reason IS NULL").select(*SALES.columns)
+        touched = lookup(sales, changed, "invoice_id", "left_semi").unionByName(added)
+        months = [month for (month,) in touched.select(stored_month("invoice_date")).distinct().collect()]
+        staying = lookup(current.read(SALES, months), changed, "invoice_id", "left_anti")
+        merged = revision.replace_months(SALES.name, staying.unionByName(added), months)
+
+        unusable = feed.select("message_id", "invoice_id", fault.alias("reason"))
+        set_aside = _set_aside(union_all([positions, unusable]))
+        earlier = current.read_if_present(INVOICE_FEED.quarantine, set_aside.schema)
+        not_overruled = lookup(earlier.where("position_no IS NOT NULL"), changed, "invoice_id", "left_anti")
+        quarantine = union_all([set_aside, not_overruled, earlier.where("position_no IS NULL")])
+        revision.replace(INVOICE_FEED.quarantine, quarantine.distinct())
+    revision.append(APPLIED_MESSAGES, deciding.select("invoice_id", "sent_at", "message_id"))
+    revision.publish()
+    release(deciding)
 
     totals = {"line_count": F.count("*"), "revenue": money.total("line_total"), "cost": money.total("cost_total")}
     daily = summarize(merged, ["invoice_date"], totals, distinct={"invoices": "invoice_id"})
     return daily.select("invoice_date", "line_count", "invoices", "revenue", "cost")
 
 
+def _newly_deciding(messages: DataFrame, current: Warehouse) -> DataFrame:
+    """Each invoice's last message, unless it or a later one has been applied already."""
+    applied = current.read_if_present(APPLIED_MESSAGES, messages.select("invoice_id", "sent_at", "message_id").schema)
+    rivals = lookup(applied, messages.select("invoice_id").distinct(), "invoice_id", "left_semi")
+    latest_first = [F.desc("sent_at"), F.desc("message_id"), F.asc_nulls_first("kind")]
+    return first_per_group(union_all([messages, rivals]), ["invoice_id"], latest_first).where("kind IS NOT NULL")
+
+
 def _set_aside(rows: DataFrame) -> DataFrame:
     faulty = rows.where("reason IS NOT NULL")
     return faulty.select("message_id", "position_no", "invoice_id", "product_id", "quantity", "reason")

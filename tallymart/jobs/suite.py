@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.jobs.concurrency import map_concurrently
-from tallymart.plans import queries
+from tallymart.operators.lineage import cached
+from tallymart.plans import queries, totals
 from tallymart.sources.literals import literal_rows
 from tallymart.sources.schemas import SALES
-from tallymart.sources.warehouse import Warehouse, WarehouseError
+from tallymart.sources.warehouse import Revision, Warehouse, WarehouseError
 
 log = logging.getLogger(__name__)
 
-Report = Callable[[SparkSession, str], DataFrame]
+Report = Callable[[SparkSession, Warehouse], DataFrame]
 
 MANIFEST = "manifest"
 MANIFEST_SCHEMA = "report_no int, section string, report string, status string, row_count bigint, error string"
@@ -59,28 +61,36 @@ SECTIONS: dict[str, tuple[Report, ...]] = {
 def report_suite_run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Run the 22 management reports, write each under its name, and return the manifest of the run.
 
-    A report that fails does not stop the others. Its error is logged and kept in the table `manifest`,
-    which is written last and says which results belong to this run.
+    All reports read the same release of the warehouse, and share the totals by customer, product and month. The
+    results are published together with the table `manifest`. A report that fails does not stop the others: its
+    error is logged and kept in the manifest, and its earlier result is withdrawn.
     """
     warehouse = Warehouse(spark, source)
     if not warehouse.has(SALES.name):
-        raise WarehouseError(f"there is no warehouse at {source}; build one with warehouse_build")
-    target = warehouse.output(output, "reports")
+        raise WarehouseError(f"there is no warehouse at {source}, or its build did not finish; run warehouse_build")
+    sales = warehouse.read(SALES)
+    revision = Revision(warehouse.output(output, "reports"))
 
     listed = [(section, report) for section, reports in SECTIONS.items() for report in reports]
-    outcomes = map_concurrently(spark, lambda entry: _run(entry[1], warehouse, target), listed)
+    with ExitStack() as kept:
+        for shared in totals.SHARED:
+            kept.enter_context(cached(shared(sales)))
+        outcomes = map_concurrently(spark, lambda entry: _run(entry[1], warehouse, revision), listed)
     rows = [
         (number, section, report.__name__, *outcome)
         for number, ((section, report), outcome) in enumerate(zip(listed, outcomes, strict=True), start=1)
     ]
-    return target.write(MANIFEST, literal_rows(spark, rows, MANIFEST_SCHEMA)).drop("error").orderBy("report_no")
+    manifest = revision.replace(MANIFEST, literal_rows(spark, rows, MANIFEST_SCHEMA))
+    revision.publish()
+    return manifest.drop("error").orderBy("report_no")
 
 
-def _run(report: Report, warehouse: Warehouse, target: Warehouse) -> tuple[str, int | None, str | None]:
+def _run(report: Report, warehouse: Warehouse, revision: Revision) -> tuple[str, int | None, str | None]:
     """Write one report, and return its status, row count and error."""
     try:
-        row_count = target.write(report.__name__, report(warehouse.spark, warehouse.location)).count()
+        row_count = revision.replace(report.__name__, report(warehouse.spark, warehouse)).count()
     except Exception as error:
         log.exception("report %s failed", report.__name__)
+        revision.withdraw(report.__name__)
         return "failed", None, str(error)
     return "ok" if row_count else "empty", row_count, None

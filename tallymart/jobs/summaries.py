@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,36 +10,45 @@ from pyspark.sql.types import StructType
 
 from tallymart.functions import money, periods
 from tallymart.operators.grouping import summarize
+from tallymart.operators.lineage import materialize, release
 from tallymart.plans import estimates, rfm
-from tallymart.sources.schemas import CUSTOMERS, PRODUCTS, SALES, TIMESTAMP
-from tallymart.sources.warehouse import Warehouse
+from tallymart.sources.schemas import CUSTOMERS, MONTHLY_KPIS, PRODUCTS, SALES, TIMESTAMP
+from tallymart.sources.warehouse import Revision, Warehouse, stored_month
 
-KPI_TABLE = "monthly_kpis"
 KPI_PROGRESS = "monthly_kpis_progress"
 RFM_SCORES = "rfm_scores"
 CUSTOMER_SKETCHES = "daily_customer_sketches"
 
-_PROGRESS_SCHEMA = StructType().add("posted_through", TIMESTAMP)
+# One row per sales file and month in it: its last posting, and the moment before which postings were counted.
+_PROGRESS = "file string, month string, last_posted_at timestamp_ntz, counted_before timestamp_ntz"
+# A file that is rewritten under its old name counts as another file.
+_FILE = "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_millis(_metadata.file_modification_time))"
 
 
-def refresh_monthly_kpis(sales: DataFrame, target: Warehouse) -> DataFrame:
-    """Bring the stored KPI table up to date with the rows posted since the last call, and return it.
+def refresh_monthly_kpis(source: Warehouse, target: Warehouse, posted_before: date = date.max) -> DataFrame:
+    """Bring the stored KPI table up to date with the sales posted before a day, and return it.
 
-    Distinct counts do not add up, so the months that new rows touch are computed afresh and replace their
-    partitions. Progress is recorded afterwards; a stop in between only repeats that replacement. Rows are
-    expected to appear in `sales` in the order of their `posted_at`.
+    Progress is recorded per sales file, so rows may arrive with any posting time, and may also be removed. Distinct
+    counts do not add up, so the months of files that came or went are computed afresh, from just their partitions
+    if the sales have any. Table and progress are published together, and an earlier day takes nothing back.
     """
-    done = _posted_through(target)
-    new_rows = sales.where(F.col("posted_at") > _timestamp(done)) if done else sales
-    last_postings = dict(new_rows.groupBy(periods.month_start()).agg(F.max("posted_at")).collect())
-    posted_through = _timestamp(max(last_postings.values(), default=done))
-
-    lines = sales.where(_in_months(last_postings) & (F.col("posted_at") <= posted_through))
-    stored = target.write_partitions(KPI_TABLE, _kpis(lines), ["month"])
-    if last_postings:
-        progress = target.spark.range(1, numPartitions=1).select(posted_through.alias("posted_through"))
-        target.append(KPI_PROGRESS, progress)
-    return stored
+    source.verify(SALES)
+    known = target.read_if_present(KPI_PROGRESS, StructType.fromDDL(_PROGRESS))
+    reached = known.agg(F.greatest(F.max("counted_before"), _timestamp(posted_before))).first()[0]
+    limit = _timestamp(reached)
+    files = materialize(_sales_files(source, known))
+    was_held_back = (F.col("counted_before") < limit) & (F.col("last_posted_at") >= F.col("counted_before"))
+    stale = files.where(~F.col("is_present") | F.isnull("counted_before") | was_held_back)
+    months = [month for (month,) in stale.select("month").distinct().collect()]
+
+    if months or not target.is_published(MONTHLY_KPIS):
+        revision = Revision(target)
+        kpis = _kpis(source.read(SALES, months).where(F.col("posted_at") < limit))
+        revision.replace_months(MONTHLY_KPIS, kpis, months)
+        revision.replace(KPI_PROGRESS, files.where("is_present").withColumn("counted_before", limit).drop("is_present"))
+        revision.publish()
+    release(files)
+    return target.table(MONTHLY_KPIS).drop("first_day")
 
 
 def monthly_kpis_incremental(
@@ -48,25 +56,31 @@ def monthly_kpis_incremental(
 ) -> DataFrame:
     """Keep the monthly KPI table current over two batches of postings; `refreshed` marks the second's months."""
     sources = Warehouse(spark, source)
-    target = sources.output(output, "monthly-kpis")
-    sales = sources.read(SALES)
-    boundary = _timestamp(second_batch_from)
-    refresh_monthly_kpis(sales.where(F.col("posted_at") < boundary), target)
-    stored = refresh_monthly_kpis(sales, target)
-    return stored.withColumn("refreshed", F.col("last_posted_at") >= boundary).drop("last_posted_at")
-
-
-def _in_months(months: Collection[date | None]) -> Column:
-    """Whether a line is dated in one of the months, None meaning undated. The lower bound reaches the scan."""
-    starts = [month for month in months if month]
-    dated = (F.col("invoice_date") >= min(starts, default=None)) & periods.month_start().isin(starts)
-    return dated | F.isnull("invoice_date") if None in months else dated
+    target = sources.output(output, "monthly-kpis", in_place=True)
+    refresh_monthly_kpis(sources, target, second_batch_from)
+    stored = refresh_monthly_kpis(sources, target)
+    refreshed = F.col("last_posted_at") >= _timestamp(second_batch_from)
+    return stored.withColumn("refreshed", refreshed).drop("last_posted_at")
+
+
+def _sales_files(source: Warehouse, known: DataFrame) -> DataFrame:
+    """The progress rows and whether their file still `is_present`, with rows for the new files, not yet counted."""
+    modified = F.col("_metadata.file_modification_time")
+    listing = source.spark.read.format("binaryFile").load(source.paths(SALES.name))
+    present = listing.select(F.expr(_FILE).alias("file"), F.unix_millis(modified).alias("modified"))
+    oldest_new = present.join(known, "file", "left_anti").agg(F.min("modified")).first()[0]
+    # Spark applies a filter on file metadata to its list of files, so the older ones are not opened.
+    recent = source.read(SALES).where(modified >= F.timestamp_millis(F.lit(oldest_new).cast("long")))
+    surveyed = recent.groupBy(F.expr(_FILE).alias("file"), stored_month("invoice_date").alias("month"))
+    new = surveyed.agg(F.max("posted_at").alias("last_posted_at")).join(known, "file", "left_anti")
+    files = known.unionByName(new, allowMissingColumns=True).join(present, "file", "left")
+    return files.withColumn("is_present", F.isnotnull("modified")).drop("modified")
 
 
 def _kpis(lines: DataFrame) -> DataFrame:
     months = summarize(
-        lines.withColumn("month", periods.month_start()),
-        ["month"],
+        lines.withColumn("first_day", periods.month_start()),
+        ["first_day"],
         {
             "revenue": money.total("line_total"),
             "gross_profit": money.total(money.LINE_PROFIT),
@@ -74,18 +88,12 @@ def _kpis(lines: DataFrame) -> DataFrame:
         },
         distinct={"orders": "invoice_id", "active_customers": "customer_id", "products_sold": "product_id"},
     )
-    return months.withColumn("month", periods.month_label("month"))
-
-
-def _posted_through(target: Warehouse) -> datetime | None:
-    if not target.has(KPI_PROGRESS):
-        return None
-    return target.read_as(KPI_PROGRESS, _PROGRESS_SCHEMA).agg(F.max("posted_through")).first()[0]
+    return months.select(periods.month_label("first_day").alias("month"), "*")
 
 
-def _timestamp(moment: date | None) -> Column:
+def _timestamp(moment: date) -> Column:
     """A literal without a zone; `lit` would read a datetime in the machine's zone."""
-    return F.lit(moment and moment.isoformat()).cast(TIMESTAMP)
+    return F.lit(moment.isoformat()).cast(TIMESTAMP)
 
 
 def rfm_segment_summary(

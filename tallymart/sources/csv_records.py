@@ -6,6 +6,7 @@ not be guessed, so records are checked here with Spark's string functions and a
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,11 +15,26 @@ from pyspark.sql import types as T
 
 from tallymart.operators.joins import lookup
 from tallymart.operators.lineage import materialize
-from tallymart.sources.schemas import CSV_LINES, Table
+from tallymart.sources import folders
+from tallymart.sources.schemas import BUDGET, CSV_LINES, CUSTOMERS, MASTER_CSV_LINES, PRODUCTS, REPS, SALES, Table
 from tallymart.sources.warehouse import Warehouse, WarehouseError
 
 ORIGIN = ["file_name", "line_no"]
 
+# What the records of each kind of file hold. Those of sales have no posting time.
+DATASETS = {
+    "customer": CUSTOMERS,
+    "product": PRODUCTS,
+    "rep": REPS,
+    "budget": BUDGET,
+    "sales": dataclasses.replace(
+        SALES, columns={name: kind for name, kind in SALES.columns.items() if name != "posted_at"}
+    ),
+}
+
+_MASTER_DATA = ("customer", "rep")
+_EXTENSIONS = (".csv", ".csv.gz")
+
 # A quoted or plain field with the comma after it. Possessive quantifiers keep long lines linear.
 _FIELD = r'("(?:[^"]++|"")*+"|[^",]*+),'
 
@@ -30,22 +46,30 @@ _FORMATS = {
 }
 
 
-def delivered_lines(source: Warehouse, dataset: str, table: Table) -> DataFrame:
-    """The `file_name`, `line_no` and `line` of a delivery, headers included.
+def delivered_lines(source: Warehouse, *datasets: str) -> dict[str, DataFrame]:
+    """The `file_name`, `line_no` and `line` of each of some `DATASETS` in a delivery, headers included.
 
-    They come from the source's `csv_lines` table if it has one. Otherwise the source is a folder of CSV
-    files, all of which must be deliveries for `table`.
+    They come from the source's tables of lines if it has any. Otherwise the source is a folder of CSV files,
+    each of which must start with the header of one of these datasets.
     """
-    if source.has(CSV_LINES.name):
-        return source.read(CSV_LINES).where(F.col("dataset") == dataset).drop("dataset")
-    lines = read_numbered_lines(source.spark, source.location)
-    _verify_headers(lines, list(table.columns))
-    return lines
+    if source.has(CSV_LINES.name) or source.has(MASTER_CSV_LINES.name):
+        tables = {name: source.read(MASTER_CSV_LINES if name in _MASTER_DATA else CSV_LINES) for name in datasets}
+    else:
+        tables = dict.fromkeys(datasets, _with_datasets(read_numbered_lines(source.spark, source.location), datasets))
+    return {name: lines.where(F.col("dataset") == name).drop("dataset") for name, lines in tables.items()}
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Number the lines of a folder's CSV files from 1, while many tasks read the splits of a large file."""
-    text = spark.read.text(folder, pathGlobFilter="*.{csv,csv.gz}")
+    """Number the lines of a folder's CSV files from 1, while many tasks read the splits of a large file.
+
+    The extension is `.csv` or `.csv.gz`, in any case. So that no part of a delivery is passed over unnoticed, any
+    other file or subfolder is an error, unless its name starts with a dot or, like `_SUCCESS`, an underscore.
+    """
+    names = [name for name in folders.names_in(spark, folder) if not name.startswith(".")]
+    # Spark does not read a file whose name starts with an underscore, even if it is a CSV file.
+    if unread := [name for name in names if name.lower().endswith(_EXTENSIONS) == name.startswith("_")]:
+        raise WarehouseError(f"the delivery in {folder} has entries that would not be read: {', '.join(unread)}")
+    text = spark.read.text(folder)
     lines = materialize(
         text.selectExpr(
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
@@ -63,19 +87,22 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lookup(lines, shifts, ["file_name", "split"]).selectExpr("file_name", "position + shift AS line_no", "line")
 
 
-def parse_records(lines: DataFrame, table: Table, required: Sequence[str] = ()) -> DataFrame:
+def parse_records(lines: DataFrame, table: Table) -> DataFrame:
     """Add the table's typed columns, with defaults, to every line after a header.
 
     Empty fields are null and nothing is trimmed. `reason` is null for a good record, and otherwise names
-    its first fault.
+    its first fault: of form, a missing key or required value, or a value that is not allowed.
     """
     values = {name: F.nullif(F.get("fields", index), F.lit("")) for index, name in enumerate(table.columns)}
     typed = {name: _typed(name, kind) for name, kind in table.columns.items() if type(kind) in _FORMATS}
+    # The key of the budget is only its grain, and may have nulls.
+    required = () if table is BUDGET else (*table.key, *table.required)
     reason = F.coalesce(
         F.when(F.isnull("fields"), "wrong quoting"),
         F.when(F.size("fields") != len(table.columns), "wrong number of fields"),
         *[F.when(F.isnull(name) & values[name].isNotNull(), f"invalid {name}") for name in typed],
         *[F.when(F.isnull(name), f"missing {name}") for name in required],
+        *[F.when(~F.col(name).isin(*allowed), f"invalid {name}") for name, allowed in table.allowed.items()],
     )
     records = (
         lines.where("line_no != 1")
@@ -104,11 +131,14 @@ def _typed(name: str, kind: T.DataType) -> Column:
     return F.when(text.rlike(_FORMATS[type(kind)]), text.try_cast(kind))
 
 
-def _verify_headers(lines: DataFrame, columns: Sequence[str]) -> None:
-    """Fields are read by position, so a file with other columns would load as wrong values."""
-    headers = lines.where("line_no = 1")
+def _with_datasets(lines: DataFrame, datasets: Sequence[str]) -> DataFrame:
+    """Tell each file's dataset by its header. Fields are read by position, so any other header is an error."""
+    expected = {name: list(DATASETS[name].columns) for name in datasets}
+    matches = [F.when(_fields(F.col("line")) == F.lit(columns), name) for name, columns in expected.items()]
+    headers = materialize(lines.where("line_no = 1").withColumn("dataset", F.coalesce(*matches)))
     if headers.isEmpty():
-        raise WarehouseError("the source holds neither a csv_lines table nor CSV files")
-    wrong = headers.where(~_fields(F.col("line")).eqNullSafe(F.lit(list(columns)))).first()
-    if wrong:
-        raise WarehouseError(f"{wrong.file_name} should start with {','.join(columns)!r}, not {wrong.line!r}")
+        raise WarehouseError("the source holds neither tables of CSV lines nor CSV files")
+    if wrong := headers.where("dataset IS NULL").first():
+        choices = " or ".join(repr(",".join(columns)) for columns in expected.values())
+        raise WarehouseError(f"{wrong.file_name} should start with {choices}, not {wrong.line!r}")
+    return lookup(lines, headers.select("file_name", "dataset"), "file_name")

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -39,6 +39,33 @@ def is_same(spark: SparkSession, path: str, other: str) -> bool:
     return resolved(path) == resolved(other)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's files and, with a closing slash, subfolders; none if it does not exist."""
+    file_system, hadoop_path = _locate(spark, folder)
+    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
+    return sorted(entry.getPath().getName() + "/" * entry.isDirectory() for entry in entries)
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    return [name.removesuffix("/") for name in names_in(spark, folder) if name.endswith("/")]
+
+
+def change_mark(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The time of the last change and the size, which tell a rewritten file or folder from the earlier one."""
+    file_system, hadoop_path = _locate(spark, path)
+    status = file_system.getFileStatus(hadoop_path)
+    return status.getModificationTime(), status.getLen()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, hadoop_path = _locate(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file, which appears whole or not at all. An existing file is an error."""
     file_system, target = _locate(spark, path)
@@ -87,5 +114,12 @@ def _local_folder() -> str:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    path_class, configuration = _hadoop(spark)
+    hadoop_path = path_class(path)
+    return hadoop_path.getFileSystem(configuration), hadoop_path
+
+
+@functools.lru_cache(maxsize=4)
+def _hadoop(spark: SparkSession) -> tuple[JavaClass, JavaObject]:
+    """Looking these up takes a call to the JVM for each part of the name."""
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()

@@ -180,5 +180,12 @@ CSV_LINES = Table(
     key=("file_name", "line_no"),
 )
 
+MASTER_CSV_LINES = Table("master_csv_lines", CSV_LINES.columns, CSV_LINES.key)
+
+MONTHLY_KPIS = "monthly_kpis"
+
+# The tables that are published in a folder per month, with the day that decides it.
+PARTITION_DAYS = {SALES.name: "invoice_date", MONTHLY_KPIS: "first_day"}
+
 # The tables of the star that are delivered; the calendar is generated.
 STAR_SOURCES = (CUSTOMERS, PRODUCTS, REPS, SALES, BUDGET)

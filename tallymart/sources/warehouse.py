@@ -2,71 +2,128 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 import secrets
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymart.functions import periods
 from tallymart.sources import folders
 from tallymart.sources.calendar import calendar
-from tallymart.sources.schemas import CALENDAR, Table
+from tallymart.sources.literals import literal_rows
+from tallymart.sources.releases import MONTH, UNDATED, VERSIONS, WRITE, Release, Version, month_of
+from tallymart.sources.schemas import CALENDAR, PARTITION_DAYS, Table
 
 log = logging.getLogger(__name__)
 
 
 class WarehouseError(Exception):
-    """A table is missing or differs from its declaration, or a folder cannot be used."""
+    """A table is missing, unfinished or differs from its declaration, or a folder cannot be used."""
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """A folder that holds each table as `<name>.parquet`, either one file or a folder of files."""
+    """A folder of tables. Each is either published, see `Revision`, or plain: a file or folder `<name>.parquet`.
 
-    spark: SparkSession
-    location: str
+    An instance keeps to the release that it first saw or last published, so the tables it reads fit together.
+    """
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark, self.location = spark, location
+
+    @functools.cached_property
+    def release(self) -> Release:
+        return Release.newest(self.spark, self.location)
 
     def path(self, name: str) -> str:
+        """Where the plain table of this name lies."""
         return f"{self.location}/{name}.parquet"
 
+    def versions_path(self, name: str) -> str:
+        return f"{self.location}/{VERSIONS}/{name}"
+
+    def paths(self, name: str, months: Collection[str] | None = None) -> list[str]:
+        """The files or folders of a table, without those that are known to hold none of the `months`."""
+        if not self.is_published(name):
+            return [self.path(name)]
+        listed = self.release.tables[name].folders
+        wanted = [folder for folder in listed if months is None or month_of(folder) in ("", *months)]
+        return [f"{self.versions_path(name)}/{folder}" for folder in wanted]
+
     def has(self, name: str) -> bool:
-        return folders.exists(self.spark, self.path(name))
+        return self.is_published(name) or folders.exists(self.spark, self.path(name))
+
+    def is_published(self, name: str) -> bool:
+        return name in self.release.tables
 
     def is_complete(self, name: str) -> bool:
         """Whether the last `write` of a table ran to its end."""
-        return folders.exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        return self.is_published(name) or folders.exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
-    def read(self, table: Table) -> DataFrame:
-        """Read a table with its declared schema. A folder without a calendar has the standard one."""
+    def read(self, table: Table, months: Collection[str] | None = None) -> DataFrame:
+        """Read a table after `verify`, if asked only the rows whose `stored_month` is one of `months`.
+
+        A folder without a calendar has the standard one.
+        """
         if table is CALENDAR and not self.has(table.name):
             return calendar(self.spark)
-        return self.read_as(table.name, table.schema)
+        self.verify(table)
+        rows = self.read_as(table.name, table.schema, months)
+        return rows if months is None else rows.where(_in_months(PARTITION_DAYS[table.name], months))
 
-    def read_as(self, name: str, schema: StructType) -> DataFrame:
-        """Read exactly the columns of `schema`, in its order, however the table is partitioned."""
-        stored = self.spark.read.schema(schema).parquet(self.path(name))
+    def read_as(self, name: str, schema: StructType, months: Collection[str] | None = None) -> DataFrame:
+        """Read exactly the columns of `schema`, in its order, from the `paths` of a table."""
+        paths = self.paths(name, months)
+        if not paths:
+            return literal_rows(self.spark, [], schema.toDDL())
+        stored = self.spark.read.schema(schema).parquet(*paths)
         return stored if stored.columns == schema.names else stored.select(schema.names)
 
+    def read_if_present(self, name: str, schema: StructType) -> DataFrame:
+        """Like `read_as`, but a table that was never written is empty."""
+        return self.read_as(name, schema) if self.has(name) else literal_rows(self.spark, [], schema.toDDL())
+
+    def table(self, name: str) -> DataFrame:
+        """Read any table, such as a job's result, with the columns that it was stored with."""
+        if self.is_published(name):
+            return self.read_as(name, StructType.fromDDL(self.release.tables[name].schema))
+        return self.spark.read.parquet(self.path(name))
+
     def verify(self, *tables: Table) -> None:
-        """Raise `WarehouseError` naming every missing table and every missing or mistyped column."""
+        """Raise `WarehouseError` naming every missing or unfinished table and every missing or mistyped column."""
         problems = [problem for table in tables for problem in self._problems(table)]
         if problems:
             raise WarehouseError(f"cannot use the tables in {self.location}: {'; '.join(problems)}")
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the contents of a table, and return it as stored."""
-        return self._overwrite(name, rows, partition_by, "static")
+        """Replace the contents of a table, and return it as stored. Rows that fail leave the old ones in place.
+
+        A published table is replaced at once. For a plain one the rows are computed first and then copied in,
+        and `read` refuses the table until that is done.
+        """
+        if self.is_published(name):
+            revision = Revision(self)
+            revision.replace(name, rows)
+            revision.publish()
+            return self.read_as(name, rows.schema)
+        if not self.has(name):
+            return self._overwrite(name, rows, partition_by, "static")
+        scratch = folders.ScratchFolder(self.spark)
+        try:
+            return self._overwrite(name, Warehouse(self.spark, scratch.path).write(name, rows), partition_by, "static")
+        finally:
+            scratch.remove()
 
     def write_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """Replace only the partitions that occur in `rows`, and return the whole table as stored."""
+        """Replace only those partitions of a plain table that occur in `rows`, and return the whole table."""
         return self._overwrite(name, rows, partition_by, "dynamic")
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return the whole table as stored."""
+        """Add rows to a plain table, and return the whole table as stored."""
         # Writes with the same attempt id share a work folder, and one would commit what a stopped one left.
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").parquet(self.path(name))
@@ -85,27 +142,47 @@ class Warehouse:
             new_rows = rows.join(nearby, list(key), "left_anti").select(rows.columns)
         return self.append(name, new_rows)
 
-    def output(self, location: str | None, job: str) -> Warehouse:
-        """Return where a job that reads this warehouse writes: `location`, or else a new shared folder."""
+    def output(self, location: str | None, job: str, in_place: bool = False) -> Warehouse:
+        """Return where a job that reads this warehouse writes: `location`, or else a new shared folder.
+
+        Only a job that merges `in_place` may be given this warehouse itself.
+        """
         if location is None:
             location = folders.new_shared_path(self.spark, job)
-        elif folders.is_same(self.spark, location, self.location):
+        elif not in_place and folders.is_same(self.spark, location, self.location):
             raise WarehouseError(f"{job} cannot write to {location}: it would replace the tables it reads")
         log.info("%s writes to %s", job, location)
         return Warehouse(self.spark, location)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the release does not list. They can be deleted once no reader or writer is running."""
+        superseded = []
+        for name in folders.subfolders(self.spark, f"{self.location}/{VERSIONS}"):
+            root = self.versions_path(name)
+            writes = folders.subfolders(self.spark, root)
+            written = {f"{root}/{folder}" for write in writes for folder in _parts(self.spark, root, write)}
+            superseded += sorted(written - set(self.paths(name)))
+        return superseded
+
     def _overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str], scope: str) -> DataFrame:
         options = {"partitionOverwriteMode": scope, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
         rows.write.options(**options).partitionBy(*partition_by).parquet(self.path(name), mode="overwrite")
         return self.read_as(name, rows.schema)
 
     def _problems(self, table: Table) -> list[str]:
-        if not self.has(table.name):
+        path = self.path(table.name)
+        if self.is_published(table.name):
+            stored = StructType.fromDDL(self.release.tables[table.name].schema)
+        elif not self.has(table.name):
             return [f"{table.name} is missing"]
-        try:
-            found = dict(self.spark.read.parquet(self.path(table.name)).dtypes)
-        except AnalysisException as error:
-            return [f"{table.name} is unreadable ({error.getCondition()})"]
+        elif folders.exists(self.spark, f"{path}/_temporary") and not self.is_complete(table.name):
+            return [f"{table.name} is unfinished"]
+        else:
+            try:
+                stored = _stored_schema(self.spark, path, folders.change_mark(self.spark, path))
+            except AnalysisException as error:
+                return [f"{table.name} is unfinished or unreadable ({error.getCondition()})"]
+        found = {column.name: column.dataType.simpleString() for column in stored}
         return [
             f"{table.name}.{name} should be {kind.simpleString()} but is {found.get(name, 'missing')}"
             for name, kind in table.columns.items()
@@ -113,7 +190,96 @@ class Warehouse:
         ]
 
 
-def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
-    """Read several tables of one folder, in the order given."""
-    warehouse = Warehouse(spark, location)
+class Revision:
+    """Changes to several tables of the `target`, which readers see together once they are published, or never.
+
+    Tables in `PARTITION_DAYS` are stored by month. A table that the target has not published yet starts from its
+    rows in `origin`, by default the target itself. Different tables may be changed from different threads.
+    """
+
+    def __init__(self, target: Warehouse, origin: Warehouse | None = None) -> None:
+        self.target, self._origin = target, origin or target
+        self._tables = dict(target.release.tables)
+        # The warehouse as it will be, for reading what this revision has written so far.
+        self.draft = Warehouse(target.spark, target.location)
+        self.draft.release = Release(target.release.number + 1, self._tables)
+
+    def holder(self, name: str) -> Warehouse:
+        """Where a table's rows from before this revision are."""
+        return self.target if self.target.is_published(name) else self._origin
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Give a table these rows only. Like the other changes, it returns the whole table as it will be."""
+        return self._add(name, rows, [])
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        if name in self._tables:
+            return self._add(name, rows, self._tables[name].folders)
+        return self.replace(name, self._origin.read_if_present(name, rows.schema).unionByName(rows))
+
+    def replace_months(self, name: str, rows: DataFrame, months: Collection[str]) -> DataFrame:
+        """Replace some months of a partitioned table with `rows`; the other months keep their files."""
+        if name in self._tables:
+            return self._add(name, rows, [each for each in self._tables[name].folders if month_of(each) not in months])
+        is_replaced = stored_month(PARTITION_DAYS[name]).isin(list(months))
+        return self.replace(name, self._origin.read_if_present(name, rows.schema).where(~is_replaced).unionByName(rows))
+
+    def withdraw(self, name: str) -> None:
+        self._tables.pop(name, None)
+
+    def publish(self) -> None:
+        try:
+            self.draft.release.save(self.target.spark, self.target.location)
+        except FileExistsError as error:
+            raise WarehouseError(f"another job changed {self.target.location} meanwhile; run this one again") from error
+        self.target.release = self.draft.release
+
+    def _add(self, name: str, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        number, root = self.draft.release.number, self.target.versions_path(name)
+        write = f"{WRITE}=r{number}-{secrets.token_hex(6)}"
+        if day := PARTITION_DAYS.get(name):
+            # Rebalancing merges small months and splits large ones, so the number of files follows the data.
+            by_month = rows.withColumn(MONTH, stored_month(day)).hint("rebalance", MONTH)
+            by_month.sortWithinPartitions(MONTH, day).write.partitionBy(MONTH).parquet(f"{root}/{write}")
+            added = [folder for folder in _parts(rows.sparkSession, root, write) if month_of(folder)]
+            if not added and not kept:
+                # SQL over the folders needs a file to take the columns from.
+                added = [f"{write}/{MONTH}={UNDATED}"]
+                rows.limit(0).write.parquet(f"{root}/{added[0]}")
+        else:
+            rows.write.parquet(f"{root}/{write}")
+            added = [write]
+        before = self._tables.get(name)
+        grown_since = before.grown_since if before and len(kept) == len(before.folders) else number
+        self._tables[name] = Version(rows.schema.toNullable().toDDL(), [*kept, *added], grown_since)
+        return self.draft.read_as(name, rows.schema)
+
+
+def stored_month(day: str) -> Column:
+    """The month under which a row is stored: yyyy-MM, or `UNDATED`."""
+    return F.coalesce(periods.month_label(day), F.lit(UNDATED))
+
+
+def read_tables(spark: SparkSession, source: str | Warehouse, *tables: Table) -> list[DataFrame]:
+    """Read several tables of one release of a folder, in the order given."""
+    warehouse = source if isinstance(source, Warehouse) else Warehouse(spark, source)
     return [warehouse.read(table) for table in tables]
+
+
+def _in_months(day: str, months: Collection[str]) -> Column:
+    """Whether a row belongs to one of the months. The lower bound reaches the scan of an unpartitioned table."""
+    first = F.array_min(F.lit([month for month in months if month != UNDATED]).cast("array<date>"))
+    dated = (F.col(day) >= first) & stored_month(day).isin(list(months))
+    return dated | F.isnull(day) if UNDATED in months else dated
+
+
+def _parts(spark: SparkSession, root: str, write: str) -> list[str]:
+    """The month folders of one write, or else the write's own folder."""
+    months = [name for name in folders.subfolders(spark, f"{root}/{write}") if name.startswith(f"{MONTH}=")]
+    return [f"{write}/{month}" for month in months] or [write]
+
+
+@functools.lru_cache(maxsize=256)
+def _stored_schema(spark: SparkSession, path: str, change_mark: tuple[int, int]) -> StructType:
+    """Reading a schema takes a Spark job, so it is remembered until the path changes."""
+    return spark.read.parquet(path).schema

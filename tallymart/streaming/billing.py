@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymart.sources.schemas import INVOICE_FEED
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming.runtime import MAX_BATCH_BYTES, read_stream, run_stream, stored_result
+from tallymart.streaming.runtime import MAX_BATCH_BYTES, read_stream, run_stream
 
 
 def stream_invoice_intake(
@@ -30,7 +30,7 @@ def stream_invoice_intake(
 
     messages = read_stream(sources, INVOICE_FEED, max_batch_bytes)
     run_stream(messages.writeStream.foreachBatch(land), target, INVOICE_FEED.name, every)
-    return hourly_intake(stored_result(target, INVOICE_FEED.name, INVOICE_FEED.schema))
+    return hourly_intake(target.read_if_present(INVOICE_FEED.name, INVOICE_FEED.schema))
 
 
 def hourly_intake(messages: DataFrame) -> DataFrame:

@@ -10,23 +10,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tallymart.operators.lineage import cached
+from tallymart.operators.grouping import first_per_group
+from tallymart.operators.lineage import cached, materialize, release
 from tallymart.sources import folders
 from tallymart.sources.literals import literal_rows
 from tallymart.sources.schemas import BIGINT, Table
-from tallymart.sources.warehouse import Warehouse
+from tallymart.sources.warehouse import Revision, Warehouse
 
 # A backlog is worked off in batches of about this much input, so that a stop loses little work.
 MAX_BATCH_BYTES = 32 * 1024**3
 
 
 def read_stream(source: Warehouse, table: Table, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """Read the files of a table as a stream, with its declared schema."""
+    """Read the files of a table as a stream, with its declared schema.
+
+    A plain table is watched for new files. A published one is read as far as its release goes, so a stream takes
+    up later releases when it is next started.
+    """
     path = source.path(table.name)
-    if folders.is_file(source.spark, path):
+    if source.is_published(table.name):
+        path = f"{source.versions_path(table.name)}/{{{','.join(source.release.tables[table.name].folders)}}}"
+    elif folders.is_file(source.spark, path):
         # The file source takes a folder or a pattern, so a single file is spelled as a pattern.
         path = source.path(f"{{{table.name}}}")
-    return source.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
+    reader = source.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(path).select(*table.columns)
+
+
+def checkpoint_name(name: str, source: Warehouse, table: Table) -> str:
+    """A stream can only follow added rows, so it starts afresh once published rows have been replaced."""
+    return f"{name}-{source.release.tables[table.name].grown_since}" if source.is_published(table.name) else name
 
 
 def run_stream(writer: DataStreamWriter, target: Warehouse, name: str, every: str | None = None) -> None:
@@ -43,11 +56,6 @@ def run_stream(writer: DataStreamWriter, target: Warehouse, name: str, every: st
         query.stop()
 
 
-def stored_result(target: Warehouse, name: str, schema: StructType) -> DataFrame:
-    """The table that a stream keeps; it is empty if no file has arrived yet."""
-    return target.read_as(name, schema) if target.has(name) else literal_rows(target.spark, [], schema.toDDL())
-
-
 @dataclass(frozen=True)
 class MergingSink:
     """Merges each micro-batch into a partitioned table exactly once, rewriting only the partitions it touches.
@@ -96,3 +104,43 @@ class MergingSink:
             return False
         staged = self.target.read_as(self._staging, StructType().add("batch_id", BIGINT)).first()
         return staged is not None and staged.batch_id == batch_id
+
+
+@dataclass(frozen=True)
+class UpsertSink:
+    """Keeps one current row per `key`, exactly once, writing only the rows that a micro-batch changes.
+
+    `merge` gets the current rows of the changed keys and the changes, and returns their new rows. These are
+    appended with the batch id, and `current_rows` takes the latest per key. After `max_folders` appends the table
+    is rewritten without the outdated rows. The last batch id is published with the rows, which exposes a replay.
+    """
+
+    target: Warehouse
+    name: str
+    key: str
+    merge: Callable[[DataFrame, DataFrame], DataFrame]
+    max_folders: int = 32
+
+    def __call__(self, changes: DataFrame, batch_id: int) -> None:
+        progress, revision = f"{self.name}_progress", Revision(self.target)
+        # A stateful stream commits its state only while the batch is read, so a replay reads it too.
+        changes = materialize(changes)
+        if batch_id == 0:
+            # A new checkpoint numbers its batches from 0 again, so nothing of an earlier one may remain.
+            revision.replace(self.name, self._numbered(changes.limit(0), changes, batch_id))
+        elif self.target.table(progress).first().batch_id != batch_id:
+            before = self.target.table(self.name).join(changes, self.key, "left_semi")
+            table = revision.append(self.name, self._numbered(current_rows(before, self.key), changes, batch_id))
+            if len(revision.draft.paths(self.name)) > self.max_folders:
+                revision.replace(self.name, first_per_group(table, [self.key], [F.desc("batch_id")]))
+        revision.replace(progress, literal_rows(changes.sparkSession, [(batch_id,)], "batch_id bigint"))
+        revision.publish()
+        release(changes)
+
+    def _numbered(self, before: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+        return self.merge(before, changes).withColumn("batch_id", F.lit(batch_id).cast(BIGINT))
+
+
+def current_rows(table: DataFrame, key: str) -> DataFrame:
+    """The latest row of each key in a table that an `UpsertSink` keeps."""
+    return first_per_group(table, [key], [F.desc("batch_id")]).drop("batch_id")

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymart.functions import labels, money, periods
 from tallymart.operators.grouping import union_all, without_nulls
@@ -17,12 +18,25 @@ from tallymart.operators.joins import lookup
 from tallymart.plans.budget import with_budget_month
 from tallymart.sources.schemas import BUDGET, PRODUCTS, REPS, SALES
 from tallymart.sources.warehouse import Warehouse
-from tallymart.streaming.runtime import MAX_BATCH_BYTES, MergingSink, read_stream, run_stream, stored_result
+from tallymart.streaming.runtime import (
+    MAX_BATCH_BYTES,
+    MergingSink,
+    UpsertSink,
+    checkpoint_name,
+    current_rows,
+    read_stream,
+    run_stream,
+)
 
 DAILY_REVENUE = "daily_revenue"
 BUDGET_ATTAINMENT = "budget_attainment"
 CUSTOMER_ACTIVITY = "customer_activity"
 
+_ACTIVITY = (
+    "customer_id string, first_purchase date, last_purchase date, total_orders bigint, total_spent decimal(38,2), "
+    "status string, status_as_of date, batch_id bigint"
+)
+
 
 def stream_daily_revenue(
     spark: SparkSession,
@@ -56,8 +70,8 @@ def stream_daily_revenue(
     posted = read_stream(sources, SALES, max_batch_bytes)
     posted = posted.select("invoice_date", "product_id", "quantity", "line_total", "cost_total")
     writer = posted.writeStream.foreachBatch(lambda batch, batch_id: sink(totals(batch), batch_id))
-    run_stream(writer, target, DAILY_REVENUE, every)
-    return stored_result(target, DAILY_REVENUE, totals(posted).schema).drop("year")
+    run_stream(writer, target, checkpoint_name(DAILY_REVENUE, sources, SALES), every)
+    return target.read_if_present(DAILY_REVENUE, totals(posted).schema).drop("year")
 
 
 def _daily_totals(parts: DataFrame) -> DataFrame:
@@ -103,8 +117,8 @@ def stream_budget_attainment(
     writer = actual.writeStream.outputMode("complete").foreachBatch(
         lambda totals, _: target.write(BUDGET_ATTAINMENT, against_budget(totals))
     )
-    run_stream(writer, target, BUDGET_ATTAINMENT, every)
-    return stored_result(target, BUDGET_ATTAINMENT, against_budget(actual).schema)
+    run_stream(writer, target, checkpoint_name(BUDGET_ATTAINMENT, sources, SALES), every)
+    return target.read_if_present(BUDGET_ATTAINMENT, against_budget(actual).schema)
 
 
 def stream_customer_activity(
@@ -117,31 +131,53 @@ def stream_customer_activity(
 ) -> DataFrame:
     """Keep each customer's first and last purchase, orders and spend current, with its churn status on `as_of`.
 
-    Each pair of customer and invoice is its own entry in the state, and counts as an order when it is first
-    seen. So no customer's state grows with its orders, and a hot customer is spread over all partitions.
-    The status is added on reading, because it changes as time passes even for customers who buy nothing.
+    Each pair of customer and invoice is its own entry in the state, and counts as an order in the batch that first
+    has it. Both aggregations reduce their rows before the shuffle, so neither a hot customer nor a hot invoice
+    loads one task. A batch writes only its customers' rows; `customer_activity` reads the table at any time.
     """
     sources = Warehouse(spark, source)
     target = sources.output(output, "customer-activity")
     lines = without_nulls(read_stream(sources, SALES, max_batch_bytes), "customer_id")
-    new_orders = without_nulls(lines, "invoice_id").select("customer_id", "invoice_id").dropDuplicates()
-    activity = (
-        union_all([lines.select("customer_id", "invoice_date", "line_total"), new_orders])
-        .groupBy("customer_id")
-        .agg(
-            F.min("invoice_date").alias("first_purchase"),
-            F.max("invoice_date").alias("last_purchase"),
-            F.count("invoice_id").alias("total_orders"),
-            money.total("line_total").alias("total_spent"),
-        )
-        # The checkpoint fixes which partition holds a customer, so the table takes the same split unshuffled.
-        .withColumn("bucket", F.spark_partition_id())
+    # The current time is one fixed value per micro-batch, and the same again when the batch is replayed.
+    new_orders = (
+        without_nulls(lines, "invoice_id")
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy("customer_id", "invoice_id")
+        .agg(F.expr("bigint(min(seen_at) = max(seen_at)) AS total_orders"))
+    )
+    purchases = lines.selectExpr(
+        "customer_id", "invoice_date AS first_purchase", "invoice_date AS last_purchase", "line_total AS total_spent"
+    )
+
+    def merge(before: DataFrame, changes: DataFrame) -> DataFrame:
+        return _with_status(_customer_totals(union_all([before, changes])), as_of)
+
+    sink = UpsertSink(target, CUSTOMER_ACTIVITY, "customer_id", merge)
+    writer = union_all([purchases, new_orders]).writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda batch, batch_id: sink(_customer_totals(batch), batch_id))
+    run_stream(writer, target, checkpoint_name(CUSTOMER_ACTIVITY, sources, SALES), every)
+    return customer_activity(spark, target.location, as_of).drop("status_as_of")
+
+
+def customer_activity(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
+    """The current row of each customer in the output folder of `stream_customer_activity`, also while that runs.
+
+    `status` is as stored, for the day in `status_as_of`. It ages even without purchases, so `as_of` judges it anew.
+    """
+    table = Warehouse(spark, folder).read_if_present(CUSTOMER_ACTIVITY, StructType.fromDDL(_ACTIVITY))
+    customers = current_rows(table, "customer_id")
+    return _with_status(customers, as_of) if as_of else customers
+
+
+def _customer_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("customer_id").agg(
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
+        F.expr("coalesce(sum(total_orders), 0) AS total_orders"),
+        money.total("total_spent").alias("total_spent"),
     )
-    sink = MergingSink(target, CUSTOMER_ACTIVITY, "bucket", _replace_customers)
-    run_stream(activity.writeStream.outputMode("update").foreachBatch(sink), target, CUSTOMER_ACTIVITY, every)
-    stored = stored_result(target, CUSTOMER_ACTIVITY, activity.schema).drop("bucket")
-    return stored.withColumn("status", labels.churn_status(periods.days_before(as_of, "last_purchase")))
 
 
-def _replace_customers(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    return stored.join(changed, "customer_id", "left_anti").unionByName(changed)
+def _with_status(customers: DataFrame, as_of: date) -> DataFrame:
+    status = labels.churn_status(periods.days_before(as_of, "last_purchase"))
+    return customers.withColumns({"status": status, "status_as_of": F.lit(as_of)})

@@ -87,6 +87,8 @@ def tables(seed: int) -> dict[str, list[Record]]:
     sales = [sale() for _ in range(400)]
     states = [attributes() for _ in range(3)]
     whole, text, number = NUMBERS[:5] + NUMBERS[5:7] + ["2147483648"], TEXTS, ["", "2.5", "-3.25", "4", *NUMBERS]
+    ids, days = ["", "c1", "C1", "plain", *CUSTOMER_IDS], DATES[:3] + DATES
+    countries, segments = ["de", "DE", '"AT"', "", "CH", "FR"], ["x", "Enterprise", "", "Privatkunde", '""', "NULL"]
     return {
         "sales": with_repeats(sales) + [record | {"posted_at": pick(TIMES)} for record in sales[:60]],
         "customers": [{"customer_id": key} | attributes() for key in CUSTOMER_IDS],
@@ -137,4 +139,10 @@ def tables(seed: int) -> dict[str, list[Record]]:
             *csv_file("header only.csv", "budget", []),
             *csv_file("sales.csv", "sales", [text, DATES, whole, text, text, text, whole, *[number] * 4, text]),
         ],
+        "master_csv_lines": [
+            *csv_file("k.csv", "customer", [ids, text, text, text, countries, text, segments, days, number]),
+            *csv_file("K.csv", "customer", [ids, text, text, text, countries, text, segments, days, number]),
+            *csv_file("reps.csv", "rep", [["", "r1", "r7", *text], text, text, text, days]),
+            *csv_file("reps header only.csv", "rep", []),
+        ],
     }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -22,8 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallymart.session import build_session
 from tallymart.sources import schemas
+from tallymart.sources.releases import MONTH
 from tallymart.sources.schemas import Table
-from tallymart.sources.warehouse import Warehouse
+from tallymart.sources.warehouse import Revision, Warehouse
 
 Record = dict[str, Any]
 
@@ -37,6 +39,7 @@ TABLES = {
     "messages": schemas.INVOICE_FEED,
     "updates": schemas.CUSTOMER_UPDATES,
     "csv_lines": schemas.CSV_LINES,
+    "master_csv_lines": schemas.MASTER_CSV_LINES,
 }
 
 
@@ -70,15 +73,16 @@ class Stop(Exception):
 
 @contextmanager
 def stopping_at(write: str, after_writing: bool = False) -> Iterator[None]:
-    """Make a writing method of `Warehouse` raise `Stop`, before or after it does its work."""
-    original = getattr(Warehouse, write)
+    """Make a writing method of `Warehouse` or else of `Revision` raise `Stop`, before or after it does its work."""
+    owner = Warehouse if hasattr(Warehouse, write) else Revision
+    original = getattr(owner, write)
 
     def stop(*args: Any) -> None:
         if after_writing:
             original(*args)
         raise Stop
 
-    with mock.patch.object(Warehouse, write, stop):
+    with mock.patch.object(owner, write, stop):
         yield
 
 
@@ -151,7 +155,15 @@ def sorted_rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def stored(spark: SparkSession, folder: object, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return Warehouse(spark, str(folder)).table(name)
+
+
+def files_by_month(spark: SparkSession, folder: str, name: str) -> dict[str, set[str]]:
+    """The current files of a table that is published by month."""
+    files = defaultdict(set)
+    for path in stored(spark, folder, name).inputFiles():
+        files[re.search(f"{MONTH}=([^/]+)", path)[1]].add(path)
+    return dict(files)
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

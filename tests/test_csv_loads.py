@@ -4,11 +4,11 @@ import gzip
 
 import pytest
 
-from tallymart.jobs import csv_loads
+from tallymart.jobs import csv_loads, deliveries
 from tallymart.sources import schemas
 from tallymart.sources.csv_records import read_numbered_lines
 from tallymart.sources.warehouse import Warehouse, WarehouseError
-from tests.support import rows, settings, sorted_rows, stored
+from tests.support import Stop, customer, line, product, rows, settings, sorted_rows, stopping_at, stored
 
 
 def deliver(path, table, *records, line_end="\n"):
@@ -17,8 +17,8 @@ def deliver(path, table, *records, line_end="\n"):
     return str(path.parent)
 
 
-def sale(invoice, day="2025-01-02"):
-    return f"{invoice},{day},20250102,c1,p1,r1,1,2.50,,2.50,1,"
+def sale(invoice, day="2025-01-02", keys="20250102,c1,p1,r1"):
+    return f"{invoice},{day},{keys},1,2.50,,2.50,1,"
 
 
 def test_every_product_record_is_loaded_or_set_aside_with_its_reason(spark, tmp_path, output):
@@ -52,13 +52,52 @@ def test_a_very_long_quoted_field_is_read_whole(spark, tmp_path):
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
     text = "".join(f"{number}\n" for number in range(1, 2001))
     (tmp_path / "plain.csv").write_text(text)
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))
-    (tmp_path / "notes.txt").write_text(text)
+    (tmp_path / "packed.CSV.GZ").write_bytes(gzip.compress(text.encode()))
+    (tmp_path / "_SUCCESS").write_text(text)
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         lines = sorted_rows(read_numbered_lines(spark, str(tmp_path)))
 
-    assert lines == [(name, n, str(n)) for name in ("packed.csv.gz", "plain.csv") for n in range(1, 2001)]
+    assert lines == [(name, n, str(n)) for name in ("packed.CSV.GZ", "plain.csv") for n in range(1, 2001)]
+
+
+def test_the_extension_may_have_any_case(spark, tmp_path):
+    deliver(tmp_path / "a.csv", schemas.SALES, sale("R-1"))
+    folder = deliver(tmp_path / "B.CSV", schemas.SALES, sale("R-2"))
+    assert sorted_rows(csv_loads.sales_csv_load(spark, folder), "file_name") == [("B.CSV",), ("a.csv",)]
+
+
+def test_entries_that_would_not_be_read_stop_the_load(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", "c.txt"):
+        deliver(tmp_path / name, schemas.SALES, sale("R-1"))
+    (tmp_path / "more").mkdir()
+    (tmp_path / "nested.csv").mkdir()
+    with pytest.raises(WarehouseError, match="would not be read: _b.csv, c.txt, more/, nested.csv/$"):
+        csv_loads.sales_csv_load(spark, str(tmp_path))
+
+
+def test_a_reused_file_name_loses_no_record(spark, tmp_path, output):
+    path = tmp_path / "sales.csv"
+    csv_loads.sales_csv_load(spark, deliver(path, schemas.SALES, sale("MON-1"), "cut"), output)
+    folder = deliver(path, schemas.SALES, sale("TUE-1"), sale("TUE-2"), sale("TUE-3"))
+    with stopping_at("publish"), pytest.raises(Stop):
+        csv_loads.sales_csv_load(spark, folder, output)
+
+    for _ in range(2):
+        loaded = csv_loads.sales_csv_load(spark, folder, output)
+        assert sorted_rows(loaded, "line_no", "invoice_id") == [(2, "MON-1"), (3, "TUE-2"), (4, "TUE-3")]
+        assert sorted_rows(stored(spark, output, schemas.SALES.quarantine), "line", "reason") == [
+            (sale("TUE-1"), csv_loads.REUSED_NAME),
+            ("cut", "wrong number of fields"),
+        ]
+
+
+def test_customers_outside_the_allowed_values_are_set_aside(spark, tmp_path, output):
+    records = ["c1,Bo,,,de,,,,", "c1,Bo,,,DE,,Retail,,", "c1,Bo,,,DE,,Enterprise,,"]
+    loaded = csv_loads.customer_csv_load(spark, deliver(tmp_path / "k.csv", schemas.CUSTOMERS, *records), output)
+    assert rows(loaded, "line_no") == [(4,)]
+    set_aside = sorted_rows(stored(spark, output, schemas.CUSTOMERS.quarantine), "reason")
+    assert set_aside == [("invalid country_code",), ("invalid segment",)]
 
 
 def test_a_file_with_other_columns_stops_the_load(spark, tmp_path):
@@ -106,3 +145,38 @@ def test_sales_loads_add_up_and_never_double_a_file(spark, tmp_path, output):
 def test_the_other_dimensions_load_the_same_way(spark, tmp_path, output, load, table, record, expected):
     load(spark, deliver(tmp_path / "rows.csv", table, record, record), output)
     assert rows(Warehouse(spark, output).read(table)) == [expected]
+
+
+def test_a_delivery_is_merged_whole_and_once(spark, warehouse, tmp_path):
+    folder = warehouse(
+        sales=[line(customer_id="gone", currency=None)],
+        customers=[customer("c1", credit_limit=5), customer("c2")],
+        products=[product("p1")],
+    )
+    deliver(tmp_path / "k.csv", schemas.CUSTOMERS, "c1,New,,,,,,,70", "c3,Cy,,,,,,,", "c3,Twice,,,,,,,9")
+    deliver(tmp_path / "v.csv", schemas.REPS, "r1,,,,")
+    deliver(tmp_path / "b.csv", schemas.BUDGET, "2025,1,,,4,", "2025,1,,,4,", "cut")
+    keys = ["20250102,c3,p1,r1", ",,,", "20250102,C3,p1,r1", "20250102,c1,p9,r1", "20250102,c1,p1,r9", "20250229,,,"]
+    delivery = deliver(tmp_path / "s.csv", schemas.SALES, *(sale("R-9", keys=each) for each in keys))
+
+    with stopping_at("publish"), pytest.raises(Stop):
+        deliveries.warehouse_delivery_load(spark, folder, folder, delivery)
+    assert [Warehouse(spark, folder).read(table).count() for table in schemas.STAR_SOURCES] == [2, 1, 0, 1, 0]
+
+    for again in (0, 1):
+        assert sorted_rows(deliveries.warehouse_delivery_load(spark, folder, folder, delivery)) == [
+            ("dim_customer", 3, 1 - again, 1 + again, 1, 3, 70),
+            ("dim_product", 0, 0, 0, 0, 1, 10),
+            ("dim_sales_rep", 1, 1 - again, again, 0, 1, None),
+            ("fact_budget", 3, 2, 0, 1, 2, 8),
+            ("fact_sales", 6, 2, 0, 4, 3, 15),
+        ]
+        assert sorted_rows(stored(spark, folder, schemas.SALES.quarantine), "line_no", "reason") == [
+            (4, "unknown customer_id"),
+            (5, "unknown product_id"),
+            (6, "unknown rep_id"),
+            (7, "unknown date_key"),
+        ]
+        assert rows(stored(spark, folder, schemas.CUSTOMERS.quarantine), "reason") == [("repeated customer_id",)]
+    merged = sorted_rows(stored(spark, folder, "dim_customer"), "customer_id", "city", "credit_limit")
+    assert merged == [("c1", None, 70), ("c2", "Au", None), ("c3", None, 0)]

@@ -1,10 +1,13 @@
 """Feeds and late postings: results do not depend on batches, order of arrival or reruns."""
 
+import os
+from datetime import date
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 
-from tallymart.jobs import customer_changes, invoices, summaries
+from tallymart.jobs import build, customer_changes, invoices, summaries
 from tallymart.sources import schemas
 from tallymart.sources.warehouse import Warehouse
 from tallymart.statements import sql_statements
@@ -13,6 +16,7 @@ from tests.support import (
     Stop,
     assert_matches_sql,
     customer,
+    files_by_month,
     line,
     message,
     product,
@@ -21,6 +25,7 @@ from tests.support import (
     stopping_at,
     stored,
     update,
+    write_file,
 )
 
 
@@ -108,40 +113,90 @@ def test_merging_the_feed_into_its_own_result_changes_nothing(spark, warehouse,
     ]
 
 
+def test_a_late_correction_does_not_revive_a_cancelled_invoice(spark, warehouse, output):
+    late = warehouse(sales=None, messages=[message(1, "correct", "R-1", [("p1", 2, 0)])], products=[product("p1")])
+    cancelled = warehouse(sales=[line()], messages=[message(2, "cancel", "R-1", None)])
+
+    assert invoices.invoice_feed_merge(spark, cancelled, late).isEmpty()
+    assert invoices.invoice_feed_merge(spark, late, output).isEmpty()
+
+
+def test_any_split_of_the_feed_gives_the_same_tables_also_after_a_stop(spark, warehouse, output, tmp_path):
+    tables = awkward.tables(seed=4)
+    feed = tables["messages"]
+    invoices.invoice_feed_merge(spark, warehouse(**tables), str(tmp_path))
+
+    invoices.invoice_feed_merge(spark, warehouse(**tables | {"messages": feed[50:]}), output)
+    with stopping_at("publish"), pytest.raises(Stop):
+        invoices.invoice_feed_merge(spark, warehouse(**tables | {"messages": feed[:30]}), output)
+    invoices.invoice_feed_merge(spark, warehouse(**tables | {"messages": feed[:60], "sales": None}), output)
+
+    for name in ("fact_sales", schemas.INVOICE_FEED.quarantine):
+        assert sorted_rows(stored(spark, output, name)) == sorted_rows(stored(spark, tmp_path, name))
+
+
+def test_a_merge_and_the_kpis_after_it_touch_only_the_changed_months(spark, warehouse, output):
+    days = ["2024-01-10", "2024-02-10", "2024-03-10", "2024-03-11", None]
+    feed = [message(1, "cancel", "R-1", None), message(2, "correct", "R-2", [("p1", 3, 0)], invoice_date="2024-04-01")]
+    sales = [line(day, invoice_id=f"R-{number}") for number, day in enumerate(days)]
+    source = warehouse(sales=sales, messages=feed, products=[product("p1")])
+    build.warehouse_build(spark, source, output)
+    summaries.refresh_monthly_kpis(Warehouse(spark, output), Warehouse(spark, output))
+    before = {name: files_by_month(spark, output, name) for name in ("fact_sales", schemas.MONTHLY_KPIS)}
+
+    invoices.invoice_feed_merge(spark, source, output)
+    # January's file is made unreadable without looking changed, which shows that the refresh never opens it.
+    (january,) = (Path(unquote(urlparse(file).path)) for file in before["fact_sales"]["2024-01"])
+    state = january.stat()
+    january.write_bytes(bytes(state.st_size))
+    os.utime(january, ns=(state.st_atime_ns, state.st_mtime_ns))
+    kpis = summaries.refresh_monthly_kpis(Warehouse(spark, output), Warehouse(spark, output))
+
+    assert sorted_rows(kpis, "month", "revenue") == [(None, 10), ("2024-01", 10), ("2024-03", 10), ("2024-04", 30)]
+    for name, files in before.items():
+        after = files_by_month(spark, output, name)
+        assert {month for month in after if after[month] == files.get(month)} == {"2024-01", "undated"}
+
+
 class TestMonthlyKpis:
     EARLY = (line("2024-01-10"), line("2024-02-10"), line(None))
-    LATE = (line("2024-02-11", posted_at="2024-06-01"), line(None, posted_at="2024-06-02"))
+    # One is posted at the same moment as the last early line, and one before all of them.
+    LATE = (line("2024-02-11", posted_at="2024-02-10"), line(None, posted_at="2023-06-02"))
     EXPECTED = ((None, 20, 1), ("2024-01", 10, 1), ("2024-02", 20, 1))
 
     @pytest.fixture
-    def refresh(self, spark, warehouse, output):
-        def run(sales):
-            lines = Warehouse(spark, warehouse(sales=sales)).read(schemas.SALES)
-            kpis = summaries.refresh_monthly_kpis(lines, Warehouse(spark, output))
+    def refresh(self, spark, tmp_path, output):
+        def run(posted_before=date.max, **arrivals):
+            for name, sales in arrivals.items():
+                write_file(tmp_path / "fact_sales.parquet" / f"{name} lines.parquet", schemas.SALES, sales)
+            source, target = Warehouse(spark, str(tmp_path)), Warehouse(spark, output)
+            kpis = summaries.refresh_monthly_kpis(source, target, posted_before)
             return tuple(sorted_rows(kpis, "month", "revenue", "orders"))
 
         return run
 
-    def test_only_touched_months_are_rewritten(self, refresh, output):
-        def files(month):
-            return set(Path(output, f"{summaries.KPI_TABLE}.parquet").glob(f"month={month}/*.parquet"))
-
-        refresh(self.EARLY)
-        january, february = files("2024-01"), files("2024-02")
-        assert refresh(self.EARLY + self.LATE) == self.EXPECTED
-        assert files("2024-01") == january
-        assert files("2024-02") != february
-
-        everything = files("*")
-        assert refresh(self.EARLY + self.LATE) == self.EXPECTED
-        assert files("*") == everything
-
-    @pytest.mark.parametrize("step", ["write_partitions", "append"])
-    def test_a_stop_neither_skips_nor_doubles_a_batch(self, refresh, step):
-        refresh(self.EARLY)
-        with stopping_at(step), pytest.raises(Stop):
-            refresh(self.EARLY + self.LATE)
-        assert refresh(self.EARLY + self.LATE) == self.EXPECTED
+    def test_only_touched_months_are_rewritten(self, spark, refresh, output):
+        refresh(early=self.EARLY)
+        before = files_by_month(spark, output, schemas.MONTHLY_KPIS)
+        assert refresh(late=self.LATE) == self.EXPECTED
+        after = files_by_month(spark, output, schemas.MONTHLY_KPIS)
+        assert after["2024-01"] == before["2024-01"]
+        assert after["2024-02"] != before["2024-02"]
+
+        assert refresh() == self.EXPECTED
+        assert files_by_month(spark, output, schemas.MONTHLY_KPIS) == after
+
+    @pytest.mark.parametrize("after_writing", [False, True])
+    def test_a_stop_neither_skips_nor_doubles_a_batch(self, refresh, after_writing):
+        refresh(early=self.EARLY)
+        with stopping_at("publish", after_writing), pytest.raises(Stop):
+            refresh(late=self.LATE)
+        assert refresh() == self.EXPECTED
+
+    def test_a_rewritten_file_is_counted_anew_and_an_earlier_day_takes_nothing_back(self, refresh):
+        assert refresh(date(2024, 2, 1), only=self.EARLY) == ((None, 10, 1), ("2024-01", 10, 1))
+        assert refresh() == ((None, 10, 1), ("2024-01", 10, 1), ("2024-02", 10, 1))
+        assert refresh(date(2024, 2, 1), only=self.EARLY[1:] + self.LATE) == self.EXPECTED[::2]
 
 
 def test_every_scored_customer_is_stored(spark, warehouse, output):

@@ -1,14 +1,17 @@
 """Views, SQL questions, the CSV export and the report run."""
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from tallymart.jobs import publishing, suite
-from tallymart.plans import queries, views
+from tallymart.jobs import build, publishing, suite
+from tallymart.operators.lineage import cached
+from tallymart.plans import queries, totals, views
 from tallymart.sources.schemas import SALES
-from tallymart.sources.warehouse import WarehouseError
+from tallymart.sources.warehouse import Warehouse, WarehouseError
 from tallymart.statements import sql_statements
+from tests import awkward
 from tests.support import assert_matches_sql, connect, customer, line, rows, sorted_rows, stored, write_file
 
 STATEMENTS = sql_statements()
@@ -34,6 +37,17 @@ def test_views_follow_their_tables_and_can_be_published_again(spark, warehouse,
     assert rows(view, "revenue") == [(20,)]
 
 
+def test_views_follow_the_releases_of_a_built_warehouse(spark, warehouse, output):
+    build.warehouse_build(spark, warehouse(), output)
+    publishing.analytics_views_publish(spark, output)
+    assert spark.table("v_sales_enriched").isEmpty()
+
+    for total in (5, 7):
+        source = warehouse(sales=[line(total=total), line(None, total)], customers=[customer("c1")])
+        build.warehouse_build(spark, source, output)
+        assert rows(spark.table("v_sales_enriched"), "revenue", "customer_city") == [(total, "Au")] * 2
+
+
 def test_a_question_may_hold_comments_semicolons_and_an_order(spark, warehouse):
     folder = warehouse(sales=[line("2024-01-01"), line("2024-02-01")])
     question = "-- newest first\nWITH m AS (SELECT month, ';{}' FROM v_monthly_kpis) SELECT * FROM m ORDER BY 1 DESC; "
@@ -71,6 +85,33 @@ def test_the_export_reads_back_unchanged_and_replaces_the_one_before(spark, ware
     assert sorted_rows(read_back, *view.columns) == sorted_rows(view)
 
 
+def test_the_export_writes_one_file_for_a_small_month_however_many_tasks_hold_it(spark, warehouse, output):
+    folder = warehouse(sales=None)
+    for number in range(6):
+        write_file(Path(folder, "fact_sales.parquet", f"{number}.parquet"), SALES, [line("2024-01-05"), line(None)])
+    publishing.enriched_sales_export(spark, folder, output)
+    assert len(list(Path(output, publishing.EXPORT_FOLDER).glob("*/*.csv"))) == 2
+
+
+def test_most_reports_need_only_the_shared_totals(spark, warehouse):
+    folder = warehouse(**awkward.tables(seed=1))
+    served = ["monthly_revenue_yoy", "quarterly_revenue_ytd", "budget_variance", "month_over_month"]
+    served += ["cohort_retention", "clv_by_segment", "rfm_segments", "churn_buckets", "top_products_per_category"]
+    served += ["country_monthly_trend", "top_cities_per_country", "segment_share_by_country"]
+    sales = Warehouse(spark, folder).read(SALES)
+
+    with ExitStack() as kept:
+        for shared in totals.SHARED:
+            kept.enter_context(cached(shared(sales))).count()
+        # Blanking the pages of the sales file, but not its footer, makes any further scan fail.
+        path = Path(folder, "fact_sales.parquet")
+        content = path.read_bytes()
+        footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+        path.write_bytes(footer.rjust(len(content), b"\0"))
+
+        assert all(getattr(queries, name)(spark, folder).collect() for name in served)
+
+
 def test_the_report_run_writes_every_result_whole(spark, awkward_folder, output):
     manifest = suite.report_suite_run(spark, awkward_folder, output).collect()
 
@@ -92,6 +133,7 @@ def test_a_failing_report_is_recorded_and_the_others_are_replaced(spark, warehou
     assert rows(manifest, "status", "row_count") == [("failed", None), ("empty", 0), ("ok", 7)]
     assert "fact_budget" in stored(spark, output, suite.MANIFEST).where("status = 'failed'").first().error
     assert stored(spark, output, "discount_impact").isEmpty()
+    assert not Warehouse(spark, output).has("budget_variance")
 
 
 def test_the_report_run_stops_without_a_warehouse(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Every query with an exact result returns what its SQL statement says, on realistic, dirty and empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from tallymart.catalog import commands
@@ -8,6 +10,7 @@ from tests.support import assert_matches_sql, settings
 
 COMMANDS = commands()
 STATEMENTS = sql_statements()
+COLUMNS = dict(entry.split(": ") for entry in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 
 every_query = pytest.mark.parametrize("name", sorted(STATEMENTS))
 
@@ -24,6 +27,9 @@ def test_on_awkward_rows_spread_over_partitions_in_another_time_zone(spark, awkw
         assert_matches_sql(COMMANDS[name](spark, awkward_folder), STATEMENTS[name], awkward_folder)
 
 
-@every_query
-def test_on_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(COMMANDS[name](spark, empty_folder), STATEMENTS[name], empty_folder)
+@pytest.mark.parametrize("name", sorted(COMMANDS))
+def test_on_empty_tables_with_the_promised_column_types(spark, empty_folder, name):
+    result = COMMANDS[name](spark, empty_folder)
+    assert ", ".join(" ".join(column) for column in result.dtypes) == COLUMNS[name]
+    if name in STATEMENTS:
+        assert_matches_sql(result, STATEMENTS[name], empty_folder)

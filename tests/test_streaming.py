@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,18 +10,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from tallymart.sources.schemas import INVOICE_FEED, SALES
-from tallymart.sources.warehouse import Warehouse
+from tallymart.sources.warehouse import Revision, Warehouse
 from tallymart.statements import sql_statements
 from tallymart.streaming import billing, sales
-from tallymart.streaming.runtime import MergingSink
+from tallymart.streaming.runtime import MergingSink, UpsertSink, current_rows
 from tests import awkward
-from tests.support import assert_matches_sql, message, sorted_rows, stopping_at, stored, write_file
+from tests.support import assert_matches_sql, line, message, sorted_rows, stopping_at, stored, write_file
 
 # Each stream with the last write that it makes for a batch.
 STREAMS = {
     sales.stream_daily_revenue: "write_partitions",
     sales.stream_budget_attainment: "write",
-    sales.stream_customer_activity: "write_partitions",
+    sales.stream_customer_activity: "publish",
     billing.stream_invoice_intake: "append",
 }
 PARTS = 4
@@ -98,3 +99,51 @@ def test_a_new_checkpoint_does_not_publish_what_an_earlier_one_staged(spark, out
     for number, batch_id in enumerate([0, 1, 0, 1]):
         sink(spark.sql(f"SELECT {number} AS id, 0 AS part"), batch_id)
     assert sorted_rows(stored(spark, output, "numbers"), "id") == [(2,), (3,)]
+
+
+def test_a_running_stream_stores_the_status_and_writes_only_changed_customers(spark, warehouse, output):
+    folder = warehouse(sales=None)
+    lines = Path(folder, "fact_sales.parquet")
+    write_file(lines / "1.parquet", SALES, [line(customer_id=f"c{number}") for number in range(500)])
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(sales.stream_customer_activity, spark, folder, output, every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_file(lines / "_arriving", SALES, [line("2025-06-20", 1, invoice_id="R-2")] * 3000 + [line()])
+            (lines / "_arriving").rename(lines / "2.parquet")
+            query.processAllAvailable()
+            current = sales.customer_activity(spark, output).where("customer_id IN ('c1', 'c2')")
+            assert sorted_rows(current, "total_orders", "total_spent", "status", "status_as_of") == [
+                (1, 10, "Churned (365+ days)", "2025-06-30"),
+                (2, 3020, "Active (0-30 days)", "2025-06-30"),
+            ]
+        finally:
+            query.stop()
+
+    assert sorted_rows(stored(spark, output, sales.CUSTOMER_ACTIVITY).groupBy("batch_id").count()) == [(0, 500), (1, 1)]
+    later = sales.customer_activity(spark, output, date(2025, 8, 1)).where("customer_id = 'c1'")
+    assert sorted_rows(later, "status") == [("Warm (31-90 days)",)]
+
+
+def test_outdated_rows_are_dropped_now_and_then(spark, output):
+    sink = UpsertSink(Warehouse(spark, output), "numbers", "id", lambda _, changes: changes, max_folders=2)
+    sizes = []
+    for batch_id, count in enumerate([3, 2, 1]):
+        sink(spark.range(count).selectExpr("id", f"{count} AS value"), batch_id)
+        sizes.append(stored(spark, output, "numbers").count())
+    assert sizes == [3, 5, 3]
+    assert sorted_rows(current_rows(stored(spark, output, "numbers"), "id")) == [(0, 1), (1, 2), (2, 3)]
+
+
+def test_a_stream_takes_up_added_releases_and_starts_afresh_after_replaced_rows(spark, warehouse, output):
+    folder = warehouse(sales=None)
+    rows = Warehouse(spark, warehouse(sales=[line(), line(None)])).read(SALES)
+    for change, revenue in (("replace", 10), ("append", 20), ("replace", 10)):
+        revision = Revision(Warehouse(spark, folder))
+        getattr(revision, change)(SALES.name, rows)
+        revision.publish()
+        assert sorted_rows(sales.stream_daily_revenue(spark, folder, output), "revenue") == [(revenue,)] * 2

@@ -5,13 +5,26 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
-from tallymart.jobs import build
-from tallymart.operators.lineage import materialize
+from tallymart.jobs import build, suite
+from tallymart.operators.lineage import materialize, release
 from tallymart.plans import queries
 from tallymart.sources import folders, schemas
-from tallymart.sources.warehouse import Warehouse, WarehouseError
-from tests.support import customer, line, product, rows, sorted_rows, stored, write_file
+from tallymart.sources.warehouse import Revision, Warehouse, WarehouseError
+from tests.support import (
+    Stop,
+    customer,
+    files_by_month,
+    line,
+    product,
+    rows,
+    sorted_rows,
+    stopping_at,
+    stored,
+    write_file,
+)
 
 
 def session_on(master, shared_folder):
@@ -36,6 +49,76 @@ def test_a_materialized_frame_is_read_from_shared_files(spark):
     assert folders.qualified(spark, copy.inputFiles()[0]).startswith(shared)
 
 
+def test_releasing_frees_only_materialized_files(spark, warehouse):
+    given = Warehouse(spark, warehouse(sales=[line()])).read(schemas.SALES)
+    copy = materialize(given)
+    files = copy.inputFiles() + given.inputFiles()
+    release(copy, given, copy)
+    assert [folders.exists(spark, file) for file in files] == [False, True]
+
+
+def test_rows_that_fail_leave_a_plain_table_as_it_was(spark, output):
+    target = Warehouse(spark, output)
+    target.write("numbers", spark.range(2))
+    with pytest.raises((PySparkException, Py4JJavaError), match="made-up failure"):
+        target.write("numbers", spark.range(2).selectExpr("bigint(raise_error('made-up failure')) AS id"))
+    assert sorted_rows(target.table("numbers")) == [(0,), (1,)]
+
+
+def test_readers_keep_their_release_and_only_one_of_two_writers_wins(spark, output):
+    def revise(count):
+        revision = Revision(Warehouse(spark, output))
+        revision.replace("numbers", spark.range(count, numPartitions=1))
+        return revision
+
+    revise(1).publish()
+    reader = Warehouse(spark, output)
+    assert reader.table("numbers").count() == 1
+    for count in range(2, 7):
+        revise(count).publish()
+    winner, loser = revise(7), revise(8)
+    winner.publish()
+    with pytest.raises(WarehouseError, match="another job"):
+        loser.publish()
+
+    assert (reader.table("numbers").count(), stored(spark, output, "numbers").count()) == (1, 7)
+    superseded = Warehouse(spark, output).superseded_folders()
+    assert len(superseded) == 7
+    assert set(superseded).isdisjoint(winner.target.paths("numbers"))
+
+
+def test_a_stopped_build_leaves_the_earlier_warehouse_or_none(spark, warehouse, output):
+    with stopping_at("publish"), pytest.raises(Stop):
+        build.warehouse_build(spark, warehouse(sales=[line()]), output)
+    with pytest.raises(WarehouseError, match="did not finish"):
+        suite.report_suite_run(spark, output)
+
+    build.warehouse_build(spark, warehouse(sales=[line()]), output)
+    damaged = warehouse(sales=None, customers=[customer("c1")])
+    write_file(Path(damaged, "fact_sales.parquet", "1.parquet"), schemas.SALES, [line(total=99)])
+    Path(damaged, "fact_sales.parquet", "2.parquet").write_text("corrupted on purpose")
+    with pytest.raises((PySparkException, Py4JJavaError), match="2.parquet"):
+        build.warehouse_build(spark, damaged, output)
+
+    assert rows(queries.executive_kpis(spark, output))[0] == ("Total Revenue", 10, "EUR")
+    assert stored(spark, output, "dim_customer").isEmpty()
+
+
+def test_reports_refuse_a_missing_column_and_an_unfinished_table(spark, warehouse):
+    folder = warehouse(sales=[line()])
+    queries.executive_kpis(spark, folder)
+    columns = {name: kind for name, kind in schemas.SALES.columns.items() if name != "cost_total"}
+    write_file(Path(folder, "fact_sales.parquet"), schemas.Table("fact_sales", columns), [])
+    with pytest.raises(WarehouseError, match="cost_total should be decimal.18,2. but is missing"):
+        queries.executive_kpis(spark, folder)
+
+    folder = warehouse(sales=None)
+    write_file(Path(folder, "fact_sales.parquet", "1.parquet"), schemas.SALES, [line()])
+    Path(folder, "fact_sales.parquet", "_temporary").mkdir()
+    with pytest.raises(WarehouseError, match="fact_sales is unfinished"):
+        suite.report_suite_run(spark, folder)
+
+
 def test_an_append_does_not_commit_what_a_stopped_one_left(spark, output):
     target = Warehouse(spark, output)
     numbers = spark.range(3, numPartitions=1)
@@ -90,10 +173,15 @@ def test_the_build_replaces_earlier_tables_and_reports_broken_constraints(spark,
     Warehouse(spark, output).verify(*schemas.STAR_SOURCES, schemas.CALENDAR)
 
 
-def test_the_build_stores_each_sales_file_in_date_order(spark, warehouse, output):
-    days = ["2024-03-01", "2024-01-01", "2024-02-01"]
-    build.warehouse_build(spark, warehouse(sales=map(line, days)), output)
-    assert rows(stored(spark, output, "fact_sales"), "invoice_date") == [(day,) for day in sorted(days)]
+def test_the_build_stores_the_sales_by_month_in_date_order(spark, warehouse, output):
+    january = ["2024-01-30", "2024-01-01", "2024-01-15"]
+    build.warehouse_build(spark, warehouse(sales=map(line, [None, "2024-03-01", *january])), output)
+
+    files = files_by_month(spark, output, "fact_sales")
+    assert {month: len(own) for month, own in files.items()} == {"2024-01": 1, "2024-03": 1, "undated": 1}
+    pruned = Warehouse(spark, output).read(schemas.SALES, ["2024-01"])
+    assert set(pruned.inputFiles()) == files["2024-01"]
+    assert rows(pruned, "invoice_date") == [(day,) for day in sorted(january)]
 
 
 def test_reports_use_a_stored_calendar(spark, warehouse):
