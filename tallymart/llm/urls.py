@@ -16,6 +16,8 @@ from tallymart.operators.lineage import release
 
 # A suffix's rate of blocking is smoothed as if it had this many more URLs with the overall rate.
 PRIOR_URLS = 20
+# The trees learn each example with the rates of the other folds; its own label in them would give the answer away.
+FOLDS = 5
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -39,7 +41,9 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The overall rate of blocking, that per `kind` and `suffix`, and the trees, unless a class had no example."""
+    """The overall rate of blocking, the trees unless a class had no example, and per `kind` and `suffix` the `rates`
+    without each fold and, last, with all.
+    """
 
     base_rate: float
     suffix_rates: DataFrame
@@ -49,7 +53,8 @@ class UrlModel:
         """Add `block_score`, the probability that the `url` should be blocked. Without trees it is the base rate."""
         if self.trees is None:
             return pages.withColumn("block_score", F.lit(self.base_rate))
-        described = _with_features(pages.select(F.struct("*").alias("row"), "url"), self.suffix_rates, self.base_rate)
+        packed = pages.select(F.struct("*").alias("row"), "url")
+        described = _with_features(packed, self.suffix_rates, self.base_rate, F.lit(FOLDS))
         score = unused_name(pages, "score")
         scored = self.trees.transform(described).select("row.*", vector_to_array("probability")[1].alias(score))
         return scored.withColumn("block_score", F.col(score)).drop(score)
@@ -94,14 +99,21 @@ def train_url_model(labelled: DataFrame, max_examples: int = 100_000, trees: int
     examples = labelled.select("url", F.col("blocked").cast("double").alias("label")).where("label IS NOT NULL")
     examples = stored(examples.distinct())
     base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
-    smoothed = (F.sum("label") + PRIOR_URLS * base_rate) / (F.count("*") + PRIOR_URLS)
-    suffixes = examples.select("label", F.posexplode(F.array(*_suffixes())).alias("kind", "suffix"))
-    suffix_rates = stored(suffixes.groupBy("kind", "suffix").agg(smoothed.alias("rate")))
+    fold = F.pmod(F.hash("url"), F.lit(FOLDS))
+
+    def rate_without(left_out: int) -> Column:
+        counted = fold != left_out
+        blocked = F.count_if(counted & (F.col("label") == 1))
+        return (blocked + PRIOR_URLS * base_rate) / (F.count_if(counted) + PRIOR_URLS)
+
+    suffixes = examples.select("url", "label", F.posexplode(F.array(*_suffixes())).alias("kind", "suffix"))
+    rates = F.array(*map(rate_without, range(FOLDS + 1))).alias("rates")
+    suffix_rates = stored(suffixes.groupBy("kind", "suffix").agg(rates))
 
     fitted = None
     if 0 < base_rate < 1:
         drawn = examples.orderBy(F.xxhash64("url"), "url", "label").limit(max_examples)
-        described = _with_features(drawn, suffix_rates, base_rate)
+        described = _with_features(drawn, suffix_rates, base_rate, fold)
         # In one partition and a fixed order, the bounded sample gives the same trees on any cluster.
         sample = stored(described.repartition(1).sortWithinPartitions("url", "label"))
         fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=3, seed=0).fit(sample)
@@ -161,10 +173,10 @@ def _suffixes() -> list[Column]:
     return [*labels, F.lower(F.regexp_extract(_path(), r"\.([0-9A-Za-z]+)$", 1))]
 
 
-def _with_features(urls: DataFrame, suffix_rates: DataFrame, base_rate: float) -> DataFrame:
+def _with_features(urls: DataFrame, suffix_rates: DataFrame, base_rate: float, fold: Column) -> DataFrame:
     features = list(lexical_features().values())
     for kind, suffix in enumerate(_suffixes()):
-        rates = suffix_rates.where(F.col("kind") == kind).select("suffix", F.col("rate").alias(f"rate{kind}"))
+        rates = suffix_rates.where(F.col("kind") == kind).select("suffix", F.col("rates").alias(f"rates{kind}"))
         urls = attach(urls.withColumn("suffix", suffix), rates, "suffix")
-        features.append(F.coalesce(f"rate{kind}", F.lit(base_rate)))
+        features.append(F.coalesce(F.get(f"rates{kind}", fold), F.lit(base_rate)))
     return urls.withColumn("features", array_to_vector(F.array(*(feature.cast("double") for feature in features))))
