@@ -36,9 +36,9 @@ class Rules:
     min_words: int = 20
     max_repeat_percent: int = 30
     low_quantile: float = 0.01
-    low_margin: float = 2.0
+    low_margin: float = 1.0
     high_quantile: float = 0.75
-    high_margin: float = 2.0
+    high_margin: float = 1.25
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
