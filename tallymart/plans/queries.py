@@ -1,7 +1,7 @@
 """The read-only analyses by name, run on the tables of a warehouse folder.
 
 Each function takes a session and the folder. `options` go to the DataFrame function of the same name, which
-documents them and the details of the result.
+documents them and the details of the result. The management reports also take an open `Warehouse` for the folder.
 """
 
 from __future__ import annotations

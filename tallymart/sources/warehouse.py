@@ -260,9 +260,9 @@ def stored_month(day: str) -> Column:
     return F.coalesce(periods.month_label(day), F.lit(UNDATED))
 
 
-def read_tables(spark: SparkSession, source: str | Warehouse, *tables: Table) -> list[DataFrame]:
+def read_tables(spark: SparkSession, location: str | Warehouse, *tables: Table) -> list[DataFrame]:
     """Read several tables of one release of a folder, in the order given."""
-    warehouse = source if isinstance(source, Warehouse) else Warehouse(spark, source)
+    warehouse = location if isinstance(location, Warehouse) else Warehouse(spark, location)
     return [warehouse.read(table) for table in tables]
 
 
