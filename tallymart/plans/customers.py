@@ -16,7 +16,7 @@ def customer_months(sales: DataFrame) -> DataFrame:
 
     However many lines a customer has, it has one row per month here, so windows per customer are small.
     """
-    return without_nulls(totals.by_customer_and_month(sales), "customer_id", "period")
+    return totals.by_customer_and_month(sales).where("customer_id IS NOT NULL AND is_dated").drop("is_dated")
 
 
 def clv_by_segment(sales: DataFrame, customers: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def country_market_share(
 
 def country_monthly_trend(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, active customers and revenue per active customer for each month and country."""
-    buyers = totals.by_customer_and_month(sales).toDF("customer_id", "month", "spend")
+    buyers = totals.by_customer_and_month(sales).selectExpr("customer_id", "period AS month", "revenue AS spend")
     return (
         lookup(buyers, customers, "customer_id")
         .groupBy("month", "country_code")

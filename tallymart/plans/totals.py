@@ -29,9 +29,9 @@ def orders_by_customer(sales: DataFrame) -> DataFrame:
 
 
 def by_customer_and_month(sales: DataFrame) -> DataFrame:
-    """The `revenue` per `customer_id` and month `period`."""
-    month = periods.month_start().alias("period")
-    return sales.groupBy("customer_id", month).agg(money.total("line_total").alias("revenue"))
+    """The `revenue` per `customer_id` and month `period`. A filter on `is_dated` reaches the scan."""
+    month = [periods.month_start().alias("period"), F.isnotnull("invoice_date").alias("is_dated")]
+    return sales.groupBy("customer_id", *month).agg(money.total("line_total").alias("revenue"))
 
 
 def by_product(sales: DataFrame) -> DataFrame:
