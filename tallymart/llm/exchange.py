@@ -56,15 +56,19 @@ def entries(batch: pa.RecordBatch, *names: str) -> Columns:
     return [flat(batch[name])[1] for name in names]
 
 
+def joined(parts: list[Columns]) -> Columns:
+    return [np.concatenate(column) for column in zip(*parts, strict=True)]
+
+
 def fold(parts: Iterable[Columns], condense: Callable[[Columns], Columns]) -> Iterator[Columns]:
     """Yield all parts condensed into one, if there are any, while holding few that are not condensed yet."""
     held: list[Columns] = []
     for part in parts:
         held.append(part)
         if _is_due(held):
-            held = [condense(_joined(held))]
+            held = [condense(joined(held))]
     if held:
-        yield condense(_joined(held))
+        yield condense(joined(held))
 
 
 def shared_keys(
@@ -94,7 +98,7 @@ def shared_keys(
         held = [[np.zeros(0, np.int64)] * 2]
 
         def condense() -> pa.RecordBatch:
-            ids, keys = _joined(held)
+            ids, keys = joined(held)
             held.clear()
             first, found = _compare_holders(ids, keys, later_only)
             held.append([ids[first], keys[first]])
@@ -145,10 +149,6 @@ def _distinct(columns: Columns) -> Columns:
     return [column[kept] for column in columns]
 
 
-def _joined(parts: list[Columns]) -> Columns:
-    return [np.concatenate(column) for column in zip(*parts, strict=True)]
-
-
 def _is_due(parts: list[Columns]) -> bool:
     """Whether enough has arrived since the first part, which is the condensed one, to condense again."""
     return sum(len(part[0]) for part in parts[1:]) >= FOLD_ENTRIES

@@ -10,7 +10,6 @@ fixed number, are also broadcast, which keeps the hot keys out of the shuffle.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import ODD, SECOND_ODD, THIRD_ODD, mix, offsets_of, owners, runs
-from tallymart.llm.exchange import Columns, bucket_count, bucket_of, deal, entries, fold
+from tallymart.llm.exchange import Columns, bucket_count, bucket_of, deal, entries, fold, joined
 from tallymart.llm.tasks import identified_texts, map_texts, stored
 from tallymart.llm.words import Words
 from tallymart.operators.grouping import union_all
@@ -35,7 +34,9 @@ UNITS = 1_000_000
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _BEGIN, _END = SECOND_ODD, THIRD_ODD
-_AS_CONTEXT = ("total", "pruned", "once", "twice", "more")
+# An n-gram's own count and, as a context: the counts of all its followers and of the unstored ones, and how many
+# of the stored ones were seen once, twice and more often.
+_FIGURES = ("count", "total", "pruned", "once", "twice", "more")
 _SUMS = ("ids", "weights", "words")
 
 
@@ -51,7 +52,7 @@ class LanguageModel:
     shards: DataFrame
     shard_count: int
 
-    def log_perplexities(self, docs: DataFrame, passes: int = 3) -> DataFrame:
+    def log_perplexities(self, docs: DataFrame, passes: int = 2) -> DataFrame:
         """Return each `doc_id` with its `log_perplexity`, in nats per word, the end of the text counted as one.
 
         The texts are read `passes` times, each time for a share of the shards, which divides the scratch space.
@@ -122,6 +123,10 @@ def _lists_schema(names: Sequence[str]) -> str:
     return ", ".join(["bucket int", *(f"{name} array<long>" for name in names)])
 
 
+def _rows_schema(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` long" for name in names)
+
+
 def _histories(words: Words, order: int) -> Columns:
     """For the start, each word and the end of every text: that token, the one before it, and so on."""
     offsets = offsets_of(words.counts + 2)
@@ -144,75 +149,101 @@ def _keys(columns: Sequence[np.ndarray]) -> np.ndarray:
     return (keys >> 1).view(np.int64)
 
 
-def _sum_equal(columns: Columns) -> Columns:
-    """Merge equal n-grams, adding up the last column."""
-    keys = _keys(columns[:-1])
+def _sum_equal(width: int, columns: Columns) -> Columns:
+    """Merge the entries that agree in the first `width` columns, adding up the others."""
+    keys = _keys(columns[:width])
     order = np.argsort(keys)
     starts, _ = runs(keys[order])
-    return [*(column[order[starts]] for column in columns[:-1]), np.add.reduceat(columns[-1][order], starts)]
+    firsts = order[starts]
+    sums = (np.add.reduceat(column[order], starts, dtype=np.int64) for column in columns[width:])
+    return [*(column[firsts] for column in columns[:width]), *sums]
+
+
+def _records(order: int, words: Columns, width: int, **figures: np.ndarray) -> Columns:
+    """Entries of a count table: the `order`, the words padded to `width` columns, and all `_FIGURES`, summed."""
+    length = len(next(iter(figures.values())))
+    orders, *summed = _sum_equal(len(words) + 1, [np.full(length, order), *words, *figures.values()])
+    zeros, given = np.zeros(len(orders), np.int64), dict(zip(figures, summed[len(words) :], strict=True))
+    padding = [zeros] * (width - len(words))
+    return [orders, *summed[: len(words)], *padding, *(given.get(name, zeros) for name in _FIGURES)]
 
 
-def _count(texts: DataFrame, order: int, passes: int, turn: int, buckets: int) -> DataFrame:
-    """The `count` of each n-gram of the highest order whose hash falls to this turn."""
-    names = [*_names(order), "count"]
+def _shortened(words: Columns, counts: np.ndarray, min_count: int) -> Columns:
+    """The `_records` that distinct n-grams add one order down: a predecessor of their end, a follower of the rest."""
+    order, kept = len(words), counts >= min_count
+    seen = {"once": kept & (counts == 1), "twice": kept & (counts == 2), "more": kept & (counts > 2)}
+    as_end = _records(order - 1, words[:-1], order, count=counts > 0)
+    as_context = _records(order - 1, words[1:], order, total=counts, pruned=counts * ~kept, **seen)
+    return _sum_equal(order + 1, joined([as_end, as_context]))
+
+
+def _count(texts: DataFrame, order: int, min_count: int, passes: int, turn: int, buckets: int) -> DataFrame:
+    """Count the n-grams of the highest order whose hash falls to this turn.
+
+    Returns the `_records` of those to be stored, of what all add one order down, and as order 0 how many have
+    each count up to four, which stands in the place of the word.
+    """
+    names, recorded = [*_names(order), "count"], ["order", *_names(order), *_FIGURES]
 
     def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         columns = _histories(Words(batch["text"]), order)
         own = np.flatnonzero(((_keys(columns) >> 31) * passes >> 32 == turn) & (columns[0].view(np.uint64) != _BEGIN))
-        counted = _sum_equal([*(column[own] for column in columns), np.ones(len(own), np.int64)])
+        counted = _sum_equal(order, [*(column[own] for column in columns), np.ones(len(own), bool)])
         yield deal(bucket_of(_keys(counted[:-1]), buckets), **dict(zip(names, counted, strict=True)))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for counted in fold((entries(batch, *names) for batch in batches), _sum_equal):
-            yield from pa.table(counted, names).to_batches(1 << 16)
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *words, counts in fold((entries(batch, *names) for batch in batches), partial(_sum_equal, order)):
+            kept, small = counts >= min_count, np.arange(1, 5)
+            own = _records(order, [column[kept] for column in words], order, count=counts[kept])
+            seen = _records(0, [small], order, count=(counts == small[:, None]).sum(axis=1))
+            records = joined([own, _shortened(words, counts, min_count), seen])
+            yield deal(bucket_of(_keys(records[: order + 1]), buckets), **dict(zip(recorded, records, strict=True)))
 
-    dealt = map_texts(texts, send, _lists_schema(names)).repartitionById(buckets, "bucket")
-    return dealt.mapInArrow(add_up, ", ".join(f"{name} long" for name in names))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in fold((entries(batch, *recorded) for batch in batches), partial(_sum_equal, order + 1)):
+            yield from pa.table(records, recorded).to_batches(1 << 16)
+
+    return (
+        map_texts(texts, send, _lists_schema(names))
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(summarize, _lists_schema(recorded))
+        .repartitionById(buckets, "bucket")
+        .mapInArrow(add_up, _rows_schema(recorded))
+    )
 
 
 def _count_all_orders(
     texts: DataFrame, order: int, min_count: int, passes: int, buckets: int
 ) -> tuple[dict[int, DataFrame], dict[int, tuple[float, ...]]]:
-    """A table of counts and the discounts for each order. Lower orders count distinct predecessors."""
-    seen: Counter[int] = Counter()
-    kept, shorter = [], []
-    for turn in range(passes):
-        counts = stored(_count(texts, order, passes, turn, buckets))
-        seen += _counts_of_counts(counts)
-        kept.append(stored(counts.where(F.col("count") >= min_count)))
-        shorter.append(stored(_sum_by_words(_shortened(counts, order, min_count), order - 1)))
-        release(counts)
-    tables = {order: stored(union_all(kept)), order - 1: stored(_sum_by_words(union_all(shorter), order - 1))}
-    release(*kept, *shorter)
-
-    discounts = {order: estimate_discounts(seen)}
+    """A table of `_FIGURES` and the discounts for each order. Lower orders count distinct predecessors."""
+    turns = [stored(_count(texts, order, min_count, passes, turn, buckets)) for turn in range(passes)]
+    records = union_all(turns)
+    tables = {
+        order: stored(records.where(F.col("order") == order)),
+        order - 1: stored(_sum_by_words(records.where(F.col("order") == order - 1), order - 1)),
+    }
+    seen = {order: records.where(F.col("order") == 0).groupBy(*_names(1)).sum("count")}
     for lower in range(order - 1, 0, -1):
-        discounts[lower] = estimate_discounts(_counts_of_counts(tables[lower]))
-        tables[lower - 1] = stored(_sum_by_words(_shortened(tables[lower].where("count > 0"), lower, 1), lower - 1))
+        seen[lower] = tables[lower].where("count BETWEEN 1 AND 4").groupBy("count").agg(F.count("*"))
+        tables[lower - 1] = stored(_one_order_down(tables[lower], lower))
+    discounts = {length: estimate_discounts(dict(counts.collect())) for length, counts in seen.items()}
+    release(*turns)
     return tables, discounts
 
 
-def _counts_of_counts(grams: DataFrame) -> Counter[int]:
-    return Counter(dict(grams.where("count BETWEEN 1 AND 4").groupBy("count").agg(F.count("*")).collect()))
-
+def _one_order_down(grams: DataFrame, order: int) -> DataFrame:
+    recorded = ["order", *_names(order), *_FIGURES]
 
-def _shortened(grams: DataFrame, order: int, min_count: int) -> DataFrame:
-    """What each n-gram adds one order down: a predecessor to its end, and a follower to its context.
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *words, counts = (column.to_numpy() for column in batch.columns)
+            yield pa.record_batch(_shortened(words, counts, 1), recorded)
 
-    A context sums its followers' counts in `total`, those of the unstored in `pruned`, and numbers the stored
-    ones that were seen `once`, `twice` and `more` often.
-    """
-    names, is_kept = _names(order), f"count >= {min_count}"
-    kinds = [f"bigint({is_kept} AND count {test})" for test in ("= 1", "= 2", "> 2")]
-    as_end = [*names[:-1], "1L", *["0L"] * len(_AS_CONTEXT)]
-    as_context = [*names[1:], "0L", "count", f"IF({is_kept}, 0L, count)", *kinds]
-    columns = zip(as_end, as_context, [*names[:-1], "count", *_AS_CONTEXT], strict=True)
-    both = grams.selectExpr("*", "explode(array(true, false)) AS is_end")
-    return both.selectExpr(*(f"IF(is_end, {end}, {context}) AS {name}" for end, context, name in columns))
+    return _sum_by_words(grams.select(*_names(order), "count").mapInArrow(shorten, _rows_schema(recorded)), order - 1)
 
 
 def _sum_by_words(grams: DataFrame, order: int) -> DataFrame:
-    return grams.groupBy(*_names(order)).agg(*(F.sum(name).alias(name) for name in ("count", *_AS_CONTEXT)))
+    return grams.groupBy(*_names(order)).agg(*(F.sum(name).alias(name) for name in _FIGURES))
 
 
 def _estimate(tables: dict[int, DataFrame], discounts: dict[int, tuple[float, ...]]) -> tuple[DataFrame, float]:
@@ -244,7 +275,7 @@ def _estimate(tables: dict[int, DataFrame], discounts: dict[int, tuple[float, ..
         discount = F.get(F.lit([0.0, *discounts[order]]), F.least("count", F.lit(3)).cast("int"))
         probability = (F.col("count") - discount) / F.col("context_total") + F.col("backed_off")
         weight = F.rint(F.log(probability / F.col("backed_off") * backoff(order)) * UNITS).cast("long")
-        frequency = F.greatest("count", "total") if "total" in grams.columns else F.col("count")
+        frequency = F.greatest("count", "total")
         levels.append(grams.withColumns({"probability": probability, "weight": weight, "frequency": frequency}))
 
     keyed = union_all(level.withColumn("key", key_of(*_names(order))) for order, level in enumerate(levels, 1))
@@ -268,10 +299,10 @@ def _find(keys: np.ndarray, known: np.ndarray, weights: np.ndarray) -> tuple[np.
     """Whether each key is in the sorted array `known`, and its weight, or else 0."""
     if len(known) == 0:
         return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
-    order, slots = np.argsort(keys), np.empty(len(keys), np.int64)
-    slots[order] = np.minimum(np.searchsorted(known, keys[order]), len(known) - 1)
-    found = known[slots] == keys
-    return found, weights[slots] * found
+    distinct, which = np.unique(keys, return_inverse=True)
+    slots = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
+    found = known[slots] == distinct
+    return found[which], (weights[slots] * found)[which]
 
 
 def _requests(
@@ -283,19 +314,20 @@ def _requests(
     """
     words, ids = Words(batch["text"]), batch["doc_id"].to_numpy()
     columns = _histories(words, order)
-    keys = np.concatenate([_keys(columns[:length]) for length in range(1, order + 1)])
-    buckets = bucket_of(keys, shards)
-    own = np.flatnonzero(buckets % passes == turn)
-    keys, buckets, rows = keys[own], buckets[own], np.tile(owners(words.counts + 2), order)[own]
-
-    found, weights = _find(keys, *frequent.value)
-    sums = np.zeros(len(ids), np.int64)
-    np.add.at(sums, rows, weights)
-    nothing = np.zeros(np.sum(~found), np.int64)
+    owner, sums, missing = owners(words.counts + 2), np.zeros(len(ids), np.int64), []
+    for length in range(1, order + 1):
+        keys = _keys(columns[:length])
+        own = np.flatnonzero(bucket_of(keys, shards) % passes == turn)
+        found, weights = _find(keys[own], *frequent.value)
+        np.add.at(sums, owner[own], weights)
+        missing.append([owner[own[~found]], keys[own[~found]]])
+
+    rows, keys = joined(missing)
+    nothing = np.zeros(len(keys), np.int64)
     yield deal(
-        np.append(buckets[~found], bucket_of(ids, -(-shards // passes)) * passes + turn),
-        ids=np.append(ids[rows[~found]], ids),
-        keys=np.append(keys[~found], np.full(len(ids), -1)),
+        np.append(bucket_of(keys, shards), bucket_of(ids, -(-shards // passes)) * passes + turn),
+        ids=np.append(ids[rows], ids),
+        keys=np.append(keys, np.full(len(ids), -1)),
         weights=np.append(nothing, sums),
         words=np.append(nothing, (words.counts + 1) * (turn == 0)),
     )
