@@ -25,6 +25,10 @@ from tallymart.operators.lineage import release
 
 # How many times more members of an undecided signature are probed in each further sweep.
 PROBE_GROWTH = 16
+# A shingle that at most this many sets hold is rare. This sharpens a bound and changes no result.
+RARE_HOLDERS = 32
+
+_MEMBER = ("node", "size", "shared", "frequent", "rare_bits")
 
 
 @dataclass(frozen=True)
@@ -118,7 +122,10 @@ def _comparable_sets(texts: DataFrame, nodes: DataFrame, width: int, threshold:
 
 
 def _signed(sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """One row per set and `signature`, with the number of `shared` shingles."""
+    """One row per set and `signature`, with the numbers of its `shared` shingles and of the `frequent` among them.
+
+    Each of the others sets one of the 64 `rare_bits`, so sets without a common bit have no rare shingle in common.
+    """
 
     @F.arrow_udf("array<long>")
     def sign(sizes: pa.Array, shingles: pa.Array, holders: pa.Array) -> pa.Array:
@@ -129,8 +136,15 @@ def _signed(sets: DataFrame, scheme: PartEnum) -> DataFrame:
         ]
         return as_lists(np.array([len(own) for own in signatures]), np.concatenate(signatures))
 
-    signed = sets.select("node", "size", F.size("shingles").cast("long").alias("shared"), "shingles", "holders")
-    return signed.select("node", "size", "shared", F.explode(sign("size", "shingles", "holders")).alias("signature"))
+    bits = f"zip_with(shingles, holders, (one, n) -> IF(n > {RARE_HOLDERS}, 0L, shiftleft(1L, int(one & 63))))"
+    described = sets.withColumns(
+        {
+            "shared": F.size("shingles").cast("long"),
+            "frequent": F.size(F.filter("holders", lambda count: count > RARE_HOLDERS)).cast("long"),
+            "rare_bits": F.expr(f"aggregate({bits}, 0L, (so_far, bit) -> so_far | bit)"),
+        }
+    )
+    return described.select(*_MEMBER, F.explode(sign("size", "shingles", "holders")).alias("signature"))
 
 
 def _connect(sets: DataFrame, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
@@ -172,22 +186,29 @@ def _with_probes(members: DataFrame, components: DataFrame, threshold: Fraction,
         F.max_by("component", F.shiftleft("weight", 32) + F.hash("component")).alias("heaviest"),
         (F.min("component") != F.max("component")).alias("is_mixed"),
     )
-    lightest = top_per_group(placed, ["signature"], ["weight", "size", "node"], count).groupBy("signature")
+    # Among equally light ones, the set with the fewest shingles of its own is likeliest to link the rest.
+    order = ["weight", F.col("size") - F.col("frequent"), "size", "node"]
+    lightest = top_per_group(placed, ["signature"], order, count).groupBy("signature")
     undecided = (
-        lightest.agg(F.collect_list(F.struct("node", "size", "shared", "component")).alias("lightest"))
+        lightest.agg(F.collect_list(F.struct(*_MEMBER, "component")).alias("lightest"))
         .join(summaries.where("is_mixed"), "signature")
         .withColumn("outsiders", F.expr("filter(lightest, probe -> probe.component != heaviest)"))
         .selectExpr("signature", "smallest", "IF(size(outsiders) > 0, outsiders, lightest) AS probes")
     )
     faced = lookup(placed.drop("weight"), undecided, "signature")
-    return faced.where(_reaches(threshold, F.col("shared"), "size", "smallest")).drop("smallest")
+    return faced.where(_reaches(threshold, F.col("shared"), F.expr("size + smallest"))).drop("smallest")
 
 
 def _candidates(faced: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of a member and a probe of another component that a bound on their intersection leaves open."""
+
+    def is_open(probe: Column) -> Column:
+        only_frequent = F.col("rare_bits").bitwiseAND(probe.rare_bits) == 0
+        most = F.when(only_frequent, F.least("frequent", probe.frequent)).otherwise(F.least("shared", probe.shared))
+        return (F.col("component") != probe.component) & _reaches(threshold, most, F.col("size") + probe.size)
+
     return (
-        faced.withColumn("probe", F.explode("probes"))
-        .where("component != probe.component")
-        .where(_reaches(threshold, F.least("shared", "probe.shared"), "size", "probe.size"))
+        faced.select("node", F.explode(F.filter("probes", is_open)).alias("probe"))
         .select(F.least("node", "probe.node").alias("first"), F.greatest("node", "probe.node").alias("second"))
         .distinct()
     )
@@ -198,12 +219,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
         pairs = lookup(pairs, sets.selectExpr(f"node AS {end}", f"size AS {end}_size", f"shingles AS {end}_set"), end)
     return (
         pairs.withColumn("common", F.size(F.array_intersect("first_set", "second_set")).cast("long"))
-        .where(_reaches(threshold, F.col("common"), "first_size", "second_size"))
+        .where(_reaches(threshold, F.col("common"), F.expr("first_size + second_size")))
         .selectExpr("first", "second", "common / (first_size + second_size - common) AS jaccard")
     )
 
 
-def _reaches(threshold: Fraction, common: Column, size: str, other_size: str) -> Column:
-    """Whether so many common shingles make sets of these sizes similar enough, in exact integers."""
+def _reaches(threshold: Fraction, common: Column, both_sizes: Column) -> Column:
+    """Whether so many common shingles make two sets with this sum of sizes similar enough, in exact integers."""
     low, high = threshold.as_integer_ratio()
-    return common * (low + high) >= (F.col(size) + F.col(other_size)) * low
+    return common * (low + high) >= both_sizes * low
