@@ -38,8 +38,7 @@ class _Pairs(NamedTuple):
 
 def frequent_pairs(items: DataFrame, min_support: int) -> DataFrame:
     """The pairs `first < second` that at least `min_support` baskets hold, with the number of those `baskets`."""
-    items = _without_rare_items(items, min_support)
-    return _find_pairs(items, _long_baskets(items), min_support).frequent.where("first < second")
+    return _frequent_pairs(items, materialize(_rows_per_item(items)), min_support).where("first < second")
 
 
 def pair_rules(items: DataFrame, min_support: int) -> DataFrame:
@@ -47,8 +46,9 @@ def pair_rules(items: DataFrame, min_support: int) -> DataFrame:
 
     `baskets` counts those that hold both, `antecedent_baskets` and `consequent_baskets` those that hold each.
     """
-    items = _without_rare_items(items, min_support)
-    counts = materialize(_find_pairs(items, _long_baskets(items), min_support).frequent)
+    item_rows = materialize(_rows_per_item(items))
+    counts = materialize(_frequent_pairs(items, item_rows, min_support))
+    release(item_rows)
     rules = counts.where("first < second").selectExpr(
         "stack(2, first, second, second, first) AS (antecedent, consequent)", "baskets"
     )
@@ -104,16 +104,18 @@ def weighted_rules(items: DataFrame, min_support: int, min_confidence: float, pr
     return rules
 
 
-def top_pairs(items: DataFrame, count: int, min_support: int = 1) -> DataFrame:
+def top_pairs(items: DataFrame, count: int, min_support: int = 1, among: DataFrame | None = None) -> DataFrame:
     """The `count` pairs in the most `baskets`, of those in at least `min_support`; ties go to the smaller items.
 
     The pairs of the most popular items show what the last place reaches at the least. That only raises the
-    support from which all pairs are then counted.
+    support from which all pairs are then counted. With `among`, only the items listed there take part.
     """
-    popular = F.broadcast(items.groupBy("item").count().orderBy(F.desc("count"), "item").limit(SEED_ITEMS))
+    item_rows = _rows_per_item(items)
+    item_rows = materialize(item_rows if among is None else item_rows.join(among, "item", "left_semi"))
+    popular = F.broadcast(item_rows.orderBy(F.desc("rows"), "item").limit(SEED_ITEMS))
     seeds = _best(_count_pairs(_pairs_in_short_baskets(items.join(popular, "item", "left_semi"))), count).collect()
     bar = max(seeds[-1].baskets, min_support) if seeds and len(seeds) == count else min_support
-    return _best(frequent_pairs(items, bar), count)
+    return _best(_frequent_pairs(items, item_rows, bar), count)
 
 
 def frequent_sets(items: DataFrame, min_support: int, max_size: int) -> DataFrame:
@@ -125,7 +127,7 @@ def frequent_sets(items: DataFrame, min_support: int, max_size: int) -> DataFram
     if max_size < 2:
         raise ValueError(f"max_size must be at least 2, not {max_size}")
     prefix: list[str] = []
-    items = _without_rare_items(items, min_support)
+    items = _without_rare_items(items, materialize(_rows_per_item(items)), min_support)
     long_baskets = _long_baskets(items)
     found = []
     while True:
@@ -144,9 +146,18 @@ def frequent_sets(items: DataFrame, min_support: int, max_size: int) -> DataFram
             long_baskets = _long_baskets(items, prefix)
 
 
-def _without_rare_items(items: DataFrame, min_support: int) -> DataFrame:
+def _rows_per_item(items: DataFrame) -> DataFrame:
+    return items.groupBy("item").agg(F.count("*").alias("rows"))
+
+
+def _without_rare_items(items: DataFrame, item_rows: DataFrame, min_support: int) -> DataFrame:
     """No pair is in more baskets than either of its items has rows."""
-    return lookup(items, items.groupBy("item").count().where(F.col("count") >= min_support), "item", "left_semi")
+    return lookup(items, item_rows.where(F.col("rows") >= min_support), "item", "left_semi")
+
+
+def _frequent_pairs(items: DataFrame, item_rows: DataFrame, min_support: int) -> DataFrame:
+    items = _without_rare_items(items, item_rows, min_support)
+    return _find_pairs(items, _long_baskets(items), min_support).frequent
 
 
 def _long_baskets(items: DataFrame, prefix: Sequence[str] = ()) -> DataFrame | None:

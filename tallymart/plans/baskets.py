@@ -23,8 +23,7 @@ def product_cross_sell(
     sales: DataFrame, products: DataFrame, min_support: int = MIN_SUPPORT, limit: int = 20
 ) -> DataFrame:
     """The names of the `limit` pairs of known products that share the most invoices."""
-    known = lookup(basket_items(sales), products.selectExpr("product_id AS item"), "item", "left_semi")
-    pairs = itemsets.top_pairs(known, limit, min_support)
+    pairs = itemsets.top_pairs(basket_items(sales), limit, min_support, products.selectExpr("product_id AS item"))
     for side, name in {"first": "product_a_name", "second": "product_b_name"}.items():
         pairs = products.selectExpr(f"product_id AS {side}", f"product_name AS {name}").join(F.broadcast(pairs), side)
     best = pairs.orderBy(F.desc("baskets"), "first", "second").limit(limit)
