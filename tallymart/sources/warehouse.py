@@ -205,8 +205,9 @@ class Revision:
         self.draft.release = Release(target.release.number + 1, self._tables)
 
     def holder(self, name: str) -> Warehouse:
-        """Where a table's rows from before this revision are."""
-        return self.target if self.target.is_published(name) else self._origin
+        """Where a table's earlier rows are. A side table, named `<table>_<purpose>`, is with its main table."""
+        is_own = any(name == table or name.startswith(f"{table}_") for table in self.target.release.tables)
+        return self.target if is_own else self._origin
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Give a table these rows only. Like the other changes, it returns the whole table as it will be."""
@@ -215,14 +216,15 @@ class Revision:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         if name in self._tables:
             return self._add(name, rows, self._tables[name].folders)
-        return self.replace(name, self._origin.read_if_present(name, rows.schema).unionByName(rows))
+        return self.replace(name, self.holder(name).read_if_present(name, rows.schema).unionByName(rows))
 
     def replace_months(self, name: str, rows: DataFrame, months: Collection[str]) -> DataFrame:
         """Replace some months of a partitioned table with `rows`; the other months keep their files."""
         if name in self._tables:
             return self._add(name, rows, [each for each in self._tables[name].folders if month_of(each) not in months])
         is_replaced = stored_month(PARTITION_DAYS[name]).isin(list(months))
-        return self.replace(name, self._origin.read_if_present(name, rows.schema).where(~is_replaced).unionByName(rows))
+        earlier = self.holder(name).read_if_present(name, rows.schema)
+        return self.replace(name, earlier.where(~is_replaced).unionByName(rows))
 
     def withdraw(self, name: str) -> None:
         self._tables.pop(name, None)
