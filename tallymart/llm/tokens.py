@@ -21,6 +21,8 @@ from tallymart.llm.words import Words
 # Token ids that a worker remembers for the words it has met, before it starts afresh; about 90 MB in all.
 REMEMBERED_IDS = 10_000_000
 
+# Words are encoded as texts of this many, which takes under half the time of a text for each.
+_WORDS_PER_TEXT = 64
 _PROBE = "One  word,\ttwo\n\nWORDS\r\nit's\x0b3\x0c4 . é"
 
 
@@ -70,7 +72,7 @@ class Encoder:
         """The number of ids of each text, and all ids one after another."""
         if not self._by_word:
             return self._encode_each(texts.fill_null("").to_pylist())
-        if len(self._ids) > REMEMBERED_IDS:
+        if self._used > REMEMBERED_IDS:
             self._forget()
         words = Words(texts)
         order = np.argsort(words.hashes)
@@ -87,7 +89,7 @@ class Encoder:
     def _forget(self) -> None:
         # The sorted hashes of the known words. A span holds where a word's ids start, and in its low half how many.
         self._hashes, self._spans = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self._ids = np.zeros(0, np.uint32)
+        self._ids, self._used = np.empty(REMEMBERED_IDS, np.uint32), 0
 
     def _learn(self, words: Words, distinct: np.ndarray) -> None:
         """Encode those of the distinct words, given in the order of their hashes, that are not known yet."""
@@ -96,10 +98,24 @@ class Encoder:
         new = self._hashes.take(slots, mode="clip") != hashes if len(self._hashes) else np.ones(len(hashes), bool)
         data, unknown = words.data.tobytes(), distinct[new]
         limits = zip(words.starts[unknown].tolist(), words.ends[unknown].tolist(), strict=True)
-        lengths, ids = self._encode_each([data[start:end].decode() for start, end in limits])
+        lengths, ids = self._encode_words([data[start:end].decode() for start, end in limits])
         self._hashes = np.insert(self._hashes, slots[new], hashes[new])
-        self._spans = np.insert(self._spans, slots[new], (len(self._ids) + offsets_of(lengths)[:-1]) << 32 | lengths)
-        self._ids = np.concatenate([self._ids, ids])
+        self._spans = np.insert(self._spans, slots[new], (self._used + offsets_of(lengths)[:-1]) << 32 | lengths)
+        if self._used + len(ids) > len(self._ids):
+            self._ids = np.append(self._ids[: self._used], ids)
+        self._ids[self._used : self._used + len(ids)] = ids
+        self._used += len(ids)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_encode_each`, for words. The offset of a token tells which word of a joined text it is from."""
+        firsts = range(0, len(words), _WORDS_PER_TEXT)
+        texts = [" ".join(words[first : first + _WORDS_PER_TEXT]) for first in firsts]
+        encoded = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+        text_starts = np.repeat(word_starts[:-1:_WORDS_PER_TEXT], np.fromiter(map(len, encoded), np.int64))
+        starts = text_starts + np.fromiter((start for each in encoded for start, _ in each.offsets), np.int64)
+        lengths = np.bincount(np.searchsorted(word_starts, starts, "right") - 1, minlength=len(words))
+        return lengths, np.fromiter(itertools.chain.from_iterable(each.ids for each in encoded), np.uint32)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
