@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import functools
 import itertools
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,6 +25,7 @@ REMEMBERED_IDS = 10_000_000
 # Words are encoded as texts of this many, which takes under half the time of a text for each.
 _WORDS_PER_TEXT = 64
 _PROBE = "One  word,\ttwo\n\nWORDS\r\nit's\x0b3\x0c4 . é"
+_ENCODERS: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 0) -> DataFrame:
@@ -38,7 +40,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048, en
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        counts, ids = _encoder(definition.value).encode(batch["text"])
+        counts, ids = _encoder(definition).encode(batch["text"])
         ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False)
         pieces = counts // length + 1
         rows, numbers = owners(pieces), places(pieces)
@@ -122,8 +124,10 @@ class Encoder:
         return np.fromiter(map(len, encoded), np.int64), np.fromiter(itertools.chain.from_iterable(encoded), np.uint32)
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """The worker's encoder, kept from task to task. Spark gives a task one core, so it starts no threads."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+def _encoder(definition: Broadcast) -> Encoder:
+    """The worker's encoder, kept from task to task until the worker turns to other work and drops the broadcast."""
+    if definition not in _ENCODERS:
+        # Spark gives a task one core, so the tokenizer should start no threads.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        _ENCODERS[definition] = Encoder(definition.value)
+    return _ENCODERS[definition]
