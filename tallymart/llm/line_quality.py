@@ -92,9 +92,9 @@ class QualityModel:
         Only `text` is read, all of it. A null or wordless text scores 0. There is no shuffle.
         """
         added = "line_quality array<float>, good_share double, score double"
-        return with_text_columns(docs, self._judge, added, "text")
+        return with_text_columns(docs, self._score_texts, added, "text")
 
-    def _judge(self, texts: pa.Array) -> dict[str, object]:
+    def _score_texts(self, texts: pa.Array) -> dict[str, object]:
         lines = Lines.of(texts)
         good = forward_backward(lines, (lines.features * self.weights).sum(axis=1), self.coupling)[0]
         share = np.minimum(lines.total(good * lines.shares), 1)

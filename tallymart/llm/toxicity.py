@@ -61,9 +61,9 @@ class ToxicityModel:
         There is no shuffle.
         """
         added = "toxic_windows array<long>, score double"
-        return with_text_columns(docs, self._judge, added, F.make_valid_utf8("text"))
+        return with_text_columns(docs, self._score_texts, added, F.make_valid_utf8("text"))
 
-    def _judge(self, texts: pa.Array) -> dict[str, object]:
+    def _score_texts(self, texts: pa.Array) -> dict[str, object]:
         counts, savings = window_savings(texts, self.toxic, self.ordinary, self.window)
         flagged = savings >= self.threshold
         log_odds = (_evidence(counts, savings, self.threshold) * self.calibration).sum(axis=1)
