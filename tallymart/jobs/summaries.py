@@ -71,8 +71,8 @@ def _sales_files(source: Warehouse, known: DataFrame) -> DataFrame:
     oldest_new = present.join(known, "file", "left_anti").agg(F.min("modified")).first()[0]
     # Spark applies a filter on file metadata to its list of files, so the older ones are not opened.
     recent = source.read(SALES).where(modified >= F.timestamp_millis(F.lit(oldest_new).cast("long")))
-    surveyed = recent.groupBy(F.expr(_FILE).alias("file"), stored_month("invoice_date").alias("month"))
-    new = surveyed.agg(F.max("posted_at").alias("last_posted_at")).join(known, "file", "left_anti")
+    by_file = recent.groupBy(F.expr(_FILE).alias("file"), stored_month("invoice_date").alias("month"))
+    new = by_file.agg(F.max("posted_at").alias("last_posted_at")).join(known, "file", "left_anti")
     files = known.unionByName(new, allowMissingColumns=True).join(present, "file", "left")
     return files.withColumn("is_present", F.isnotnull("modified")).drop("modified")
 
