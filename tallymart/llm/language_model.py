@@ -52,7 +52,7 @@ class LanguageModel:
     shards: DataFrame
     shard_count: int
 
-    def log_perplexities(self, docs: DataFrame, passes: int = 2) -> DataFrame:
+    def log_perplexities(self, docs: DataFrame, passes: int = 3) -> DataFrame:
         """Return each `doc_id` with its `log_perplexity`, in nats per word, the end of the text counted as one.
 
         The texts are read `passes` times, each time for a share of the shards, which divides the scratch space.
@@ -76,7 +76,7 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, order: int = 2, min_count: int = 5, passes: int = 4, broadcast_entries: int = 1_000_000
+    docs: DataFrame, order: int = 2, min_count: int = 5, passes: int = 5, broadcast_entries: int = 1_000_000
 ) -> LanguageModel:
     """Count the n-grams of every whole `text`, each a sentence, and estimate the model.
 
@@ -201,7 +201,7 @@ def _count(texts: DataFrame, order: int, min_count: int, passes: int, turn: int,
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in fold((entries(batch, *recorded) for batch in batches), partial(_sum_equal, order + 1)):
-            yield from pa.table(records, recorded).to_batches(1 << 16)
+            yield from pa.table(records, recorded).sort_by("order").to_batches(1 << 16)
 
     return (
         map_texts(texts, send, _lists_schema(names))
