@@ -2,8 +2,8 @@
 
 A toxic document is mostly ordinary words, so dictionaries of the most frequent content, as zstandard's own
 trainer picks it, come out alike for both classes. These are trained for contrast instead. The toxic dictionary
-holds the words that set the toxic texts apart. The ordinary one holds the stretches of ordinary text that
-resemble them, so an innocent look-alike compresses equally well with both. Neither has entropy tables, which
+holds the words and stems that set the toxic texts apart. The ordinary one holds the stretches of ordinary text
+that resemble them, so an innocent look-alike compresses equally well with both. Neither has entropy tables, which
 makes every matched byte count in full.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import string
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,8 @@ from tallymart.llm.tasks import text_slices, with_text_columns
 from tallymart.llm.words import Words
 
 MIN_MATCH = 6
+# The longest beginning of a word that is tried as a stem, in bytes. Whole words may have any length.
+MAX_STEM = 16
 DICTIONARY_BYTES = 110 << 10
 # Savings in bytes that calibration tries as the threshold for a window.
 THRESHOLDS = range(1, 9)
@@ -93,10 +95,10 @@ def train_toxicity_model(
 
 def fit_toxicity_model(examples: Examples, window: int) -> ToxicityModel:
     in_ordinary = Counter(word for words in _word_sets(examples.texts.filter(examples.labels == 0)) for word in words)
-    markers = _telling_words(examples.texts.filter(examples.labels == 1), in_ordinary)
-    entries = [b" %b " % word for word in markers]
-    look_alikes = _look_alikes(entries, (b" %b " % word for word in in_ordinary.keys() - set(markers)))
-    toxic, ordinary = (b"\0".join([bytes(8), *content, bytes(8)]) for content in (entries[::-1], look_alikes))
+    markers = _markers(examples.texts.filter(examples.labels == 1), in_ordinary)
+    known = set(markers)
+    look_alikes = _look_alikes(markers, (word for word in in_ordinary if known.isdisjoint(_beginnings(word))))
+    toxic, ordinary = (b"\0".join([bytes(8), *content, bytes(8)]) for content in (markers[::-1], look_alikes))
 
     slices = (slice(0), *text_slices(examples.texts))
     parts = [window_savings(examples.texts[rows], toxic, ordinary, window) for rows in slices]
@@ -149,42 +151,74 @@ def _plain(texts: pa.Array) -> pa.Array:
 
 
 def _word_sets(texts: pa.Array) -> Iterator[set[bytes]]:
-    return (set(text.as_py().split()) for text in _plain(texts).cast(pa.binary()))
+    """The distinct words of each text, each between two spaces."""
+    return ({b" %b " % word for word in text.as_py().split()} for text in _plain(texts).cast(pa.binary()))
 
 
-def _telling_words(toxic_texts: pa.Array, in_ordinary: Counter[bytes]) -> list[bytes]:
-    """The words that mark toxic texts, most significant first, as many as fit the dictionary.
+def _beginnings(word: bytes) -> list[bytes]:
+    """The stems of a word that are long enough for zstandard to match, and the word itself."""
+    return [*(word[:end] for end in range(MIN_MATCH, min(len(word), MAX_STEM + 1))), word]
 
-    A word is passed over if nine in ten of its texts are explained already. That keeps out the rare words which
-    only happen to stand in a much-copied toxic text.
+
+def _count_beginnings(word_counts: Mapping[bytes, int]) -> Counter[bytes]:
+    counts: Counter[bytes] = Counter()
+    for word, count in word_counts.items():
+        for beginning in _beginnings(word):
+            counts[beginning] += count
+    return counts
+
+
+def _significant(toxic_words: Mapping[bytes, int], ordinary_words: Mapping[bytes, int]) -> list[bytes]:
+    """The words and stems that toxic texts have far more often: most significant first, and then the longest."""
+    if not toxic_words or not ordinary_words:
+        return []
+    in_toxic, in_ordinary = _count_beginnings(toxic_words), _count_beginnings(ordinary_words)
+    toxic_total = sum(toxic_words.values())
+    by_chance = toxic_total / (toxic_total + sum(ordinary_words.values()))
+
+    def significance(marker: bytes) -> float:
+        counts = ((in_toxic[marker], by_chance), (in_ordinary[marker], 1 - by_chance))
+        both = in_toxic[marker] + in_ordinary[marker]
+        return sum(count * math.log(count / both / share) for count, share in counts if count)
+
+    odds = MIN_ODDS * by_chance / (1 - by_chance)
+    frequent = [marker for marker, count in in_toxic.items() if count > max(1, odds * in_ordinary[marker])]
+    # Among this many candidates, a few dozen reach this significance by chance.
+    least = math.log(len(in_toxic) / 50)
+    ranked = sorted(((significance(marker), len(marker), marker) for marker in frequent), reverse=True)
+    return [marker for score, _, marker in ranked if score > least]
+
+
+def _markers(toxic_texts: pa.Array, in_ordinary: Mapping[bytes, int]) -> list[bytes]:
+    """The words and stems that mark toxic texts, most significant first, as many as fit the dictionary.
+
+    A stem pools the evidence of its inflected and compound forms, and matches those that were never seen. No marker
+    begins with another. One is passed over if nine in ten of its texts are explained already. That keeps out the
+    rare words which only happen to stand in a much-copied toxic text.
     """
-    holders: dict[bytes, list[int]] = defaultdict(list)
+    texts_with: dict[bytes, list[int]] = defaultdict(list)
     sizes = []
     for number, words in enumerate(_word_sets(toxic_texts)):
         sizes.append(len(words))
         for word in words:
-            holders[word].append(number)
-    if not holders or not in_ordinary:
-        return []
-    by_chance = sum(sizes) / (sum(sizes) + in_ordinary.total())
+            texts_with[word].append(number)
 
-    def significance(word: bytes) -> float:
-        counts = ((len(holders[word]), by_chance), (in_ordinary[word], 1 - by_chance))
-        both = len(holders[word]) + in_ordinary[word]
-        return sum(count * math.log(count / both / share) for count, share in counts if count)
+    candidates = _significant({word: len(texts) for word, texts in texts_with.items()}, in_ordinary)
+    holders: dict[bytes, list[int]] = {marker: [] for marker in candidates}
+    for word, texts in texts_with.items():
+        for marker in holders.keys() & _beginnings(word):
+            holders[marker] += texts
 
-    odds = MIN_ODDS * by_chance / (1 - by_chance)
-    frequent = [word for word, texts in holders.items() if len(texts) > max(1, odds * in_ordinary[word])]
-    # Among this many words, a few dozen reach this significance by chance.
-    least = math.log(len(holders) / 50)
     unexplained = np.maximum(2, np.array(sizes) / WORDS_PER_MARKER)
-    chosen, room = [], DICTIONARY_BYTES
-    for score, word in sorted(((significance(word), word) for word in frequent), reverse=True):
-        if score > least and len(word) + 3 <= room and np.mean(unexplained[holders[word]] > 0) > 0.1:
-            chosen.append(word)
-            room -= len(word) + 3
-            unexplained[holders[word]] -= 1
-    return chosen
+    chosen, their_stems, room = set(), set(), DICTIONARY_BYTES
+    for marker, texts in holders.items():
+        is_new = marker not in their_stems and chosen.isdisjoint(_beginnings(marker))
+        if is_new and len(marker) < room and len(set(texts)) > 1 and np.mean(unexplained[texts] > 0) > 0.1:
+            chosen.add(marker)
+            their_stems.update(_beginnings(marker))
+            room -= len(marker) + 1
+            unexplained[texts] -= 1
+    return [marker for marker in candidates if marker in chosen]
 
 
 def _look_alikes(entries: list[bytes], ordinary_words: Iterable[bytes]) -> list[bytes]:

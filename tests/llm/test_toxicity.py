@@ -1,6 +1,7 @@
 """Compression with two dictionaries finds a few telling words in ordinary text. The insults are made up."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,23 @@ def test_held_out_documents_look_alikes_and_odd_rows(spark, tmp_path):
     assert [scored[doc_id].score for doc_id in (9000, 9001, 9002)] == [0, 0, 0]
 
 
+def test_a_stem_finds_forms_that_were_never_seen(spark, tmp_path):
+    chance = random.Random(2)
+
+    def forms(stem):
+        return [stem + "".join(chance.choices(string.ascii_lowercase, k=5)) for _ in range(3)]
+
+    planted = [forms("snivvel" if number % 4 == 0 else "snivvo") for number in range(400)]
+    assert len({form for own in planted for form in own}) == 1200
+    frame = documents(spark, tmp_path, [Doc(number, text_with(chance, own)) for number, own in enumerate(planted)])
+    marks = [(number, int(number % 4 == 0)) for number in range(300)]
+
+    model = train_toxicity_model(frame, labels(spark, tmp_path, "toxic", marks))
+
+    flagged = model.score(frame).where("doc_id >= 300 AND score >= 0.7")
+    assert sorted(row.doc_id for row in flagged.collect()) == list(range(300, 400, 4))
+
+
 def test_a_window_is_shorter_with_the_dictionary_that_knows_it():
     texts = pa.array(["what a quaxhead", None, "what a lovely morning nothing known here"])
     counts, savings = window_savings(texts, b"xxxxxxxx quaxhead xxxxxxxx", b"xxxxxxxx lovely morning xxxxxxxx", 4)
