@@ -25,6 +25,9 @@ from tallymart.operators.lineage import release
 
 # How many times more members of an undecided signature are probed in each further sweep.
 PROBE_GROWTH = 16
+# The most probes of one signature in a sweep; its other members wait for later sweeps, so no link is lost. Up to this
+# number Spark picks them before the shuffle, and a hot signature is never gathered in one task.
+MAX_PROBES = 1000
 # A shingle that at most this many sets hold is rare. This sharpens a bound and changes no result.
 RARE_HOLDERS = 32
 
@@ -158,7 +161,7 @@ def _connect(sets: DataFrame, scheme: PartEnum) -> tuple[DataFrame, DataFrame]:
     components = sets.selectExpr("node", "node AS component").limit(0)
     members = earlier = stored(_signed(sets, scheme))
     for sweep in itertools.count():
-        faced = stored(_with_probes(members, components, scheme.threshold, PROBE_GROWTH**sweep))
+        faced = stored(_with_probes(members, components, scheme.threshold, min(PROBE_GROWTH**sweep, MAX_PROBES)))
         release(earlier)
         if faced.isEmpty():
             break

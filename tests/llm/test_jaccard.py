@@ -4,10 +4,12 @@ import itertools
 import random
 from collections import Counter
 from fractions import Fraction
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from tallymart.llm import jaccard as join
 from tallymart.llm.components import components_of
 from tallymart.llm.jaccard import find_near_duplicates
 from tallymart.llm.signatures import PartEnum
@@ -101,6 +103,19 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark, tmp_path):
     assert found.links.count() < 3000
 
 
+def test_members_beyond_the_probes_of_a_sweep_are_compared_later(spark, tmp_path, monkeypatch):
+    pick = Mock(wraps=join.top_per_group)
+    monkeypatch.setattr(join, "top_per_group", pick)
+    monkeypatch.setattr(join, "MAX_PROBES", 2)
+    # All twelve are nearly similar enough, but only the two with the same ending are linked.
+    texts = [f"{numbered('all', 0, 84)} {numbered(f'pair{number // 2}-', 0, 10)} own{number}" for number in range(12)]
+
+    found = find_near_duplicates(documents(spark, tmp_path, [Doc(*own) for own in enumerate(texts)]))
+
+    assert dict(found.documents.select("doc_id", "component_id").collect()) == {n: n - n % 2 for n in range(12)}
+    assert [call.args[-1] for call in pick.call_args_list][:3] == [1, 2, 2]
+
+
 @pytest.mark.parametrize("links_per_task", [25, 1000])
 def test_components_do_not_depend_on_how_many_tasks_share_the_links(spark, links_per_task):
     nodes = random.Random(4).sample(range(-20, 70), 90)
