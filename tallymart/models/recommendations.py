@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymart.models.quality import report_quality
 from tallymart.operators import itemsets
+from tallymart.operators.dealing import PART, Deal
 from tallymart.operators.grouping import side_by_side, spread, top_per_group, union_all
 from tallymart.operators.joins import lookup
 from tallymart.operators.lineage import materialize, release
@@ -54,27 +55,46 @@ def recommend(
     owned = materialize(history.groupBy("customer_id", "product_id").agg(F.count("*").alias("purchases")))
     customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("owned")))
     popularity = materialize(_popularity(owned, customers.count()))
+    by_customer = Deal.of(owned, "customer_id")
 
     def best_unbought(candidates: DataFrame) -> DataFrame:
         unbought = (
-            union_all([candidates, owned])
-            .groupBy("customer_id", "product_id")
-            .agg(F.sum("points").alias("points"), F.count("purchases").alias("bought"))
+            by_customer.split(union_all([candidates, owned]), "product_id")
+            .groupBy("customer_id", PART, "product_id")
+            .agg(
+                F.sum("points").alias("points"),
+                F.max("popularity").alias("popularity"),
+                F.max("place").alias("place"),
+                F.count("purchases").alias("bought"),
+            )
             .where("bought = 0")
         )
-        score = F.expr(f"(points + popularity) / {_POINTS}")
-        scored = lookup(unbought, popularity, "product_id").withColumn("score", score)
-        best = top_per_group(scored, ["customer_id"], [F.desc("score"), "place"], count)
+        scored = unbought.withColumn("score", F.expr(f"(points + popularity) / {_POINTS}"))
+        # Ids tend to start alike, so sorting by their hash first saves most comparisons of text.
+        hashed = scored.withColumn("customer_hash", F.hash("customer_id"))
+        best = top_per_group(hashed, ["customer_hash", "customer_id"], [F.desc("score"), "place"], count)
         return best.select("customer_id", "rank", "product_id", "score")
 
-    without_points = ["customer_id", "product_id", "0L AS points"]
-    top_of_list = lookup(_places_to_try(customers, count), popularity, "place")
+    standing = ["place", "popularity"]
+    without_points = ["customer_id", "product_id", *standing, "0L AS points"]
+    top_of_list = lookup(_places_to_try(customers, count), _shuffled(popularity), "place")
     most_popular = materialize(best_unbought(top_of_list.selectExpr(*without_points)))
     rules = itemsets.weighted_rules(basket_items(history), min_support, min_confidence, CONFIDENCE_PRIOR)
-    by_rule = lookup(owned, rules.withColumnRenamed("antecedent", "product_id"), "product_id").selectExpr(
-        "customer_id", "consequent AS product_id", f"purchases * floor(confidence * {_POINTS}) AS points"
+    leads = lookup(rules, _shuffled(popularity.withColumnRenamed("product_id", "consequent")), "consequent")
+    by_rule = lookup(owned, _shuffled(leads.withColumnRenamed("antecedent", "product_id")), "product_id").selectExpr(
+        "customer_id", "consequent AS product_id", *standing, f"purchases * floor(confidence * {_POINTS}) AS points"
     )
-    return Offers(best_unbought(by_rule.unionByName(most_popular.selectExpr(*without_points))), most_popular)
+    by_popularity = lookup(most_popular, _shuffled(popularity), "product_id").selectExpr(*without_points)
+    return Offers(best_unbought(by_rule.unionByName(by_popularity)), most_popular)
+
+
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Have a join with this table shuffle both sides, and broadcast neither.
+
+    Spark judges a side by the size of its files. Lists of offers compress very well or are yet to be unrolled, so
+    it would take many rows per customer for a small table and gather them all in one process.
+    """
+    return table.hint("shuffle_hash")
 
 
 def _popularity(owned: DataFrame, customer_count: int) -> DataFrame:
@@ -121,7 +141,7 @@ def product_recommendations(
 
     bought_later = known.where(F.col("invoice_date") > cutoff).select("customer_id", "product_id").distinct()
     hits = [
-        offered.join(bought_later, bought_later.columns).agg(F.count_distinct("customer_id").alias(name))
+        offered.hint("merge").join(bought_later, bought_later.columns).agg(F.count_distinct("customer_id").alias(name))
         for name, offered in {"hits": stored, "most_popular_hits": offers.most_popular}.items()
     ]
     report_quality(target, RECOMMENDATIONS, side_by_side(hits, []))

@@ -91,7 +91,9 @@ def weighted_rules(items: DataFrame, min_support: int, min_confidence: float, pr
     hopeful = materialize(lookup(counted, antecedents, "antecedent").where(is_hopeful))
 
     long_items = held.where(is_long)
-    probes = lookup(long_items.withColumnRenamed("item", "antecedent"), hopeful.drop("vote", "baskets"), "antecedent")
+    # Pairs compress so well that Spark, judging by their files, would broadcast millions of them.
+    pairs = hopeful.drop("vote", "baskets").hint("shuffle_hash")
+    probes = lookup(long_items.withColumnRenamed("item", "antecedent"), pairs, "antecedent")
     found = lookup(probes, long_items.withColumnRenamed("item", "consequent"), ["basket", "consequent"], "left_semi")
     rules = materialize(
         hopeful.unionByName(found.drop("basket").withColumn("baskets", F.lit(1)))
