@@ -1,10 +1,14 @@
 """No task, and no broadcast, takes a share of the sales that grows with them. All rows are made up."""
 
+from pathlib import Path
+
 import pytest
 
+from tallymart.jobs import publishing
 from tallymart.models import recommendations
 from tallymart.operators import dealing
-from tests.support import customer, line, product, sorted_rows
+from tallymart.sources.schemas import SALES
+from tests.support import customer, line, product, settings, sorted_rows, write_file
 
 
 @pytest.fixture
@@ -61,3 +65,16 @@ def test_a_crowded_customer_gets_the_same_offers_from_many_tasks(spark, crowded_
     whole = sorted_rows(recommendations.product_recommendations(spark, crowded_folder))
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", 12)
     assert sorted_rows(recommendations.product_recommendations(spark, crowded_folder)) == whole
+
+
+def test_a_large_export_is_written_where_its_rows_lie(spark, warehouse, output, monkeypatch):
+    monkeypatch.setattr(publishing, "EXPORT_ROWS_PER_FILE", 5)
+    folder = warehouse(sales=None)
+    for number in range(3):
+        write_file(Path(folder, "fact_sales.parquet", f"{number}.parquet"), SALES, [line("2024-01-05"), line(None)])
+
+    with settings(spark, {"spark.sql.files.minPartitionNum": "3"}):
+        control = publishing.enriched_sales_export(spark, folder, output)
+
+    assert sorted_rows(control, "export_month", "row_count", "revenue") == [("2024-01", 3, 30), ("unknown", 3, 30)]
+    assert len(list(Path(output, publishing.EXPORT_FOLDER).glob("*/*.csv"))) == 6
