@@ -1,5 +1,6 @@
 """No task, and no broadcast, takes a share of the sales that grows with them. All rows are made up."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,9 @@ import pytest
 from tallymart.jobs import publishing
 from tallymart.models import recommendations
 from tallymart.operators import dealing
-from tallymart.sources.schemas import SALES
+from tallymart.plans import views
+from tallymart.sources.schemas import CALENDAR, CUSTOMERS, PRODUCTS, REPS, SALES
+from tallymart.sources.warehouse import read_tables
 from tests.support import customer, line, product, settings, sorted_rows, write_file
 
 
@@ -78,3 +81,18 @@ def test_a_large_export_is_written_where_its_rows_lie(spark, warehouse, output,
 
     assert sorted_rows(control, "export_month", "row_count", "revenue") == [("2024-01", 3, 30), ("unknown", 3, 30)]
     assert len(list(Path(output, publishing.EXPORT_FOLDER).glob("*/*.csv"))) == 6
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("large", [CUSTOMERS, PRODUCTS], ids=lambda table: table.name)
+def test_the_enriched_lines_of_a_crowded_id_are_spread_over_the_tasks(spark, crowded_folder, large):
+    tables = (SALES, CUSTOMERS, PRODUCTS, REPS, CALENDAR)
+    frames = [
+        frame if table is SALES or table is large else frame.hint("broadcast")
+        for table, frame in zip(tables, read_tables(spark, crowded_folder, *tables), strict=True)
+    ]
+
+    enriched = views.sales_enriched(*frames).selectExpr("*", "spark_partition_id() AS task").collect()
+
+    assert len(enriched) == 1200
+    assert max(Counter(row.task for row in enriched).values()) < 300
