@@ -7,12 +7,15 @@ with its whole input. Such rows are shuffled first, into as many tasks as they n
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.operators.grouping import union_all
+
+GROUPING = "grouping_no"
 PART = "_part"
 
 # These two decide only where rows are worked on; no result depends on them.
@@ -45,6 +48,33 @@ class Deal:
         keys = [self.key, PART] if self.crowded else [self.key]
         return rows.withColumn(PART, self._part(by)).repartition(self.tasks, *keys)
 
+    def aggregate(self, rows: DataFrame, per_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply an aggregation whose groups each have one key. Only crowded keys are reduced before the shuffle."""
+        if not self.crowded:
+            return per_key(rows.repartition(self.tasks, self.key))
+        dealt = rows.where(~self._is_crowded()).repartition(self.tasks, self.key)
+        return union_all([per_key(dealt), per_key(rows.where(self._is_crowded()))])
+
+    def count_keys(
+        self, rows: DataFrame, groupings: Sequence[Sequence[str]], name: str, summed: Sequence[str] = ()
+    ) -> DataFrame:
+        """Count the distinct non-null keys as `name`, and add up the `summed` columns, for several groupings.
+
+        `GROUPING` is the place in `groupings`, and columns not grouped by are null. A row is copied for each
+        grouping only in the task that has its key, where `cube` and `rollup` would shuffle all the copies.
+        """
+        columns = list(dict.fromkeys(column for grouping in groupings for column in grouping))
+        used_by = {column: [n for n, grouping in enumerate(groupings) if column in grouping] for column in columns}
+        masked = {column: F.when(F.col(GROUPING).isin(used_by[column]), F.col(column)) for column in columns}
+        sums = [F.sum(column).alias(column) for column in summed]
+
+        def per_key(dealt: DataFrame) -> DataFrame:
+            copies = dealt.withColumn(GROUPING, F.explode(F.lit(list(range(len(groupings)))))).withColumns(masked)
+            cell = [self.key, GROUPING, *columns]
+            return copies.groupBy(cell).agg(*sums) if sums else copies.select(cell).distinct()
+
+        return self.aggregate(rows, per_key).groupBy(GROUPING, *columns).agg(F.count(self.key).alias(name), *sums)
+
     def _part(self, by: Sequence[str]) -> Column:
         return F.when(self._is_crowded(), F.pmod(F.hash(*by), F.lit(self.tasks))).otherwise(0)
 

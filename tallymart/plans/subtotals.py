@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions import money
-from tallymart.operators.grouping import side_by_side
+from tallymart.operators.dealing import GROUPING, Deal
+from tallymart.operators.grouping import side_by_side, union_all
 from tallymart.operators.joins import lookup
 
 
@@ -51,24 +52,19 @@ def revenue_cube(sales: DataFrame, products: DataFrame, customers: DataFrame) ->
     `all_categories` and `all_countries` tell a subtotal from a null in the data.
     """
     axes = ["category", "country_code"]
-    flags = [
-        (F.grouping("category") == 1).alias("all_categories"),
-        (F.grouping("country_code") == 1).alias("all_countries"),
-    ]
+    groupings = [axes, axes[:1], axes[1:], []]
+    flags = {"all_categories": F.col(GROUPING).isin(2, 3), "all_countries": F.col(GROUPING).isin(1, 3)}
     lines = lookup(sales, products, "product_id", "left")
-    spend = lines.groupBy("customer_id", "category").agg(F.sum("line_total").alias("spend"))
-    buyers = (
-        lookup(spend, customers, "customer_id", "left")
-        .cube(*axes)
-        .agg(*flags, money.total("spend").alias("revenue"), F.count_distinct("customer_id").alias("customers"))
-    )
-    orders = (
-        lookup(lines, customers, "customer_id", "left")
-        .cube(*axes)
-        .agg(*flags, F.count_distinct("invoice_id").alias("orders"))
+    by_invoice = Deal.of(sales, "invoice_id")
+    orders = by_invoice.count_keys(lookup(lines, customers, "customer_id", "left"), groupings, "orders")
+    # A customer has one row per category here, so none is crowded.
+    spend = lines.groupBy("customer_id", "category").agg(F.sum("line_total").alias("revenue"))
+    buyers = Deal("customer_id", by_invoice.tasks).count_keys(
+        lookup(spend, customers, "customer_id", "left"), groupings, "customers", ["revenue"]
     )
+    counted = union_all([buyers, orders]).withColumns(flags).drop(GROUPING)
     total_without_sales = sales.sparkSession.sql(
         "SELECT true AS all_categories, true AS all_countries, 0L AS orders, 0L AS customers"
     )
     cell = ["all_categories", "all_countries", *axes]
-    return side_by_side([total_without_sales, buyers, orders], cell).select(*cell, "revenue", "orders", "customers")
+    return side_by_side([total_without_sales, counted], cell).select(*cell, "revenue", "orders", "customers")

@@ -1,5 +1,6 @@
 """No task, and no broadcast, takes a share of the sales that grows with them. All rows are made up."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -8,10 +9,11 @@ import pytest
 from tallymart.jobs import publishing
 from tallymart.models import recommendations
 from tallymart.operators import dealing
-from tallymart.plans import views
+from tallymart.plans import queries, views
 from tallymart.sources.schemas import CALENDAR, CUSTOMERS, PRODUCTS, REPS, SALES
 from tallymart.sources.warehouse import read_tables
-from tests.support import customer, line, product, settings, sorted_rows, write_file
+from tallymart.statements import sql_statements
+from tests.support import assert_matches_sql, customer, line, product, settings, sorted_rows, write_file
 
 
 @pytest.fixture
@@ -96,3 +98,25 @@ def test_the_enriched_lines_of_a_crowded_id_are_spread_over_the_tasks(spark, cro
 
     assert len(enriched) == 1200
     assert max(Counter(row.task for row in enriched).values()) < 300
+
+
+COUNTING_ORDERS = ["revenue_cube"]
+
+
+@pytest.mark.parametrize("name", COUNTING_ORDERS)
+def test_orders_are_counted_after_the_shuffle_in_as_many_tasks_as_needed(spark, warehouse, plan_of, monkeypatch, name):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 10)
+    folder = warehouse(sales=[line(invoice_id=f"R-{n}", product_id=f"p{n}") for n in range(1000)])
+
+    plan = plan_of(getattr(queries, name)(spark, folder))
+
+    [(tasks, reason)] = re.findall(r"Exchange hashpartitioning\(.*invoice_id.*, (\d+)\), (\w+)", plan)
+    assert int(tasks) >= 100
+    assert reason == "REPARTITION_BY_NUM"
+
+
+@pytest.mark.parametrize("name", COUNTING_ORDERS)
+def test_crowded_and_missing_ids_count_exactly(spark, crowded_folder, monkeypatch, name):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
+    assert set(dealing.Deal.of(*read_tables(spark, crowded_folder, SALES), "invoice_id").crowded) == {"R-0", None}
+    assert_matches_sql(getattr(queries, name)(spark, crowded_folder), sql_statements()[name], crowded_folder)
