@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions import money
+from tallymart.operators.dealing import Deal
 from tallymart.operators.grouping import without_nulls
 from tallymart.operators.joins import lookup
 from tallymart.operators.lineage import materialize
@@ -39,8 +40,8 @@ def score_invoices(
     lines = sales.selectExpr(
         "invoice_id", "customer_id", "product_id", "line_total", *[f"{sql} AS {name}" for name, sql in SIGNALS.items()]
     )
-    after_product = _less_the_usual(lines, "product_id", products, "category").select(lines.columns)
-    residuals = _less_the_usual(after_product, "customer_id", customers, "segment")
+    after_product = _less_the_usual(lines, Deal.of(sales, "product_id"), products, "category").select(lines.columns)
+    residuals = _less_the_usual(after_product, Deal.of(sales, "customer_id"), customers, "segment")
     scores = {name: f"{name}_score" for name in SIGNALS}
     reasons = [F.when(F.expr(f"{score} = anomaly_score AND {score} > 0"), name) for name, score in scores.items()]
     return (
@@ -57,18 +58,19 @@ def score_invoices(
     )
 
 
-def _less_the_usual(lines: DataFrame, key: str, dimension: DataFrame, peers: str) -> DataFrame:
+def _less_the_usual(lines: DataFrame, deal: Deal, dimension: DataFrame, peers: str) -> DataFrame:
     """Subtract each key's usual value from every signal, and add the signal's usual spread.
 
     The usual value is the key's mean, drawn towards the mean of its peers while the key has few lines.
     """
+    key = deal.key
     own = lines.groupBy(key).agg(*[F.expr(sql) for signal in SIGNALS for sql in _moments(signal)])
     own = materialize(own.join(dimension.select(key, peers), key, "left"))
     among_peers = own.groupBy(peers).agg(*[F.expr(sql) for signal in SIGNALS for sql in _peer_figures(signal)])
     norms = lookup(own, among_peers, peers, match_nulls=True)
     norms = materialize(norms.selectExpr(key, *[sql for signal in SIGNALS for sql in _norm(signal)]))
     residuals = {name: F.expr(f"{name} - {name}_usual") for name in SIGNALS}
-    return lookup(lines, norms, key, match_nulls=True).withColumns(residuals)
+    return deal.lookup(lines, norms, "customer_id", "product_id", *SIGNALS).withColumns(residuals)
 
 
 def _moments(signal: str) -> list[str]:

@@ -75,6 +75,18 @@ class Deal:
 
         return self.aggregate(rows, per_key).groupBy(GROUPING, *columns).agg(F.count(self.key).alias(name), *sums)
 
+    def lookup(self, rows: DataFrame, table: DataFrame, *by: str) -> DataFrame:
+        """Join the rows to a table with one row for each of their keys, null included, in the parts of `split`."""
+        every_part = F.sequence(F.lit(0), F.when(self._is_crowded(), self.tasks - 1).otherwise(0))
+
+        def dealt(side: DataFrame, part: Column) -> DataFrame:
+            # Inside a struct nulls are equal, and the join can use this shuffle for its own.
+            keyed = side.withColumn(PART, part).withColumn("_hand", F.struct(self.key, PART))
+            return keyed.drop(self.key, PART).repartition(self.tasks, "_hand")
+
+        joined = dealt(rows, self._part(by)).join(dealt(table, F.explode(every_part)).hint("shuffle_hash"), "_hand")
+        return joined.withColumn(self.key, F.col("_hand")[self.key]).drop("_hand")
+
     def _part(self, by: Sequence[str]) -> Column:
         return F.when(self._is_crowded(), F.pmod(F.hash(*by), F.lit(self.tasks))).otherwise(0)
 

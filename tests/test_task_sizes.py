@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallymart.jobs import publishing
-from tallymart.models import recommendations
+from tallymart.models import anomalies, recommendations
 from tallymart.operators import dealing
 from tallymart.plans import queries, views
 from tallymart.sources.schemas import CALENDAR, CUSTOMERS, PRODUCTS, REPS, SALES
@@ -120,3 +120,26 @@ def test_crowded_and_missing_ids_count_exactly(spark, crowded_folder, monkeypatc
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
     assert set(dealing.Deal.of(*read_tables(spark, crowded_folder, SALES), "invoice_id").crowded) == {"R-0", None}
     assert_matches_sql(getattr(queries, name)(spark, crowded_folder), sql_statements()[name], crowded_folder)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_invoices_get_the_same_scores_from_many_tasks_without_a_sort(spark, crowded_folder, plan_of, monkeypatch):
+    whole = sorted_rows(anomalies.invoice_anomaly_scores(spark, crowded_folder))
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
+
+    scores = anomalies.invoice_anomaly_scores(spark, crowded_folder)
+
+    assert "Sort" not in plan_of(scores)
+    assert sorted_rows(scores) == whole
+
+
+def test_a_dealt_lookup_spreads_crowded_keys_and_matches_nulls(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 300)
+    lines = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    table = lines.groupBy("key").count()
+
+    joined = dealing.Deal.of(lines, "key").lookup(lines, table, "id").selectExpr("*", "spark_partition_id() AS task")
+
+    expected = [[(n, 0, 3000), (n, n, 1), (n, None, 3000)][n % 3] for n in range(9000)]
+    assert sorted_rows(joined, "id", "key", "count") == expected
+    assert max(Counter(row.task for row in joined.collect()).values()) < 1200
