@@ -9,6 +9,7 @@ from tallymart.functions import money
 from tallymart.operators.dealing import GROUPING, Deal
 from tallymart.operators.grouping import side_by_side, union_all
 from tallymart.operators.joins import lookup
+from tallymart.plans import totals
 
 
 def revenue_rollup(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -18,7 +19,6 @@ def revenue_rollup(sales: DataFrame, products: DataFrame) -> DataFrame:
     """
     hierarchy = ["category", "subcategory", "product_id"]
     catalogue = products.select(hierarchy)
-    orders = F.count_distinct("invoice_id").alias("orders")
     sold = sales.groupBy("product_id").agg(
         F.count("*").alias("lines"),
         F.sum("line_total").alias("revenue"),
@@ -34,15 +34,15 @@ def revenue_rollup(sales: DataFrame, products: DataFrame) -> DataFrame:
             money.total("profit").alias("gross_profit"),
         )
     )
-    # Only the two middle depths need the product's attributes on every line.
-    product_orders = sales.groupBy("product_id").agg(orders).join(catalogue, "product_id", "left")
+    # The orders of a single product are counted without its attributes.
+    product_orders = totals.orders_by_product(sales).join(catalogue, "product_id", "left")
     group_orders = (
-        lookup(sales, catalogue, "product_id", "left")
-        .groupingSets([hierarchy[:2], hierarchy[:1]], *hierarchy[:2])
-        .agg((2 - F.grouping("subcategory")).alias("depth"), orders)
+        Deal.of(sales, "invoice_id")
+        .count_keys(lookup(sales, catalogue, "product_id", "left"), [hierarchy[:depth] for depth in range(3)], "orders")
+        .withColumnRenamed(GROUPING, "depth")
     )
-    all_orders = sales.agg(F.lit(0).alias("depth"), F.count("*").alias("line_count"), orders)
-    parts = [all_orders, group_orders, product_orders.withColumn("depth", F.lit(3)), amounts]
+    total_without_sales = sales.sparkSession.sql("SELECT 0 AS depth, 0L AS line_count, 0L AS orders")
+    parts = [total_without_sales, group_orders, product_orders.withColumn("depth", F.lit(3)), amounts]
     return side_by_side(parts, ["depth", *hierarchy])
 
 

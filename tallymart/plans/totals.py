@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.functions import money, periods
+from tallymart.operators.dealing import PART, Deal
 from tallymart.operators.grouping import side_by_side
 
 
@@ -43,6 +44,13 @@ def by_product(sales: DataFrame) -> DataFrame:
     )
 
 
+def orders_by_product(sales: DataFrame) -> DataFrame:
+    """Nearly every line is another order for its product, so the lines are dealt out before they are counted."""
+    orders = F.expr("count(DISTINCT invoice_id) AS orders")
+    parts = Deal.of(sales, "product_id").split(sales, "invoice_id").groupBy("product_id", PART).agg(orders)
+    return parts.groupBy("product_id").agg(F.sum("orders").alias("orders"))
+
+
 def by_month(sales: DataFrame) -> DataFrame:
     """`revenue`, `cost`, and the `profit` of the lines that have both, per month `period`."""
     return sales.groupBy(periods.month_start().alias("period")).agg(

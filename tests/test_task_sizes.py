@@ -100,7 +100,7 @@ def test_the_enriched_lines_of_a_crowded_id_are_spread_over_the_tasks(spark, cro
     assert max(Counter(row.task for row in enriched).values()) < 300
 
 
-COUNTING_ORDERS = ["revenue_cube"]
+COUNTING_ORDERS = ["revenue_cube", "revenue_rollup"]
 
 
 @pytest.mark.parametrize("name", COUNTING_ORDERS)
