@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions import labels, money, periods
+from tallymart.operators.dealing import Deal
 from tallymart.operators.grouping import side_by_side
 from tallymart.plans import totals
 from tallymart.sources.schemas import HOME_CURRENCY
@@ -87,22 +88,30 @@ def order_velocity(sales: DataFrame) -> DataFrame:
     An order is one customer's share of one invoice in one month, so an invoice whose lines disagree on
     either is several orders for the means, but still one in `total_orders`.
     """
-    order = ["period", "customer_id", "invoice_id"]
-    months = (
-        sales.withColumn("period", periods.month_start())
-        .groupBy(order)
-        .agg(F.sum("line_total").alias("value"), F.count_distinct("product_id").alias("items"))
-        .groupBy("period")
-        .agg(
-            money.total("value").alias("total_revenue"),
-            F.count("*").alias("all_orders"),
-            F.count("value").alias("valued_orders"),
-            F.sum("items").alias("items"),
-            F.count_distinct("customer_id").alias("unique_buyers"),
+
+    def per_invoice(lines: DataFrame) -> DataFrame:
+        return (
+            lines.groupBy("period", "invoice_id", "customer_id")
+            .agg(F.max("is_valued").alias("is_valued"), F.count_distinct("product_id").alias("items"))
+            .groupBy("period", "invoice_id")
+            .agg(
+                F.count("*").alias("all_orders"),
+                F.count_if("is_valued").alias("valued_orders"),
+                F.sum("items").alias("items"),
+            )
         )
+
+    marked = sales.withColumns({"period": periods.month_start(), "is_valued": F.isnotnull("line_total")})
+    counts = [F.sum(name).alias(name) for name in ("all_orders", "valued_orders", "items")]
+    invoices = Deal.of(sales, "invoice_id").aggregate(marked, per_invoice)
+    months = invoices.groupBy("period").agg(F.count("invoice_id").alias("orders"), *counts)
+    buyers = (
+        totals.by_customer_and_month(sales)
+        .groupBy("period")
+        .agg(money.total("revenue").alias("total_revenue"), F.count("customer_id").alias("unique_buyers"))
     )
     return (
-        side_by_side([months, totals.orders_by_month(sales)], ["period"])
+        side_by_side([months, buyers], ["period"])
         .orderBy("period")
         .select(
             periods.month_label("period").alias("month"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.functions import labels, money, periods
+from tallymart.operators.dealing import GROUPING, Deal
 from tallymart.operators.grouping import side_by_side, top_per_group, without_nulls
 from tallymart.operators.joins import lookup
 from tallymart.operators.lineage import materialize
@@ -21,7 +22,7 @@ def abc_classification(
     sales: DataFrame, products: DataFrame, limits: tuple[int, int] = labels.ABC_LIMITS
 ) -> DataFrame:
     """Class A, B or C for every sold product, by the revenue share of all products that sell at least as much."""
-    orders = sales.groupBy("product_id").agg(F.count_distinct("invoice_id").alias("order_count"))
+    orders = totals.orders_by_product(sales).withColumnRenamed("orders", "order_count")
     sold = side_by_side([totals.by_product(sales), orders], ["product_id"])
     named = sold.join(products.select("product_id", "product_name", "category"), "product_id")
     return (
@@ -102,7 +103,7 @@ def category_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
         )
     )
     lines = lookup(sales, products, "product_id")
-    orders = lines.groupBy("category").agg(F.count_distinct("invoice_id").alias("orders"))
+    orders = Deal.of(sales, "invoice_id").count_keys(lines, [["category"]], "orders").drop(GROUPING)
     return (
         side_by_side([amounts, orders], ["category"])
         .select(

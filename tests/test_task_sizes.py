@@ -100,7 +100,7 @@ def test_the_enriched_lines_of_a_crowded_id_are_spread_over_the_tasks(spark, cro
     assert max(Counter(row.task for row in enriched).values()) < 300
 
 
-COUNTING_ORDERS = ["revenue_cube", "revenue_rollup"]
+COUNTING_ORDERS = ["revenue_cube", "revenue_rollup", "order_velocity", "category_performance"]
 
 
 @pytest.mark.parametrize("name", COUNTING_ORDERS)
@@ -115,7 +115,7 @@ def test_orders_are_counted_after_the_shuffle_in_as_many_tasks_as_needed(spark,
     assert reason == "REPARTITION_BY_NUM"
 
 
-@pytest.mark.parametrize("name", COUNTING_ORDERS)
+@pytest.mark.parametrize("name", [*COUNTING_ORDERS, "abc_classification"])
 def test_crowded_and_missing_ids_count_exactly(spark, crowded_folder, monkeypatch, name):
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
     assert set(dealing.Deal.of(*read_tables(spark, crowded_folder, SALES), "invoice_id").crowded) == {"R-0", None}
